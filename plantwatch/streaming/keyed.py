@@ -1,0 +1,94 @@
+"""Running a state machine of ``streaming.state`` per key with ``applyInPandasWithState``.
+
+Each key's state is one JSON string; the machines keep it small (a block
+buffer, day totals, the last readings of a metric). Rows reach the
+function as Arrow batches, and the new rows of one key are handed to the
+machine together, sorted by it.
+
+The machines and this module's helpers are pickled by value, so executors
+run them without plantwatch installed on their Python path.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from plantwatch.operators.alerts import alert_rows
+from plantwatch.streaming import state as S
+
+ALERT_STATE_OUTPUT = ("sensor_id string, ts_us bigint, seq bigint, rule string, metric string, "
+                      "value double, value_text string, baseline double, direction string, "
+                      "ordinal int, anchor_seq bigint, emit_seq bigint")
+PARTIAL_OUTPUT = "sensor_id string, day int, n bigint, total string, event string"
+STATE_SCHEMA = "blob string"
+
+cloudpickle.register_pickle_by_value(S)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+INPUT_COLUMNS = ("sensor_id", "kind", "ts_us", "seq", "payload", "flush")
+# Event-time column carrying the query's watermark, when a machine uses it.
+EVENT = "_event"
+
+
+def _records(pdf: pd.DataFrame) -> list[dict]:
+    columns = {c: pdf[c].tolist() for c in INPUT_COLUMNS}
+    return [dict(zip(INPUT_COLUMNS, values)) for values in zip(*columns.values())]
+
+
+def state_function(make: Callable[[], S.Processor], columns: Sequence[str]):
+    """The ``applyInPandasWithState`` function running ``make()``'s machine per key."""
+    columns = list(columns)
+
+    def run(key, frames, group_state):
+        machine = make()
+        if machine.wants_watermark:
+            machine.set_watermark(group_state.getCurrentWatermarkMs() * 1000)
+        saved = json.loads(group_state.get[0]) if group_state.exists else {}
+        rows: list[dict] = []
+        for frame in frames:
+            rows.extend(_records(frame))
+        out = machine.step(saved, rows)
+        group_state.update((json.dumps(saved),))
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+
+    return run
+
+
+def keyed_state(readings: DataFrame, key: Column, make: Callable[[], S.Processor],
+                output_ddl: str, columns: Sequence[str]) -> DataFrame:
+    """Group ``readings`` (state input shape) by ``key`` and run the machine on each group."""
+    event = [EVENT] if EVENT in readings.columns else []
+    prepared = readings.select(
+        key.alias("_key"), "sensor_id", "kind",
+        F.coalesce(F.col("ts_us"), F.lit(-1)).alias("ts_us"),
+        F.coalesce(F.col("seq"), F.lit(-1)).alias("seq"), "payload", "flush", *event)
+    return prepared.groupBy("_key").applyInPandasWithState(
+        state_function(make, columns), output_ddl, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def keyed_alerts(readings: DataFrame, key: Column, make: Callable[[], S.Processor]) -> DataFrame:
+    """Alerts (in the shared alert shape) of a state machine run per key."""
+    raw = keyed_state(readings, key, make, ALERT_STATE_OUTPUT, S.OUTPUT_COLUMNS)
+    return raw.select(*alert_rows(
+        sensor_id=F.col("sensor_id"), ts=F.timestamp_micros("ts_us"), seq=F.col("seq"),
+        rule=F.col("rule"), metric=F.col("metric"), value=F.col("value"),
+        value_text=F.col("value_text"), baseline=F.col("baseline"),
+        direction=F.col("direction"), ordinal=F.col("ordinal"),
+        anchor_seq=F.col("anchor_seq"), emit_seq=F.col("emit_seq")))
+
+
+def daily_partials(readings: DataFrame, make: Callable[[], S.Processor]) -> DataFrame:
+    """Per-sensor day partials (``open`` and ``close`` events) of on-time temperature readings."""
+    raw = keyed_state(readings, F.col("sensor_id"), make, PARTIAL_OUTPUT, S.PARTIAL_COLUMNS)
+    return raw.select("sensor_id", F.date_from_unix_date("day").alias("day"), "n",
+                      F.col("total").cast("decimal(38,6)").alias("total"), "event")
