@@ -19,7 +19,20 @@ NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # White space removed at both ends of a record: space, tab, CR and LF.
-EDGE_SPACE_PATTERN = r"\A[ \t\r\n]+|[ \t\r\n]+\z"
+EDGE_SPACE = " \t\r\n"
+
+# The byte-order mark some gateways write at the start of a file.
+BOM = "\ufeff"
+
+# An oil payload whose every comma-separated pair has exactly one colon.
+PAIRS_PATTERN = r"\A[^,:]*:[^,:]*(?:,[^,:]*:[^,:]*)*\z"
+
+# The same, with every value a plain decimal number.
+NUMBER_PAIRS_PATTERN = (r"\A[^,:]*:[+-]?[0-9]+(?:\.[0-9]+)?"
+                        r"(?:,[^,:]*:[+-]?[0-9]+(?:\.[0-9]+)?)*\z")
+
+# A code that comes back as the code of a later pair (pairs hold one colon each).
+REPEATED_CODE_PATTERN = r"(?:\A|,)([^,:]*):[^,]*(?:,[^,]*)*?,\1:"
 
 # Outcomes of line validation, in the order the tests are applied.
 REJECT_REASONS = (
@@ -34,17 +47,21 @@ REJECT_REASONS = (
 
 def strip_edges(text: Column) -> Column:
     """Remove space, tab, CR and LF at both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
+    return F.btrim(text, F.lit(EDGE_SPACE))
 
 
 def record_body(line: Column) -> Column:
     """The record text of a raw log line.
 
     Drops one leading byte-order mark, then white space at both ends, then
-    one trailing ``;``. An empty result marks a blank line.
+    one trailing ``;``. An empty result marks a blank line. Built from
+    prefix, suffix and trim tests rather than regular expressions, since
+    validation reads the body several times per line.
     """
-    no_bom = F.regexp_replace(line, r"\A\x{FEFF}", "")
-    return F.regexp_replace(strip_edges(no_bom), r";\z", "")
+    no_bom = F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)
+    stripped = strip_edges(no_bom)
+    return (F.when(stripped.endswith(";"), F.substring(stripped, F.lit(1), F.length(stripped) - 1))
+            .otherwise(stripped))
 
 
 def is_number(text: Column) -> Column:
@@ -63,21 +80,24 @@ def kind_of(sensor_id: Column) -> Column:
 def parse_utc_time(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; null unless a real time.
 
-    Builds the instant from its fields with an explicit UTC zone, so the
-    result does not depend on the session time zone. Feb 30, hour 24 and
-    second 60 all give null.
+    Builds the instant from its fields as seconds since the epoch, so the
+    result does not depend on the session time zone and no formatter or
+    zone lookup runs per row. Feb 30, month 13, hour 24 and second 60 all
+    give null.
     """
     def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
+        return F.substring(text, start, length).try_cast("int")
 
+    year, month, day = part(1, 4), part(6, 2), part(9, 2)
     hour, minute, second = part(12, 2), part(15, 2), part(18, 2)
-    built = F.call_function(
-        "try_make_timestamp",
-        part(1, 4), part(6, 2), part(9, 2), hour, minute, second, F.lit("UTC"),
-    )
     shaped = F.coalesce(text.rlike(TIME_PATTERN), F.lit(False))
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(shaped & in_range, built)
+    month_ok = (month >= 1) & (month <= 12)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    day_ok = (day >= 1) & (day <= month_days)
+    clock_ok = (hour <= 23) & (minute <= 59) & (second <= 59)
+    seconds = (F.unix_date(F.make_date(year, month, day)).cast("long") * 86400
+               + hour * 3600 + minute * 60 + second)
+    return F.when(shaped & month_ok, F.when(day_ok & clock_ok, F.timestamp_seconds(seconds)))
 
 
 def metric_pairs(payload: Column) -> Column:
@@ -98,19 +118,13 @@ def oil_payload_reason(payload: Column) -> Column:
 
     Tests, in order: every pair has exactly one colon (bad_pair), every value
     is a number (bad_number), no code repeats, case-sensitively
-    (repeated_metric).
+    (repeated_metric). Each test is one regular expression over the whole
+    payload, which stays inside generated code.
     """
-    pairs = metric_pairs(payload)
-    bad_pair = F.exists(
-        pairs, lambda p: (F.length(p) - F.length(F.replace(p, F.lit(":"), F.lit("")))) != 1
-    )
-    bad_number = F.exists(pairs, lambda p: ~is_number(pair_value(p)))
-    codes = F.transform(pairs, pair_code)
-    repeated = F.size(F.array_distinct(codes)) != F.size(codes)
     return (
-        F.when(bad_pair, F.lit("bad_pair"))
-        .when(bad_number, F.lit("bad_number"))
-        .when(repeated, F.lit("repeated_metric"))
+        F.when(~payload.rlike(PAIRS_PATTERN), F.lit("bad_pair"))
+        .when(~payload.rlike(NUMBER_PAIRS_PATTERN), F.lit("bad_number"))
+        .when(payload.rlike(REPEATED_CODE_PATTERN), F.lit("repeated_metric"))
     )
 
 

@@ -23,6 +23,18 @@ class RejectedRecords(ValueError):
     """Raised in strict mode when any input record fails validation."""
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once per row.
+
+    A filter on a parsed column is otherwise pushed below the projection
+    that parses, with each reference to a shared part (the record body, its
+    fields) inlined again, so a line would be parsed a dozen times. The
+    optimizer does not push filters through a generator, so passing the
+    row through a one-element ``inline`` keeps the parse in one projection.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _reason(kind: Column, ts: Column, payload: Column, first: tuple[str, Column]) -> Column:
     first_reason, first_failed = first
     return (
@@ -56,28 +68,32 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                      ("too_few_fields", F.size("_parts") < 3))
     outcome = (F.when(F.col("_body") == "", F.lit(BLANK))
                .otherwise(F.coalesce(reason, F.lit(ACCEPTED))))
-    return staged.withColumn("outcome", outcome).drop("_body", "_parts")
+    return evaluate_once(staged.withColumn("outcome", outcome).drop("_body", "_parts"))
 
 
 def ingest_log(lines: DataFrame) -> DataFrame:
-    """Accepted readings of the log: ``sensor_id, kind, ts, seq, payload``.
+    """Accepted readings of the log: ``sensor_id, kind, ts, seq, payload``, each ``seq`` once.
 
-    ``lines`` must hold each ``seq`` once (see ``read_sensor_log``).
+    ``lines`` may hold copies of a line (same ``seq``, same text). Lines are
+    validated first and copies dropped after, so the shuffle that drops
+    them carries only parsed readings.
     """
     return (classify_lines(lines.select("seq", "line"))
             .filter(F.col("outcome") == ACCEPTED)
-            .select(*READING_COLUMNS))
+            .select(*READING_COLUMNS)
+            .distinct())
 
 
 def rejected_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Malformed lines with ``seq, source_file, line_no, line, reason``.
+    """Malformed lines with ``seq, source_file, line_no, line, reason``, each ``seq`` once.
 
     With ``strict``, the rejects are counted and the call raises
     ``RejectedRecords`` if there are any, so a job can fail before writing.
     """
-    rejects = (classify_lines(lines)
+    rejects = (classify_lines(lines.select("seq", "source_file", "line_no", "line"))
                .filter(~F.col("outcome").isin(ACCEPTED, BLANK))
-               .select("seq", "source_file", "line_no", "line", F.col("outcome").alias("reason")))
+               .select("seq", "source_file", "line_no", "line", F.col("outcome").alias("reason"))
+               .distinct())
     if strict:
         _fail_if_any(rejects)
     return rejects
@@ -94,9 +110,12 @@ def _fail_if_any(rejects: DataFrame) -> None:
 def outcome_counts(lines: DataFrame) -> DataFrame:
     """Lines per ``source_file`` and outcome: ``source_file, outcome, n``.
 
-    The counts of a file sum to its distinct ``seq`` count.
+    Each distinct ``seq`` counts once, so the counts of a file sum to its
+    distinct ``seq`` count.
     """
     return (classify_lines(lines.select("seq", "source_file", "line"))
+            .select("seq", "source_file", "outcome")
+            .distinct()
             .groupBy("source_file", "outcome")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -116,20 +135,25 @@ def classify_feed_records(merged: DataFrame) -> DataFrame:
               .withColumn("ts", P.parse_utc_time(F.col("_time"))))
     missing = F.col("_id").isNull() | F.col("_time").isNull() | F.col("_payload").isNull()
     reason = _reason(F.col("kind"), F.col("ts"), F.col("_payload"), ("missing_field", missing))
-    return staged.withColumn("outcome", F.coalesce(reason, F.lit(ACCEPTED)))
+    return evaluate_once(staged.withColumn("outcome", F.coalesce(reason, F.lit(ACCEPTED))))
 
 
 def dedupe_feeds(merged: DataFrame) -> DataFrame:
-    """One row per ``(feed, seq)``; copies of a record are exact."""
-    return merged.dropDuplicates(["feed", "seq"])
+    """One row per ``(feed, seq)``; copies of a record are exact, so a whole-row distinct keeps one."""
+    return merged.distinct()
 
 
 def ingest_feeds(merged: DataFrame) -> DataFrame:
-    """Accepted feed records as readings plus ``feed``; payload is the stripped value text."""
+    """Accepted feed records as readings plus ``feed``, each ``(feed, seq)`` once.
+
+    ``payload`` is the stripped value text. Copies are dropped after
+    validation, so only parsed readings are shuffled.
+    """
     return (classify_feed_records(merged)
             .filter(F.col("outcome") == ACCEPTED)
             .select(F.col("_id").alias("sensor_id"), "kind", "ts", "seq",
-                    F.col("_payload").alias("payload"), "feed"))
+                    F.col("_payload").alias("payload"), "feed")
+            .distinct())
 
 
 def feed_rejected_records(merged: DataFrame, strict: bool = False) -> DataFrame:
@@ -137,7 +161,8 @@ def feed_rejected_records(merged: DataFrame, strict: bool = False) -> DataFrame:
     rejects = (classify_feed_records(merged)
                .filter(F.col("outcome") != ACCEPTED)
                .select("feed", "seq", "sensor_id", "sensor_time", "payload",
-                       F.col("outcome").alias("reason")))
+                       F.col("outcome").alias("reason"))
+               .distinct())
     if strict:
         _fail_if_any(rejects)
     return rejects

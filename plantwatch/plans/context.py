@@ -98,12 +98,13 @@ class LogContext(ReadingsContext):
         return read_sensor_log(self.raw)
 
     @cached_property
-    def classified(self) -> DataFrame:
-        return ingest.classify_lines(self.lines)
+    def delivered(self) -> DataFrame:
+        """Log rows as delivered, copies included; validation drops copies after parsing."""
+        return self.raw.select("seq", "source_file", "line_no", "line")
 
     @cached_property
     def readings(self) -> DataFrame:
-        return ingest.ingest_log(self.lines)
+        return ingest.ingest_log(self.delivered)
 
     @property
     def chunking(self) -> Chunking:
@@ -130,13 +131,9 @@ class FeedsContext(ReadingsContext):
     def merged(self) -> DataFrame:
         return merge_feeds(self.tables.temperature_feed(), self.tables.oil_feed())
 
-    @cached_property
-    def records(self) -> DataFrame:
-        return ingest.dedupe_feeds(self.merged)
-
     @cached_property
     def readings(self) -> DataFrame:
-        return ingest.ingest_feeds(self.records)
+        return ingest.ingest_feeds(self.merged)
 
     @property
     def chunking(self) -> Chunking:
@@ -150,3 +147,23 @@ class FeedsContext(ReadingsContext):
             self._chunking = Chunking.from_stats(rows, low, high, t_low, t_high,
                                                  rows_per_chunk=self.rows_per_chunk)
         return self._chunking
+
+
+class OnTimeLogContext(LogContext):
+    """The log's readings without those late behind their sensor's own progress.
+
+    A reading is late when its time is more than ``delay_seconds`` before
+    the greatest time among its sensor's earlier readings in ``seq`` order;
+    continuous jobs drop such readings, and this context gives the batch
+    result they must reach.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, delay_seconds: int = 600, **kwargs):
+        super().__init__(spark, root, **kwargs)
+        self.delay_seconds = delay_seconds
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        return readings.on_time_readings(ingest.ingest_log(self.delivered), self.chunking.seq(),
+                                         self.delay_seconds)
+

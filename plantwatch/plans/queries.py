@@ -42,12 +42,12 @@ def ingest_sensor_log(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     """Malformed log lines with the first failing reason."""
-    return I.rejected_lines(LogContext(spark, root).lines)
+    return I.rejected_lines(LogContext(spark, root).delivered)
 
 
 def reject_summary_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Lines per log file and outcome (accepted, blank or a reject reason)."""
-    return I.outcome_counts(LogContext(spark, root).lines)
+    return I.outcome_counts(LogContext(spark, root).delivered)
 
 
 def temperature_values(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def ingest_structured_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_rejected_records(spark: SparkSession, root: str) -> DataFrame:
     """Feed records that fail validation, with their reason."""
-    return I.feed_rejected_records(FeedsContext(spark, root).records)
+    return I.feed_rejected_records(FeedsContext(spark, root).merged)
 
 
 def filter_watched_sensors(spark: SparkSession, root: str) -> DataFrame:

@@ -48,11 +48,12 @@ class Tables:
 def read_sensor_log(log: DataFrame) -> DataFrame:
     """Lines of the raw log, one row per distinct ``seq``.
 
-    A line delivered twice is an exact copy with the same ``seq``; the
-    aggregation that drops the copy combines map-side, so copies next to
-    each other never cross the network. The line text is kept unchanged.
+    A line delivered twice is an exact copy with the same ``seq``, so a
+    distinct over the whole row keeps one of them; the aggregation combines
+    map-side, so copies next to each other never cross the network. The
+    line text is kept unchanged.
     """
-    return log.select(*LOG_COLUMNS).dropDuplicates(["seq"])
+    return log.select(*LOG_COLUMNS).distinct()
 
 
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:

@@ -54,11 +54,14 @@ def write_log(folder: Path, lines: list[str], source_file: str = "plant/gw0/2020
               seqs: list[int] | None = None) -> None:
     """Write ``sensor_log`` with one row per line, arrival order as given."""
     seqs = seqs or list(range(1, len(lines) + 1))
+    # A copy of a delivered line is exact: it keeps the line number of its first delivery.
+    first_no: dict[int, int] = {}
+    line_nos = [first_no.setdefault(s, i) for i, s in enumerate(seqs, start=1)]
     start = dt.datetime(2020, 1, 30, tzinfo=dt.timezone.utc)
     table = pa.table({
         "seq": pa.array(seqs, pa.int64()),
         "source_file": pa.array([source_file] * len(lines)),
-        "line_no": pa.array(list(range(1, len(lines) + 1)), pa.int64()),
+        "line_no": pa.array(line_nos, pa.int64()),
         "line": pa.array(lines, pa.string()),
         "ingested_at": pa.array([start + dt.timedelta(seconds=s) for s in seqs],
                                 pa.timestamp("us", tz="UTC")),
