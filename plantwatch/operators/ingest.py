@@ -74,14 +74,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def ingest_log(lines: DataFrame) -> DataFrame:
     """Accepted readings of the log: ``sensor_id, kind, ts, seq, payload``, each ``seq`` once.
 
-    ``lines`` may hold copies of a line (same ``seq``, same text). Lines are
-    validated first and copies dropped after, so the shuffle that drops
-    them carries only parsed readings.
+    ``lines`` may hold copies of a line (same ``seq``, same text). Copies
+    are dropped first: the shuffle that drops them also spreads the lines
+    over the cluster, so parsing runs in parallel however few files the
+    log arrives in.
     """
-    return (classify_lines(lines.select("seq", "line"))
+    return (classify_lines(lines.select("seq", "line").distinct())
             .filter(F.col("outcome") == ACCEPTED)
-            .select(*READING_COLUMNS)
-            .distinct())
+            .select(*READING_COLUMNS))
 
 
 def rejected_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -90,10 +90,9 @@ def rejected_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, the rejects are counted and the call raises
     ``RejectedRecords`` if there are any, so a job can fail before writing.
     """
-    rejects = (classify_lines(lines.select("seq", "source_file", "line_no", "line"))
+    rejects = (classify_lines(lines.select("seq", "source_file", "line_no", "line").distinct())
                .filter(~F.col("outcome").isin(ACCEPTED, BLANK))
-               .select("seq", "source_file", "line_no", "line", F.col("outcome").alias("reason"))
-               .distinct())
+               .select("seq", "source_file", "line_no", "line", F.col("outcome").alias("reason")))
     if strict:
         _fail_if_any(rejects)
     return rejects
@@ -113,9 +112,7 @@ def outcome_counts(lines: DataFrame) -> DataFrame:
     Each distinct ``seq`` counts once, so the counts of a file sum to its
     distinct ``seq`` count.
     """
-    return (classify_lines(lines.select("seq", "source_file", "line"))
-            .select("seq", "source_file", "outcome")
-            .distinct()
+    return (classify_lines(lines.select("seq", "source_file", "line").distinct())
             .groupBy("source_file", "outcome")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -146,23 +143,30 @@ def dedupe_feeds(merged: DataFrame) -> DataFrame:
 def ingest_feeds(merged: DataFrame) -> DataFrame:
     """Accepted feed records as readings plus ``feed``, each ``(feed, seq)`` once.
 
-    ``payload`` is the stripped value text. Copies are dropped after
-    validation, so only parsed readings are shuffled.
+    ``payload`` is the stripped value text. Copies are dropped before
+    validation, by the shuffle that also spreads the records for parsing.
     """
-    return (classify_feed_records(merged)
+    return accepted_feed_readings(dedupe_feeds(merged))
+
+
+def accepted_feed_readings(records: DataFrame) -> DataFrame:
+    """Accepted readings of feed records as they come, copies included.
+
+    For streams, where copies are dropped by keyed state instead of a
+    distinct that would keep every record ever seen.
+    """
+    return (classify_feed_records(records)
             .filter(F.col("outcome") == ACCEPTED)
             .select(F.col("_id").alias("sensor_id"), "kind", "ts", "seq",
-                    F.col("_payload").alias("payload"), "feed")
-            .distinct())
+                    F.col("_payload").alias("payload"), "feed"))
 
 
 def feed_rejected_records(merged: DataFrame, strict: bool = False) -> DataFrame:
     """Rejected feed records with their raw fields and ``reason``."""
-    rejects = (classify_feed_records(merged)
+    rejects = (classify_feed_records(dedupe_feeds(merged))
                .filter(F.col("outcome") != ACCEPTED)
                .select("feed", "seq", "sensor_id", "sensor_time", "payload",
-                       F.col("outcome").alias("reason"))
-               .distinct())
+                       F.col("outcome").alias("reason")))
     if strict:
         _fail_if_any(rejects)
     return rejects

@@ -15,7 +15,10 @@ so only the small side moves. Adaptive execution broadcasts it when its
 measured size allows.
 
 The chunk column must be monotone in the order: if row a sorts before row b
-within a key, then ``chunk(a) <= chunk(b)``.
+within a key, then ``chunk(a) <= chunk(b)``. A chunk of ``None`` means the
+whole input is known to fit one chunk (see ``Chunking`` in the plans): no
+key can then be hot enough to matter, and each helper runs its plain
+per-key window with no totals pass and no join.
 """
 
 from __future__ import annotations
@@ -38,6 +41,12 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _keys_first(df: DataFrame, keys: Sequence[str], added: Sequence[str]) -> DataFrame:
+    """Columns as the chunked path leaves them: keys, the other inputs, then ``added``."""
+    rest = [c for c in df.columns if c not in keys and c not in added]
+    return df.select(*keys, *rest, *added)
+
+
 def chunk_width(low: int | None, high: int | None, rows: int,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int:
     """Width of a numeric range that holds about ``rows_per_chunk`` rows."""
@@ -58,13 +67,20 @@ def time_chunk(ts: Column, seconds: int) -> Column:
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                chunk: Column, out: str = "rn", total: str | None = None) -> DataFrame:
+                chunk: Column | None, out: str = "rn", total: str | None = None) -> DataFrame:
     """Add ``out``: 1-based row number within ``keys`` in ``order``.
 
     The order must be total within a key. With ``total`` set, also adds the
     key's row count.
     """
     keys = list(keys)
+    if chunk is None:
+        numbered = df.withColumn(out, F.row_number().over(
+            Window.partitionBy(*keys).orderBy(*_cols(order))).cast("long"))
+        if total:
+            numbered = numbered.withColumn(
+                total, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        return _keys_first(numbered, keys, [total, out] if total else [out])
     part = keys + [CHUNK]
     local = Window.partitionBy(*part).orderBy(*_cols(order))
     staged = df.withColumn(CHUNK, chunk).withColumn("_local_rn", F.row_number().over(local))
@@ -82,7 +98,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                   chunk: Column, sums: dict[str, Column] | None = None,
+                   chunk: Column | None, sums: dict[str, Column] | None = None,
                    counts: dict[str, Column] | None = None,
                    maxima: dict[str, Column] | None = None,
                    include_current: bool = False) -> DataFrame:
@@ -94,8 +110,19 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     """
     sums, counts, maxima = sums or {}, counts or {}, maxima or {}
     keys = list(keys)
-    part = keys + [CHUNK]
     end = 0 if include_current else -1
+    if chunk is None:
+        whole = (Window.partitionBy(*keys).orderBy(*_cols(order))
+                 .rowsBetween(Window.unboundedPreceding, end))
+        out = df
+        for name, col in sums.items():
+            out = out.withColumn(name, F.sum(col).over(whole))
+        for name, col in counts.items():
+            out = out.withColumn(name, F.count(col).over(whole).cast("long"))
+        for name, col in maxima.items():
+            out = out.withColumn(name, F.max(col).over(whole))
+        return _keys_first(out, keys, [*sums, *counts, *maxima])
+    part = keys + [CHUNK]
     local = (Window.partitionBy(*part).orderBy(*_cols(order))
              .rowsBetween(Window.unboundedPreceding, end))
     staged = df.withColumn(CHUNK, chunk)
@@ -132,7 +159,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return out.drop(*helpers, CHUNK)
 
 
-def carry_last(df: DataFrame, keys: Sequence[str], order_col: str, chunk: Column,
+def carry_last(df: DataFrame, keys: Sequence[str], order_col: str, chunk: Column | None,
                value: str, out: str) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among rows strictly before, by ``order_col``.
 
@@ -140,6 +167,11 @@ def carry_last(df: DataFrame, keys: Sequence[str], order_col: str, chunk: Column
     unique within a key.
     """
     keys = list(keys)
+    if chunk is None:
+        whole = (Window.partitionBy(*keys).orderBy(order_col)
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        return _keys_first(df.withColumn(out, F.last(value, ignorenulls=True).over(whole)),
+                           keys, [out])
     part = keys + [CHUNK]
     local = (Window.partitionBy(*part).orderBy(order_col)
              .rowsBetween(Window.unboundedPreceding, -1))
@@ -158,7 +190,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], order_col: str, chunk: Column
 
 
 def next_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-              chunk: Column, n: int, item: Column, out: str = "following") -> DataFrame:
+              chunk: Column | None, n: int, item: Column, out: str = "following") -> DataFrame:
     """Add ``out``: an array of ``item`` for the next ``n`` rows of the key, in order.
 
     The array is shorter near the end of a key's series. Rows whose next rows
@@ -168,8 +200,16 @@ def next_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     ``n`` rows of every chunk tail, since a short chunk is wholly inside it.
     """
     keys = list(keys)
-    part = keys + [CHUNK]
     order_cols = _cols(order)
+
+    def following(window) -> Column:
+        arr = F.array(*[F.lead("_item", k).over(window) for k in range(1, n + 1)])
+        return F.filter(arr, lambda x: x.isNotNull())
+
+    if chunk is None:
+        whole = Window.partitionBy(*keys).orderBy(*order_cols)
+        return (df.withColumn("_item", item).withColumn(out, following(whole)).drop("_item"))
+    part = keys + [CHUNK]
     local = Window.partitionBy(*part).orderBy(*order_cols)
     size = Window.partitionBy(*part)
     staged = (
@@ -178,11 +218,6 @@ def next_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
         .withColumn("_pos", F.row_number().over(local))
         .withColumn("_rows", F.count(F.lit(1)).over(size))
     )
-
-    def following(window) -> Column:
-        arr = F.array(*[F.lead("_item", k).over(window) for k in range(1, n + 1)])
-        return F.filter(arr, lambda x: x.isNotNull())
-
     is_tail = F.col("_pos") > F.col("_rows") - F.lit(n)
     is_head = F.col("_pos") <= F.lit(n)
     inner = staged.withColumn(out, following(local)).filter(~is_tail)

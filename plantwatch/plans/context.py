@@ -21,16 +21,23 @@ from plantwatch.sources.tables import Tables, merge_feeds, read_sensor_log
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunk widths: of ``seq`` for arrival-order scans, of seconds for event-time scans."""
+    """Chunk widths: of ``seq`` for arrival-order scans, of seconds for event-time scans.
+
+    With ``whole`` set, the input has no more rows than one chunk holds, so
+    not even a sensor holding every row could overload one window task:
+    ``seq`` and ``time`` give ``None`` and the ordered scans use their plain
+    per-sensor windows, saving a pass over the input and a join.
+    """
 
     seq_width: int
     time_seconds: int
+    whole: bool = False
 
-    def seq(self, col: str = "seq") -> Column:
-        return ordered.seq_chunk(F.col(col), self.seq_width)
+    def seq(self, col: str = "seq") -> Column | None:
+        return None if self.whole else ordered.seq_chunk(F.col(col), self.seq_width)
 
-    def time(self, col: str = "ts") -> Column:
-        return ordered.time_chunk(F.col(col), self.time_seconds)
+    def time(self, col: str = "ts") -> Column | None:
+        return None if self.whole else ordered.time_chunk(F.col(col), self.time_seconds)
 
     @staticmethod
     def from_stats(rows: int, seq_low, seq_high, time_low, time_high,
@@ -38,6 +45,7 @@ class Chunking:
         return Chunking(
             seq_width=ordered.chunk_width(seq_low, seq_high, rows, rows_per_chunk),
             time_seconds=ordered.chunk_width(time_low, time_high, rows, rows_per_chunk),
+            whole=rows <= rows_per_chunk,
         )
 
 
@@ -99,7 +107,7 @@ class LogContext(ReadingsContext):
 
     @cached_property
     def delivered(self) -> DataFrame:
-        """Log rows as delivered, copies included; validation drops copies after parsing."""
+        """Log rows as delivered, copies included; each step drops copies before parsing."""
         return self.raw.select("seq", "source_file", "line_no", "line")
 
     @cached_property

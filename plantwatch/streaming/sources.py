@@ -66,7 +66,7 @@ def log_readings(spark: SparkSession, root: str, max_files: int | None = None) -
 
 def feed_readings(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Accepted readings of both streamed feeds; copies are left to the state machines."""
-    return as_state_input(ingest.ingest_feeds(feed_records(spark, root, max_files)))
+    return as_state_input(ingest.accepted_feed_readings(feed_records(spark, root, max_files)))
 
 
 def markers(spark: SparkSession, folder: str) -> DataFrame:

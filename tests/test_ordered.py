@@ -26,12 +26,17 @@ def series(spark):
     return spark.createDataFrame(rows, "key string, seq long, value int, mark int")
 
 
-WIDTHS = [1, 3, 40, 1000, 10**9]
+# None takes the plain-window path used when the whole input fits one chunk.
+WIDTHS = [1, 3, 40, 1000, 10**9, None]
+
+
+def chunk_of(width):
+    return None if width is None else ordered.seq_chunk(F.col("seq"), width)
 
 
 @pytest.mark.parametrize("width", WIDTHS)
 def test_number_rows(series, width):
-    got = ordered.number_rows(series, ["key"], ["seq"], ordered.seq_chunk(F.col("seq"), width),
+    got = ordered.number_rows(series, ["key"], ["seq"], chunk_of(width),
                               total="total")
     w = Window.partitionBy("key").orderBy("seq")
     want = series.select("seq", F.row_number().over(w).alias("rn"),
@@ -43,7 +48,7 @@ def test_number_rows(series, width):
 @pytest.mark.parametrize("include_current", [False, True])
 def test_running_totals(series, width, include_current):
     got = ordered.running_totals(
-        series, ["key"], ["seq"], ordered.seq_chunk(F.col("seq"), width),
+        series, ["key"], ["seq"], chunk_of(width),
         sums={"s": F.col("value")}, counts={"n": F.col("value")}, maxima={"m": F.col("value")},
         include_current=include_current)
     w = (Window.partitionBy("key").orderBy("seq")
@@ -55,7 +60,7 @@ def test_running_totals(series, width, include_current):
 
 @pytest.mark.parametrize("width", WIDTHS)
 def test_carry_last(series, width):
-    got = ordered.carry_last(series, ["key"], "seq", ordered.seq_chunk(F.col("seq"), width),
+    got = ordered.carry_last(series, ["key"], "seq", chunk_of(width),
                              "mark", "prev")
     w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     want = series.select("seq", F.last("mark", ignorenulls=True).over(w).alias("prev"))
@@ -66,7 +71,7 @@ def test_carry_last(series, width):
 @pytest.mark.parametrize("n", [1, 2, 4])
 def test_next_rows(series, width, n):
     item = F.struct("seq", "value")
-    got = ordered.next_rows(series, ["key"], ["seq"], ordered.seq_chunk(F.col("seq"), width),
+    got = ordered.next_rows(series, ["key"], ["seq"], chunk_of(width),
                             n, item, out="nxt")
     w = Window.partitionBy("key").orderBy("seq")
     arr = F.array(*[F.lead(item, k).over(w) for k in range(1, n + 1)])
@@ -75,6 +80,19 @@ def test_next_rows(series, width, n):
     assert sorted(got.select("seq", "nxt").collect()) == sorted(want.collect())
 
 
+def test_columns_in_the_same_order_on_both_paths(series):
+    chunked = chunk_of(3)
+    cases = [
+        lambda c: ordered.number_rows(series, ["key"], ["seq"], c, total="total"),
+        lambda c: ordered.running_totals(series, ["key"], ["seq"], c, sums={"s": F.col("value")},
+                                         counts={"n": F.col("value")}),
+        lambda c: ordered.carry_last(series, ["key"], "seq", c, "mark", "prev"),
+        lambda c: ordered.next_rows(series, ["key"], ["seq"], c, 2, F.col("seq"), out="nxt"),
+    ]
+    for make in cases:
+        assert make(None).columns == make(chunked).columns
+
+
 def test_chunk_width():
     assert ordered.chunk_width(1, 100, 100, rows_per_chunk=10) == 10
     assert ordered.chunk_width(None, None, 0) == 1
