@@ -2,9 +2,11 @@
 
 Each function takes a ``SparkSession`` and the folder holding
 ``sensor_log``, ``temperature_feed``, ``oil_feed``, ``sensors`` and
-``metric_codes`` as ``<name>.parquet``, and returns a lazy DataFrame. Those
-that must leave files behind (exports, stored reports) write them under the
-session's shared checkpoint folder first.
+``metric_codes`` as ``<name>.parquet``, and returns a DataFrame. Jobs that
+must leave tables behind (ingest outputs and quarantines, alerts, stored
+reports, report text) write them under the session's shared checkpoint
+folder (see ``plantwatch.plans.jobs``) and return what they wrote, read
+back; the others return lazy plans.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch import workspace
+from plantwatch.functions.text import utc_day
 from plantwatch.operators import alerts as A
 from plantwatch.operators import blocks as B
 from plantwatch.operators import ingest as I
@@ -22,6 +25,7 @@ from plantwatch.operators import oil as O
 from plantwatch.operators import readings as R
 from plantwatch.operators import render as RN
 from plantwatch.operators import temperature as TP
+from plantwatch.plans import jobs as J
 from plantwatch.plans import report as RP
 from plantwatch.plans.context import FeedsContext, LogContext, ReadingsContext
 from plantwatch.sources import sinks
@@ -36,8 +40,13 @@ def read_sensor_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_sensor_log(spark: SparkSession, root: str) -> DataFrame:
-    """Typed readings of the raw log; malformed lines are set aside."""
-    return LogContext(spark, root).readings
+    """Typed readings of the raw log; malformed lines are set aside.
+
+    Writes the ``readings``, ``temperatures`` and ``oil_metrics`` tables and
+    the ``rejects`` quarantine; returns the stored readings.
+    """
+    out = J.Outputs.of(spark, "ingest_sensor_log", root)
+    return J.ingest_log(LogContext(spark, root), out).readings
 
 
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -51,13 +60,15 @@ def reject_summary_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temperature_values(spark: SparkSession, root: str) -> DataFrame:
-    """Temperature readings of the log with decimal values."""
-    return LogContext(spark, root).temperatures
+    """Temperature readings of the log with decimal values; writes the ``temperatures`` table."""
+    out = J.Outputs.of(spark, "temperature_values", root)
+    return J.store(LogContext(spark, root).temperatures, out("temperatures"))
 
 
 def explode_oil_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """One row per oil reading of the log and analysed metric."""
-    return LogContext(spark, root).oil_metrics
+    """One row per oil reading of the log and analysed metric; writes the ``oil_metrics`` table."""
+    out = J.Outputs.of(spark, "explode_oil_metrics", root)
+    return J.store(LogContext(spark, root).oil_metrics, out("oil_metrics"))
 
 
 def merge_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +78,13 @@ def merge_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_structured_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Validated readings of both feeds, with their feed of origin."""
-    return FeedsContext(spark, root).readings
+    """Validated readings of both feeds, with their feed of origin.
+
+    Writes the merged ``readings`` table and the ``rejects`` quarantine;
+    returns the stored readings.
+    """
+    out = J.Outputs.of(spark, "ingest_structured_feeds", root)
+    return J.ingest_feeds(FeedsContext(spark, root), out).readings
 
 
 def feed_rejected_records(spark: SparkSession, root: str) -> DataFrame:
@@ -131,13 +147,19 @@ def spec_alerts(ctx: ReadingsContext, threshold: int = 5, factor: str = "1.10",
 
 
 def all_alerts_spec(spark: SparkSession, root: str) -> DataFrame:
-    """Deviation and sustained-rise alerts of the log as one feed."""
-    return spec_alerts(LogContext(spark, root))
+    """Deviation and sustained-rise alerts of the log as one feed; writes the ``alerts`` table."""
+    out = J.Outputs.of(spark, "all_alerts_spec", root)
+    return J.store(spec_alerts(LogContext(spark, root)), out("alerts"))
 
 
 def spec_alerts_two_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Written-rule alerts over the two structured feeds."""
-    return spec_alerts(FeedsContext(spark, root))
+    """Written-rule alerts over the two structured feeds.
+
+    Quarantines rejected feed records, then writes the ``alerts`` table.
+    """
+    out = J.Outputs.of(spark, "spec_alerts_two_feeds", root)
+    stored = J.ingest_feeds(FeedsContext(spark, root), out)
+    return J.store(spec_alerts(stored), out("alerts"))
 
 
 def watched_sensor_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -152,8 +174,15 @@ def alert_counts_by_sensor_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
-    """Mean temperature per UTC day over all sensors."""
-    return TP.daily_mean_temperature(LogContext(spark, root).temperatures)
+    """Mean temperature per UTC day over all sensors.
+
+    Writes the days into the stored daily report (partitioned by day, the
+    store ``daily_report_for_days`` also updates) and returns the stored report.
+    """
+    report = TP.daily_mean_temperature(LogContext(spark, root).temperatures)
+    target = workspace.stable_dir(spark, "daily_report", root)
+    sinks.replace_days(report, target)
+    return spark.read.parquet(target).select(*report.columns)
 
 
 def daily_mean_temperature_by_sensor(spark: SparkSession, root: str) -> DataFrame:
@@ -172,8 +201,9 @@ def count_blocks(spark: SparkSession, root: str, size: int = 3) -> DataFrame:
 
 
 def block_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
-    """Mean of each full block of three temperature readings."""
-    return LogContext(spark, root).block_means()
+    """Mean of each full block of three temperature readings; writes the ``block_means`` table."""
+    out = J.Outputs.of(spark, "block_mean_temperature", root)
+    return J.store(LogContext(spark, root).block_means(), out("block_means"))
 
 
 def block_alerts_temperature(ctx: ReadingsContext, stall: bool = False) -> DataFrame:
@@ -288,32 +318,58 @@ def render_readings(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def spec_report(ctx: ReadingsContext) -> DataFrame:
-    chunk = ctx.chunking.time()
-    temp_alerts = TP.temperature_deviation_alerts(ctx.temperatures, chunk)
-    oil_alerts = O.rise_alerts(O.sustained_rises(ctx.oil_metrics, chunk))
+def spec_report_of(ctx: ReadingsContext, alerts: DataFrame, daily: DataFrame) -> DataFrame:
+    """The requirement's report from written-rule alerts and daily means."""
     return RP.assemble_report(
         ctx.spark,
-        RN.render_temperature_alerts(temp_alerts),
-        RP.render_oil_lines(labelled(oil_alerts, ctx)),
-        RN.render_daily_report(TP.daily_mean_temperature(ctx.temperatures)),
+        RN.render_temperature_alerts(alerts.filter(F.col("rule") == "deviation")),
+        RP.render_oil_lines(labelled(alerts.filter(F.col("rule") != "deviation"), ctx)),
+        RN.render_daily_report(daily),
         ctx.chunking.seq_width)
 
 
+def spec_report(ctx: ReadingsContext) -> DataFrame:
+    return spec_report_of(ctx, spec_alerts(ctx), TP.daily_mean_temperature(ctx.temperatures))
+
+
 def assemble_report(spark: SparkSession, root: str) -> DataFrame:
     """The requirement's report: headings, alerts and daily means as ``section, rank, line``."""
     return spec_report(LogContext(spark, root))
 
 
 def spec_alert_report(spark: SparkSession, root: str) -> DataFrame:
-    """End-to-end written-rule report over the raw log."""
-    return spec_report(LogContext(spark, root))
+    """End-to-end written-rule report over the raw log.
+
+    Validates the log (stored readings, rejects quarantined), writes the
+    ``alerts`` and ``daily_report`` tables, then assembles the report from
+    them and writes it as a table and as text in ``(section, rank)`` order.
+    Returns the stored report.
+    """
+    out = J.Outputs.of(spark, "spec_alert_report", root)
+    stored = J.ingest_log(LogContext(spark, root), out, series=False)
+    alerts = J.store(spec_alerts(stored), out("alerts"))
+    daily = J.store(TP.daily_mean_temperature(stored.temperatures), out("daily_report"))
+    report = J.store(spec_report_of(stored, alerts, daily), out("report"))
+    J.store_text(report, ("section", "rank"), out("report_text"))
+    return report
+
+
+def daily_lines(daily: DataFrame) -> DataFrame:
+    return daily.select("day", "n", "mean",
+                        RN.report_line(F.col("day"), F.col("mean")).alias("line"))
 
 
 def daily_temperature_report(spark: SparkSession, root: str) -> DataFrame:
-    """Daily mean temperature with its report line."""
-    report = daily_mean_temperature(spark, root)
-    return report.select("day", "n", "mean", RN.report_line(F.col("day"), F.col("mean")).alias("line"))
+    """Daily mean temperature with its report line.
+
+    Validates the log with rejects quarantined, then writes the report as a
+    table and as text, one line per day in day order.
+    """
+    out = J.Outputs.of(spark, "daily_temperature_report", root)
+    stored = J.ingest_log(LogContext(spark, root), out, series=False)
+    report = J.store(daily_lines(TP.daily_mean_temperature(stored.temperatures)), out("report"))
+    J.store_text(report, ("day",), out("report_text"))
+    return report
 
 
 def block_rule_lines(ctx: ReadingsContext, group=None) -> DataFrame:
@@ -323,9 +379,21 @@ def block_rule_lines(ctx: ReadingsContext, group=None) -> DataFrame:
     return RP.block_rule_output(temp_lines, oil_lines, report_lines)
 
 
+def stored_block_output(lines: DataFrame, out: J.Outputs) -> DataFrame:
+    """Write block-rule output as a table and as text in ``(emit_seq, line_order)`` order."""
+    stored = J.store(lines, out("output"))
+    J.store_text(stored, ("emit_seq", "line_order"), out("output_text"))
+    return stored
+
+
 def block_rule_report_two_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """The two-feed block-rule job: alert and block-report lines in arrival order."""
-    return block_rule_lines(FeedsContext(spark, root))
+    """The two-feed block-rule job: alert and block-report lines in arrival order.
+
+    Quarantines rejected feed records first; returns the stored output.
+    """
+    out = J.Outputs.of(spark, "block_rule_report_two_feeds", root)
+    stored = J.ingest_feeds(FeedsContext(spark, root), out)
+    return stored_block_output(block_rule_lines(stored), out)
 
 
 class KeptSensorsContext(LogContext):
@@ -342,8 +410,14 @@ class KeptSensorsContext(LogContext):
 
 def block_rule_report_mixed_log(spark: SparkSession, root: str,
                                 ids: tuple[str, ...] = ("T1", "Q1")) -> DataFrame:
-    """The single-log block-rule job over the listed sensors only."""
-    return block_rule_lines(KeptSensorsContext(spark, root, ids), group=F.lit(""))
+    """The single-log block-rule job over the listed sensors only.
+
+    Quarantines rejected lines of the whole log first; the report carries
+    the latest block mean of any kept temperature sensor.
+    """
+    out = J.Outputs.of(spark, "block_rule_report_mixed_log", root)
+    stored = J.ingest_log(LogContext(spark, root), out, series=False)
+    return stored_block_output(block_rule_lines(J.restricted(stored, ids), group=F.lit("")), out)
 
 
 # ---------------------------------------------------------------- stored outputs
@@ -354,15 +428,17 @@ def daily_report_for_days(spark: SparkSession, root: str,
                           last_day: str | dt.date = "2026-03-15") -> DataFrame:
     """Recompute the daily report for ``first_day..last_day`` and replace those days in storage.
 
-    The stored report is partitioned by day; the write replaces only the
-    partitions of the recomputed days.
+    Only readings with ``ts`` on those days are aggregated. The stored
+    report is partitioned by day; the write replaces only the partitions of
+    the recomputed days and leaves the others as they are.
     """
-    report = daily_mean_temperature(spark, root)
-    days = report.filter(F.col("day").between(F.lit(str(first_day)).cast("date"),
-                                              F.lit(str(last_day)).cast("date")))
+    low, high = F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")
+    temperatures = LogContext(spark, root).temperatures
+    days = TP.daily_mean_temperature(temperatures.filter(utc_day(F.col("ts")).between(low, high)))
     target = workspace.stable_dir(spark, "daily_report", root)
     sinks.replace_days(days, target)
-    return days
+    return (spark.read.parquet(target).filter(F.col("day").between(low, high))
+            .select(*days.columns))
 
 
 def export_alert_files(spark: SparkSession, root: str) -> DataFrame:
