@@ -70,15 +70,33 @@ class Outputs:
         return Outputs(workspace.stable_dir(spark, job, source))
 
 
+def validated_part(out: Outputs, table: str) -> str:
+    """Folder of the ``readings`` or ``rejects`` part of a log ingest's ``validated`` table."""
+    return f"{out('validated')}/table={table}"
+
+
 def ingest_log(ctx: LogContext, out: Outputs, series: bool = True) -> StoredContext:
     """Validate the log: write ``readings`` and the ``rejects`` quarantine.
 
-    Blank lines go to neither. With ``series``, also write the typed
-    ``temperatures`` and ``oil_metrics`` tables, derived from the stored
-    readings. Returns a context over the stored readings.
+    Each distinct line is parsed once and written once, to the partition
+    ``table=readings`` or ``table=rejects`` of ``validated``; each partition
+    folder reads as a table of its own (see ``validated_part``). Blank lines go to neither. With ``series``, also write the
+    typed ``temperatures`` and ``oil_metrics`` tables, derived from the
+    stored readings. Returns a context over the stored readings.
     """
-    readings = store(ctx.readings, out("readings"))
-    store(ingest.rejected_lines(ctx.delivered), out("rejects"))
+    accepted = F.col("outcome") == ingest.ACCEPTED
+    classified = ingest.classify_lines(ctx.delivered.distinct())
+    validated = (classified.filter(F.col("outcome") != ingest.BLANK)
+                 .select(*[F.when(accepted, F.col(c)).alias(c)
+                           for c in ingest.READING_COLUMNS if c != "seq"],
+                         "seq", "source_file", "line_no",
+                         F.when(~accepted, F.col("line")).alias("line"),
+                         F.when(~accepted, F.col("outcome")).alias("reason"),
+                         F.when(accepted, F.lit("readings")).otherwise(F.lit("rejects"))
+                         .alias("table")))
+    sinks.write_results(validated, "parquet", out("validated"), partition_by=("table",))
+    stored_all = ctx.spark.read.parquet(out("validated"))
+    readings = stored_all.filter(F.col("table") == "readings").select(*ingest.READING_COLUMNS)
     stored = StoredContext(ctx, readings)
     if series:
         stored.temperatures = store(stored.temperatures, out("temperatures"))

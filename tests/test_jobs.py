@@ -8,8 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from plantwatch import workspace
+from plantwatch.operators.ingest import READING_COLUMNS
 from plantwatch.plans import queries as Q
-from plantwatch.plans.jobs import Outputs
+from plantwatch.plans.jobs import Outputs, validated_part
 
 T = "2020-01-30 19:00:00"
 
@@ -35,13 +36,16 @@ def test_ingest_writes_readings_series_and_quarantine(spark, tables):
     root = tables(LINES)
     readings = Q.ingest_sensor_log(spark, root)
     out = Outputs.of(spark, "ingest_sensor_log", root)
-    stored = spark.read.parquet(out("readings"))
+    stored = spark.read.parquet(validated_part(out, "readings"))
     assert sorted(r.seq for r in stored.collect()) == [1, 2, 6]
-    assert sorted(tuple(r) for r in readings.collect()) == sorted(tuple(r) for r in stored.collect())
+    assert readings.columns == list(READING_COLUMNS)
+    assert (sorted(tuple(r) for r in readings.collect())
+            == sorted(tuple(r) for r in stored.select(*READING_COLUMNS).collect()))
     assert spark.read.parquet(out("temperatures")).count() == 2
     assert {r.metric for r in spark.read.parquet(out("oil_metrics")).collect()} == {"AB", "AE", "CE"}
-    rejects = {r.seq: r.reason for r in spark.read.parquet(out("rejects")).collect()}
-    assert rejects == {4: "too_few_fields", 5: "unknown_kind"}
+    rejects = spark.read.parquet(validated_part(out, "rejects"))
+    assert {r.seq: r.reason for r in rejects.collect()} == {4: "too_few_fields", 5: "unknown_kind"}
+    assert {r.seq: r.line for r in rejects.collect()} == {4: LINES[3], 5: LINES[4]}
 
 
 def test_rerun_replaces_rather_than_adds(spark, tables):
@@ -49,7 +53,7 @@ def test_rerun_replaces_rather_than_adds(spark, tables):
     Q.ingest_sensor_log(spark, root)
     Q.ingest_sensor_log(spark, root)
     out = Outputs.of(spark, "ingest_sensor_log", root)
-    assert spark.read.parquet(out("readings")).count() == 3
+    assert spark.read.parquet(validated_part(out, "readings")).count() == 3
 
 
 def test_daily_report_for_days_replaces_only_those_days(spark, tables):
@@ -74,7 +78,7 @@ def test_report_text_is_written_in_order(spark, tables):
     out = Outputs.of(spark, "spec_alert_report", root)
     ordered = [r.line for r in report.orderBy("section", "rank").collect()]
     assert text_lines(out("report_text")) == ordered
-    assert spark.read.parquet(out("rejects")).count() == 2
+    assert spark.read.parquet(validated_part(out, "rejects")).count() == 2
 
 
 def test_block_output_text_is_written_in_order(spark, tables):
@@ -83,4 +87,4 @@ def test_block_output_text_is_written_in_order(spark, tables):
     out = Outputs.of(spark, "block_rule_report_mixed_log", root)
     ordered = [r.line for r in output.orderBy("emit_seq", "line_order").collect()]
     assert text_lines(out("output_text")) == ordered
-    assert spark.read.parquet(out("rejects")).count() == 2
+    assert spark.read.parquet(validated_part(out, "rejects")).count() == 2
