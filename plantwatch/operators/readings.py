@@ -62,11 +62,12 @@ def watched_sensors(sensors: DataFrame) -> DataFrame:
 def label_metrics(df: DataFrame, metric_codes: DataFrame) -> DataFrame:
     """Add ``label`` from the metric dictionary where ``code`` equals ``metric``, else null.
 
-    The dictionary is a small dimension table; a left join never drops or
-    repeats rows because codes are unique in it.
+    The dictionary is a small dimension table, broadcast by the planner on
+    its measured size; a left join never drops or repeats rows because codes
+    are unique in it.
     """
     labels = metric_codes.select(F.col("code").alias("metric"), "label")
-    return df.join(F.broadcast(labels), "metric", "left").select(*df.columns, "label")
+    return df.join(labels, "metric", "left").select(*df.columns, "label")
 
 
 def late_readings(readings: DataFrame, seq_chunk: Column,

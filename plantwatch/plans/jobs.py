@@ -80,9 +80,10 @@ def ingest_log(ctx: LogContext, out: Outputs, series: bool = True) -> StoredCont
 
     Each distinct line is parsed once and written once, to the partition
     ``table=readings`` or ``table=rejects`` of ``validated``; each partition
-    folder reads as a table of its own (see ``validated_part``). Blank lines go to neither. With ``series``, also write the
-    typed ``temperatures`` and ``oil_metrics`` tables, derived from the
-    stored readings. Returns a context over the stored readings.
+    folder reads as a table of its own (see ``validated_part``). Blank lines
+    go to neither. With ``series``, also write the typed ``temperatures``
+    and ``oil_metrics`` tables, derived from the stored readings. Returns a
+    context over the stored readings.
     """
     accepted = F.col("outcome") == ingest.ACCEPTED
     classified = ingest.classify_lines(ctx.delivered.distinct())
