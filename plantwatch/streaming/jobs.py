@@ -308,11 +308,11 @@ class DayCloser:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{self.events}/{sinks.BATCH}={batch_id}")
-        touched = [r.day for r in batch.select("day").distinct().collect()]
-        if not touched:
+        if batch.isEmpty():
             return
-        events = spark.read.parquet(self.events).filter(
-            (F.col(sinks.BATCH) <= batch_id) & F.col("day").isin(*touched))
+        touched = batch.select("day").distinct()
+        events = (spark.read.parquet(self.events).filter(F.col(sinks.BATCH) <= batch_id)
+                  .join(touched, "day", "left_semi"))
         closed = (events.groupBy("day")
                   .agg(F.sum(F.when(F.col("event") == "open", 1).otherwise(0)).alias("_opened"),
                        F.sum(F.when(F.col("event") == "close", 1).otherwise(0)).alias("_closed"),

@@ -101,3 +101,15 @@ def test_block_rule_state_survives_restart(spark, split_log):
     want = Q.block_temperature_alerts(spark, split_log["whole"])
     assert got.count() > 0
     assert rows(got, ALERT_COLUMNS) == rows(want, ALERT_COLUMNS)
+
+
+def test_stream_daily_mean_equals_batch_over_on_time_readings(spark, data_dir):
+    from plantwatch.operators import temperature as TP
+    from plantwatch.plans.context import OnTimeLogContext
+
+    root = str(data_dir / "sf0.001")
+    got = sorted(tuple(r) for r in jobs.stream_daily_mean(spark, root).collect())
+    want = sorted(tuple(r) for r in
+                  TP.daily_mean_temperature(OnTimeLogContext(spark, root).temperatures).collect())
+    assert [(d, n) for d, n, _ in got] == [(d, n) for d, n, _ in want]
+    assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(got, want))
