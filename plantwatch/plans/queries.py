@@ -49,9 +49,9 @@ def ingest_sensor_log(spark: SparkSession, root: str) -> DataFrame:
     return J.ingest_log(LogContext(spark, root), out).readings
 
 
-def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Malformed log lines with the first failing reason."""
-    return I.rejected_lines(LogContext(spark, root).delivered)
+def rejected_lines(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Malformed log lines with the first failing reason; ``strict`` fails the job on any."""
+    return I.rejected_lines(LogContext(spark, root).delivered, strict=strict)
 
 
 def reject_summary_by_file(spark: SparkSession, root: str) -> DataFrame:
@@ -87,9 +87,9 @@ def ingest_structured_feeds(spark: SparkSession, root: str) -> DataFrame:
     return J.ingest_feeds(FeedsContext(spark, root), out).readings
 
 
-def feed_rejected_records(spark: SparkSession, root: str) -> DataFrame:
-    """Feed records that fail validation, with their reason."""
-    return I.feed_rejected_records(FeedsContext(spark, root).merged)
+def feed_rejected_records(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Feed records that fail validation, with their reason; ``strict`` fails the job on any."""
+    return I.feed_rejected_records(FeedsContext(spark, root).merged, strict=strict)
 
 
 def filter_watched_sensors(spark: SparkSession, root: str) -> DataFrame:

@@ -152,3 +152,13 @@ def test_strict_mode_fails_on_rejects(spark, irregular_root):
 
     with pytest.raises(ingest.RejectedRecords):
         ingest.rejected_lines(LogContext(spark, irregular_root).lines, strict=True)
+
+
+def test_strict_queries_fail_only_when_something_is_rejected(spark, tables, irregular_root):
+    from plantwatch.operators import ingest
+
+    with pytest.raises(ingest.RejectedRecords):
+        Q.rejected_lines(spark, irregular_root, strict=True)
+    clean = tables([f"T1,{T},25;"], temperature=[(1, "T1", T, "25")])
+    assert Q.rejected_lines(spark, clean, strict=True).count() == 0
+    assert Q.feed_rejected_records(spark, clean, strict=True).count() == 0
