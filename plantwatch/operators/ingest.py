@@ -71,6 +71,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return evaluate_once(staged.withColumn("outcome", outcome).drop("_body", "_parts"))
 
 
+def accepted_readings(classified: DataFrame) -> DataFrame:
+    """Readings of classified lines (see ``classify_lines``) that were accepted."""
+    return classified.filter(F.col("outcome") == ACCEPTED).select(*READING_COLUMNS)
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """Quarantine rows of classified lines: ``seq, source_file, line_no, line, reason``."""
+    return (classified.filter(~F.col("outcome").isin(ACCEPTED, BLANK))
+            .select("seq", "source_file", "line_no", "line", F.col("outcome").alias("reason")))
+
+
 def ingest_log(lines: DataFrame) -> DataFrame:
     """Accepted readings of the log: ``sensor_id, kind, ts, seq, payload``, each ``seq`` once.
 
@@ -79,9 +90,7 @@ def ingest_log(lines: DataFrame) -> DataFrame:
     over the cluster, so parsing runs in parallel however few files the
     log arrives in.
     """
-    return (classify_lines(lines.select("seq", "line").distinct())
-            .filter(F.col("outcome") == ACCEPTED)
-            .select(*READING_COLUMNS))
+    return accepted_readings(classify_lines(lines.select("seq", "line").distinct()))
 
 
 def rejected_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -90,9 +99,8 @@ def rejected_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, the rejects are counted and the call raises
     ``RejectedRecords`` if there are any, so a job can fail before writing.
     """
-    rejects = (classify_lines(lines.select("seq", "source_file", "line_no", "line").distinct())
-               .filter(~F.col("outcome").isin(ACCEPTED, BLANK))
-               .select("seq", "source_file", "line_no", "line", F.col("outcome").alias("reason")))
+    rejects = rejects_of(
+        classify_lines(lines.select("seq", "source_file", "line_no", "line").distinct()))
     if strict:
         _fail_if_any(rejects)
     return rejects

@@ -97,19 +97,14 @@ def log_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
     """Append the log's readings to ``out/readings`` and its rejects to ``out/rejects``.
 
     Each distinct ``seq`` is taken once, also when its copies arrive in
-    different micro-batches; blank lines are skipped.
+    different micro-batches; blank lines are skipped. Lines are classified
+    once, in the stream's own projection, and the batch writer splits the
+    classified rows into the two tables.
     """
-    lines = sources.log_lines(spark, root, max_files)
-
-    def readings(batch: DataFrame) -> DataFrame:
-        return (ingest.classify_lines(batch).filter(F.col("outcome") == ingest.ACCEPTED)
-                .select(*ingest.READING_COLUMNS))
-
-    def rejects(batch: DataFrame) -> DataFrame:
-        return ingest.rejected_lines(batch)
-
-    handler = sinks.KeyedAppend({f"{out}/readings": readings, f"{out}/rejects": rejects})
-    return start_batches(lines, handler, checkpoint, once=once)
+    classified = ingest.classify_lines(sources.log_lines(spark, root, max_files))
+    handler = sinks.KeyedAppend({f"{out}/readings": ingest.accepted_readings,
+                                 f"{out}/rejects": ingest.rejects_of})
+    return start_batches(classified, handler, checkpoint, once=once)
 
 
 def lines_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
