@@ -97,14 +97,14 @@ def log_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
     """Append the log's readings to ``out/readings`` and its rejects to ``out/rejects``.
 
     Each distinct ``seq`` is taken once, also when its copies arrive in
-    different micro-batches; blank lines are skipped. Lines are classified
-    once, in the stream's own projection, and the batch writer splits the
-    classified rows into the two tables.
+    different micro-batches; blank lines are skipped. The new lines of a
+    batch are classified once and split into the two tables.
     """
-    classified = ingest.classify_lines(sources.log_lines(spark, root, max_files))
     handler = sinks.KeyedAppend({f"{out}/readings": ingest.accepted_readings,
-                                 f"{out}/rejects": ingest.rejects_of})
-    return start_batches(classified, handler, checkpoint, once=once)
+                                 f"{out}/rejects": ingest.rejects_of},
+                                prepare=ingest.classify_lines)
+    return start_batches(sources.log_lines(spark, root, max_files), handler, checkpoint,
+                         once=once)
 
 
 def lines_stream(spark: SparkSession, root: str, out: str, checkpoint: str,

@@ -38,13 +38,18 @@ class KeyedAppend:
 
     ``outputs`` maps a table folder to a function from the batch's new rows
     to that table's rows. Every output must carry the ``keys`` columns and
-    ``seq``; a key is taken once across all outputs.
+    ``seq``; a key is taken once across all outputs. ``prepare``, if given,
+    runs once on the new rows before they are split into the outputs; it
+    runs after the shuffle that drops copies, so it is spread over the
+    cluster however few files the batch holds.
     """
 
     def __init__(self, outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                 keys: Sequence[str] = ("seq",)):
+                 keys: Sequence[str] = ("seq",),
+                 prepare: Callable[[DataFrame], DataFrame] | None = None):
         self.outputs = outputs
         self.keys = list(keys)
+        self.prepare = prepare
 
     def seen(self, spark: SparkSession, batch_id: int, low, high) -> DataFrame | None:
         found = None
@@ -65,6 +70,8 @@ class KeyedAppend:
             return
         seen = self.seen(spark, batch_id, low, high)
         fresh = batch if seen is None else batch.join(seen, self.keys, "left_anti")
+        if self.prepare is not None:
+            fresh = self.prepare(fresh)
         fresh = fresh.persist()
         try:
             for path, make in self.outputs.items():
