@@ -106,9 +106,30 @@ def ingest_log(ctx: LogContext, out: Outputs, series: bool = True) -> StoredCont
 
 
 def ingest_feeds(ctx: FeedsContext, out: Outputs) -> StoredContext:
-    """Validate both feeds: write the merged ``readings`` and the ``rejects`` quarantine."""
-    readings = store(ctx.readings, out("readings"))
-    store(ingest.feed_rejected_records(ctx.merged), out("rejects"))
+    """Validate both feeds: write the merged ``readings`` and the ``rejects`` quarantine.
+
+    As for the log, each distinct record is validated once and written to
+    the ``table=readings`` or ``table=rejects`` partition of ``validated``.
+    Each partition's columns mean what its table says: readings carry the
+    stripped id and value text with ``kind`` and ``ts``; rejects carry the
+    raw ``sensor_id``, ``sensor_time`` and ``payload`` with ``reason``.
+    """
+    accepted = F.col("outcome") == ingest.ACCEPTED
+    classified = ingest.classify_feed_records(ingest.dedupe_feeds(ctx.merged))
+    validated = classified.select(
+        F.when(accepted, F.col("_id")).otherwise(F.col("sensor_id")).alias("sensor_id"),
+        F.when(accepted, F.col("kind")).alias("kind"),
+        F.when(accepted, F.col("ts")).alias("ts"),
+        "seq",
+        F.when(accepted, F.col("_payload")).otherwise(F.col("payload")).alias("payload"),
+        "feed",
+        F.when(~accepted, F.col("sensor_time")).alias("sensor_time"),
+        F.when(~accepted, F.col("outcome")).alias("reason"),
+        F.when(accepted, F.lit("readings")).otherwise(F.lit("rejects")).alias("table"))
+    sinks.write_results(validated, "parquet", out("validated"), partition_by=("table",))
+    stored_all = ctx.spark.read.parquet(out("validated"))
+    readings = (stored_all.filter(F.col("table") == "readings")
+                .select(*ingest.READING_COLUMNS, "feed"))
     return StoredContext(ctx, readings)
 
 

@@ -88,3 +88,21 @@ def test_block_output_text_is_written_in_order(spark, tables):
     ordered = [r.line for r in output.orderBy("emit_seq", "line_order").collect()]
     assert text_lines(out("output_text")) == ordered
     assert spark.read.parquet(validated_part(out, "rejects")).count() == 2
+
+
+def test_feed_ingest_writes_readings_and_quarantine_in_one_table(spark, tables):
+    # Feed records made up for this test.
+    root = tables([f"T1,{T},25;"],
+                  temperature=[(1, " T1 ", T, " 25 "), (2, "t5", T, "25"), (2, "t5", T, "25")],
+                  oil=[(3, "Q1", T, "AB:1,AE:2,CE:3"), (4, "Q1", None, "AB:1")])
+    readings = Q.ingest_structured_feeds(spark, root)
+    assert sorted((r.seq, r.sensor_id, r.payload, r.feed) for r in readings.collect()) == [
+        (1, "T1", "25", "temperature_feed"), (3, "Q1", "AB:1,AE:2,CE:3", "oil_feed")]
+    out = Outputs.of(spark, "ingest_structured_feeds", root)
+    rejects = spark.read.parquet(validated_part(out, "rejects"))
+    got = sorted((r.feed, r.seq, r.sensor_id, r.sensor_time, r.payload, r.reason)
+                 for r in rejects.collect())
+    assert got == [("oil_feed", 4, "Q1", None, "AB:1", "missing_field"),
+                   ("temperature_feed", 2, "t5", T, "25", "unknown_kind")]
+    want = Q.feed_rejected_records(spark, root)
+    assert got == sorted(tuple(r) for r in want.collect())
