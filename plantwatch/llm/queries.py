@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.llm import chat, decontaminate, langid, packing, quality, secrets, toxicity
+from plantwatch.llm import (
+    backoff, chat, decontaminate, langid, neighbours, packing, quality, secrets, similarity_join, toxicity)
 
 KEEP_QUALITY = 0.3
 TOXIC = 0.7
@@ -98,3 +99,19 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = langid.train(documents.where(_fold(5) != 0))
     return langid.identify(documents.drop("lang"), model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every 20th vector, by inner product."""
+    vectors = neighbours.usable_vectors(table(spark, folder, "embeddings"))
+    return neighbours.search(neighbours.build(vectors), vectors.where("id % 20 = 0"), 20)
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal documents that every document belongs to."""
+    return similarity_join.join_similar(table(spark, folder, "documents"))
+
+
+def score_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts every document's words."""
+    return backoff.score_documents(table(spark, folder, "documents"))

@@ -103,27 +103,33 @@ def part_keys(values: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch):
-            sets = shingle_sets(part.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([signature(s) if len(s) else None for s in sets], pa.int64())], names=["doc_id", "n_shingles", "sig"])
-
-
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: set[int] = set()  # copies within a partition need no keys of their own
-    for batch in batches:
-        for part in chunks(batch):
-            keys, sigs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for values in shingle_sets(part.column("text")):
-                if len(values) and (sig := signature(values)) not in seen:
-                    seen.add(sig)
-                    keys.append(part_keys(values))
-                    sigs.append(np.full(len(keys[-1]), sig))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(sigs))],
-                                             names=["key", "sig"])
+def _describe(n: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                sets = shingle_sets(part.column("text"), n)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([signature(s) if len(s) else None for s in sets], pa.int64())], names=["doc_id", "n_shingles", "sig"])
+
+    return run
+
+
+def _keyed(n: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies within a partition need no keys of their own
+        for batch in batches:
+            for part in chunks(batch):
+                keys, sigs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for values in shingle_sets(part.column("text"), n):
+                    if len(values) and (sig := signature(values)) not in seen:
+                        seen.add(sig)
+                        keys.append(part_keys(values, percent))
+                        sigs.append(np.full(len(keys[-1]), sig))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(sigs))],
+                                                 names=["key", "sig"])
+
+    return run
 
 
 def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,15 +148,18 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, sig = key[first[-1:]], sig[first[-1:]]
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch):
-            sets = shingle_sets(part.column("text"))
-            flat = np.concatenate(sets).view(np.int64)
-            ends = np.cumsum([0, *(len(s) for s in sets)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("sig"), part.column("cluster"), part.column("shared"), pa.ListArray.from_arrays(ends, flat)],
-                names=["sig", "cluster", "shared", "shingles"])
+def _sets(n: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                sets = shingle_sets(part.column("text"), n)
+                flat = np.concatenate(sets).view(np.int64)
+                ends = np.cumsum([0, *(len(s) for s in sets)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("sig"), part.column("cluster"), part.column("shared"), pa.ListArray.from_arrays(ends, flat)],
+                    names=["sig", "cluster", "shared", "shingles"])
+
+    return run
 
 
 def _linked(common: Column, a: Column, b: Column, percent: int) -> Column:
@@ -231,7 +240,7 @@ def _tile_links(members: DataFrame, percent: int) -> DataFrame:
     return tiles.groupBy("cluster", "low", "high").applyInArrow(_compare_tile(percent), "a long, b long")
 
 
-def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def join_similar(documents: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each document.
 
     Two documents are linked when their intersection holds at least ``percent``
@@ -241,17 +250,17 @@ def join_similar(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sets = stored(documents.mapInArrow(_describe, f"doc_id {kind}, n_shingles long, sig long"), "sets")
+    sets = stored(documents.mapInArrow(_describe(shingle_words), f"doc_id {kind}, n_shingles long, sig long"), "sets")
     first = sets.where("sig is not null").groupBy("sig").agg(F.min("doc_id").alias("doc_id"))
 
-    keyed = documents.select("text").mapInArrow(_keyed, "key long, sig long")
+    keyed = documents.select("text").mapInArrow(_keyed(shingle_words, percent), "key long, sig long")
     ties = stored(keyed.repartition("key").sortWithinPartitions("key", "sig").mapInArrow(_ties, "a long, b long")
                   .groupBy("a", "b").agg(F.count("*").alias("shared")), "ties")
     clusters = connected_components(ties).withColumnsRenamed({"node": "sig", "root": "cluster"})
     shared = ties.groupBy(F.col("a").alias("sig")).agg(F.sum("shared").alias("shared"))
     involved = clusters.join(shared, "sig").join(first, "sig")
     members = stored(documents.join(involved, "doc_id").select("text", "sig", "cluster", "shared").mapInArrow(
-        _sets, "sig long, cluster long, shared long, shingles array<long>"), "members")
+        _sets(shingle_words), "sig long, cluster long, shared long, shingles array<long>"), "members")
 
     links = []
     for _ in range(TYPICAL_ROUNDS):
