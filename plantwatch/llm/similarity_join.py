@@ -29,7 +29,7 @@ from plantwatch.llm.textvec import NON_SPACE, chunks, distinct, mix, ngrams, wor
 SHINGLE_WORDS = 4
 PERCENT = 85      # least intersection per union of linked sets
 TILE_SETS = 128   # sets of a group that one tile takes from either side
-TYPICAL_ROUNDS = 3
+TYPICAL_ROUNDS = 1
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -85,10 +85,14 @@ def bands(percent: int, largest: int) -> tuple[Band, ...]:
     return tuple(found)
 
 
+def band_of(size: int, percent: int) -> int:
+    return int(np.searchsorted([b.low for b in bands(percent, 1 << max(size, 1).bit_length())], size, side="right")) - 1
+
+
 def part_keys(values: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of which two linked sets share at least one: its own band's parts and those of the band below."""
     levels = bands(percent, 1 << max(len(values), 1).bit_length())
-    own = int(np.searchsorted([b.low for b in levels], len(values), side="right")) - 1
+    own = band_of(len(values), percent)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
     keys = []
     for level in {own, max(own - 1, 0)}:
@@ -148,7 +152,7 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, sig = key[first[-1:]], sig[first[-1:]]
 
 
-def _sets(n: int):
+def _sets(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
@@ -156,8 +160,9 @@ def _sets(n: int):
                 flat = np.concatenate(sets).view(np.int64)
                 ends = np.cumsum([0, *(len(s) for s in sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("sig"), part.column("cluster"), part.column("shared"), pa.ListArray.from_arrays(ends, flat)],
-                    names=["sig", "cluster", "shared", "shingles"])
+                    [part.column("sig"), part.column("cluster"), part.column("shared"),
+                     pa.array([band_of(len(s), percent) for s in sets], pa.int32()), pa.ListArray.from_arrays(ends, flat)],
+                    names=["sig", "cluster", "shared", "band", "shingles"])
 
     return run
 
@@ -180,7 +185,7 @@ def _settle_typical(members: DataFrame, percent: int) -> tuple[DataFrame, DataFr
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     a, b = F.size("shingles"), F.size("hub_shingles")
     compared = stored(members.join(hubs, "cluster", "left").select(
-        "sig", "cluster", "shared", "shingles", "hub", (1 - common / (a + b - common)).alias("far"),
+        *members.columns, "hub", (1 - common / (a + b - common)).alias("far"),
         _linked(common, a, b, percent).alias("near")), "typical")
     nearest = compared.where("not near").groupBy("cluster").agg(F.min("far").alias("outside"))
     reach = (100 - percent) / 100 + 1e-9
@@ -205,12 +210,14 @@ def _compare_tile(percent: int):
         for i, values in enumerate(sets):
             place = values >> np.uint64(64 - bits)
             np.bitwise_or.at(maps[i], place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
+        upper = rows.column("upper").to_numpy()[order]
         label, links = np.arange(len(sets)), []
         split = half.min() != half.max()
         for i in range(len(sets) - 1):
             last = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
             others = np.arange(i + 1, last)
-            others = others[(label[others] != label[i]) & ((half[others] != half[i]) | (not split))]
+            others = others[(label[others] != label[i]) & ((half[others] != half[i]) | (not split))
+                            & ~(upper[others] & upper[i])]
             if not len(others):
                 continue
             both = np.minimum(sizes[i] - np.bitwise_count(maps[i] & ~maps[others]).sum(axis=1, dtype=np.int64),
@@ -230,14 +237,23 @@ def _compare_tile(percent: int):
 
 
 def _tile_links(members: DataFrame, percent: int) -> DataFrame:
-    """Compare every pair of each group's sets in tiles of at most twice TILE_SETS sets or so."""
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("blocks"))
+    """Compare every pair of each group's sets that one band or two neighbours hold.
+
+    A band's tiles hold at most twice TILE_SETS sets or so, those of the band
+    above it included.
+    """
+    banded = members.withColumn("level", F.explode(F.array("band", F.col("band") - 1)))
+    sizes = (banded.groupBy("cluster", "level")
+             .agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("blocks"), F.min("band").alias("least"), F.count("*").alias("n"))
+             .where("n > 1 and least = level").drop("n", "least"))
     block = F.pmod(F.xxhash64("sig"), F.col("blocks")).cast("int")
-    tiles = (members.join(sizes, "cluster").withColumn("half", block)
+    tiles = (banded.join(sizes, ["cluster", "level"]).withColumn("half", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("cluster", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high"),
-                     "half", "sig", "shingles"))
-    return tiles.groupBy("cluster", "low", "high").applyInArrow(_compare_tile(percent), "a long, b long")
+             .select("cluster", "level", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high"),
+                     "half", (F.col("band") > F.col("level")).alias("upper"), "sig", "shingles"))
+    # Without this, all tiles of a group would stay in the task that its join put them in.
+    spread = tiles.repartition("cluster", "level", "low", "high")
+    return spread.groupBy("cluster", "level", "low", "high").applyInArrow(_compare_tile(percent), "a long, b long")
 
 
 def join_similar(documents: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -260,7 +276,7 @@ def join_similar(documents: DataFrame, percent: int = PERCENT, shingle_words: in
     shared = ties.groupBy(F.col("a").alias("sig")).agg(F.sum("shared").alias("shared"))
     involved = clusters.join(shared, "sig").join(first, "sig")
     members = stored(documents.join(involved, "doc_id").select("text", "sig", "cluster", "shared").mapInArrow(
-        _sets(shingle_words), "sig long, cluster long, shared long, shingles array<long>"), "members")
+        _sets(shingle_words, percent), "sig long, cluster long, shared long, band int, shingles array<long>"), "members")
 
     links = []
     for _ in range(TYPICAL_ROUNDS):
