@@ -26,7 +26,9 @@ BLOCK_BYTES = 8 << 20
 
 def _grams(column: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """The texts' n + 1 offsets in their words; by length, each n-gram's hash and the place of its first word."""
-    hashes, at = words(column.combine_chunks(), NON_SPACE)
+    parts = [words(part.column(0), NON_SPACE) for batch in pa.table([column], names=["text"]).to_batches() for part in chunks(batch)]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in parts)])
+    at = np.cumsum(np.concatenate([[0], *(np.diff(a) for _, a in parts)]))
     left = np.repeat(at[1:], np.diff(at)) - np.arange(len(hashes))  # words from here to the text's end
     grams, starts, joined = [], [], hashes
     for n in range(1, order + 1):
