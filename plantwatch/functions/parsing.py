@@ -24,15 +24,14 @@ EDGE_SPACE = " \t\r\n"
 # The byte-order mark some gateways write at the start of a file.
 BOM = "\ufeff"
 
-# An oil payload whose every comma-separated pair has exactly one colon.
-PAIRS_PATTERN = r"\A[^,:]*:[^,:]*(?:,[^,:]*:[^,:]*)*\z"
+# An oil payload whose every comma-separated pair has exactly one colon. The
+# repeated group never gives back what it matched (``*+``), so payloads of any
+# length are matched by a loop instead of by recursion.
+PAIRS_PATTERN = r"\A[^,:]*:[^,:]*(?:,[^,:]*:[^,:]*)*+\z"
 
 # The same, with every value a plain decimal number.
 NUMBER_PAIRS_PATTERN = (r"\A[^,:]*:[+-]?[0-9]+(?:\.[0-9]+)?"
-                        r"(?:,[^,:]*:[+-]?[0-9]+(?:\.[0-9]+)?)*\z")
-
-# A code that comes back as the code of a later pair (pairs hold one colon each).
-REPEATED_CODE_PATTERN = r"(?:\A|,)([^,:]*):[^,]*(?:,[^,]*)*?,\1:"
+                        r"(?:,[^,:]*:[+-]?[0-9]+(?:\.[0-9]+)?)*+\z")
 
 # Outcomes of line validation, in the order the tests are applied.
 REJECT_REASONS = (
@@ -118,13 +117,13 @@ def oil_payload_reason(payload: Column) -> Column:
 
     Tests, in order: every pair has exactly one colon (bad_pair), every value
     is a number (bad_number), no code repeats, case-sensitively
-    (repeated_metric). Each test is one regular expression over the whole
-    payload, which stays inside generated code.
+    (repeated_metric). Time and stack depth don't grow faster than the payload.
     """
+    codes = F.transform(metric_pairs(payload), pair_code)
     return (
         F.when(~payload.rlike(PAIRS_PATTERN), F.lit("bad_pair"))
         .when(~payload.rlike(NUMBER_PAIRS_PATTERN), F.lit("bad_number"))
-        .when(payload.rlike(REPEATED_CODE_PATTERN), F.lit("repeated_metric"))
+        .when(F.size(F.array_distinct(codes)) < F.size(codes), F.lit("repeated_metric"))
     )
 
 

@@ -18,12 +18,12 @@ HEADING_OUTPUT = "输出："
 HEADING_ALERTS = "异常检测结果："
 HEADING_REPORT = "报表结果："
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
 def utc_time_text(ts: Column) -> Column:
     """An instant written as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), TIME_FORMAT)
+    second = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    clock = [F.lpad((part % 60 if k else part).cast("int").cast("string"), 2, "0")
+             for k, part in enumerate((F.floor(second / 3600), F.floor(second / 60), second))]
+    return F.concat(utc_day(ts).cast("string"), F.lit(" "), F.concat_ws(":", *clock))
 
 
 def utc_day(ts: Column) -> Column:

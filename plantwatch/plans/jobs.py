@@ -25,7 +25,7 @@ from plantwatch.sources import sinks
 def store(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and read it back, columns in order."""
     sinks.write_results(df, "parquet", path, partition_by=partition_by)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return sinks.read_back(df, path).select(*df.columns)
 
 
 def store_text(lines: DataFrame, order: tuple[str, ...], path: str) -> None:
@@ -96,7 +96,7 @@ def ingest_log(ctx: LogContext, out: Outputs, series: bool = True) -> StoredCont
                          F.when(accepted, F.lit("readings")).otherwise(F.lit("rejects"))
                          .alias("table")))
     sinks.write_results(validated, "parquet", out("validated"), partition_by=("table",))
-    stored_all = ctx.spark.read.parquet(out("validated"))
+    stored_all = sinks.read_back(validated, out("validated"))
     readings = stored_all.filter(F.col("table") == "readings").select(*ingest.READING_COLUMNS)
     stored = StoredContext(ctx, readings)
     if series:
@@ -127,7 +127,7 @@ def ingest_feeds(ctx: FeedsContext, out: Outputs) -> StoredContext:
         F.when(~accepted, F.col("outcome")).alias("reason"),
         F.when(accepted, F.lit("readings")).otherwise(F.lit("rejects")).alias("table"))
     sinks.write_results(validated, "parquet", out("validated"), partition_by=("table",))
-    stored_all = ctx.spark.read.parquet(out("validated"))
+    stored_all = sinks.read_back(validated, out("validated"))
     readings = (stored_all.filter(F.col("table") == "readings")
                 .select(*ingest.READING_COLUMNS, "feed"))
     return StoredContext(ctx, readings)

@@ -176,13 +176,13 @@ def alert_counts_by_sensor_day(spark: SparkSession, root: str) -> DataFrame:
 def daily_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Mean temperature per UTC day over all sensors.
 
-    Writes the days into the stored daily report (partitioned by day, the
+    Rebuilds the stored daily report (partitioned by day, the
     store ``daily_report_for_days`` also updates) and returns the stored report.
     """
     report = TP.daily_mean_temperature(LogContext(spark, root).temperatures)
     target = workspace.stable_dir(spark, "daily_report", root)
-    sinks.replace_days(report, target)
-    return spark.read.parquet(target).select(*report.columns)
+    sinks.write_results(report, "parquet", target, partition_by=("day",))
+    return sinks.read_back(report, target)
 
 
 def daily_mean_temperature_by_sensor(spark: SparkSession, root: str) -> DataFrame:
@@ -434,10 +434,13 @@ def daily_report_for_days(spark: SparkSession, root: str,
     """
     low, high = F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")
     temperatures = LogContext(spark, root).temperatures
-    days = TP.daily_mean_temperature(temperatures.filter(utc_day(F.col("ts")).between(low, high)))
+    means = TP.daily_mean_temperature(temperatures.filter(utc_day(F.col("ts")).between(low, high)))
+    # A day without readings gets a row of its own, which replaces what an earlier run stored for it.
+    asked = spark.range(1).select(F.explode(F.sequence(low, high)).alias("day"))
+    days = asked.join(means, "day", "left").select(*means.columns)
     target = workspace.stable_dir(spark, "daily_report", root)
     sinks.replace_days(days, target)
-    return (spark.read.parquet(target).filter(F.col("day").between(low, high))
+    return (sinks.read_back(days, target).filter(F.col("day").between(low, high) & F.col("n").isNotNull())
             .select(*days.columns))
 
 
