@@ -29,7 +29,6 @@ from plantwatch.llm.textvec import NON_SPACE, chunks, distinct, mix, ngrams, wor
 SHINGLE_WORDS = 4
 PERCENT = 85      # least intersection per union of linked sets
 TILE_SETS = 128   # sets of a group that one tile takes from either side
-TYPICAL_ROUNDS = 1
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -157,6 +156,11 @@ def _sets(n: int, percent: int):
         for batch in batches:
             for part in chunks(batch):
                 sets = shingle_sets(part.column("text"), n)
+                # A repeated doc_id also brings in other texts than the one that is meant.
+                meant = [len(s) > 0 and signature(s) == sig for s, sig in zip(sets, part.column("sig").to_pylist(), strict=True)]
+                part, sets = part.filter(pa.array(meant)), [s for s, m in zip(sets, meant, strict=True) if m]
+                if not sets:
+                    continue
                 flat = np.concatenate(sets).view(np.int64)
                 ends = np.cumsum([0, *(len(s) for s in sets)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -191,8 +195,9 @@ def _settle_typical(members: DataFrame, percent: int) -> tuple[DataFrame, DataFr
     reach = (100 - percent) / 100 + 1e-9
     rest = (compared.join(nearest, "cluster", "left")
             .where(F.col("hub").isNull() | ~F.col("near") | (F.col("far") + reach >= F.col("outside")))
-            .where("hub is null or sig != hub").select(members.columns))
-    return compared.where("near").select(F.col("sig").alias("a"), F.col("hub").alias("b")), rest
+            .where("hub is null or sig != hub").select(*members.columns, F.coalesce("near", F.lit(False)).alias("settled")))
+    links = compared.where("near").select(F.col("sig").alias("a"), F.col("hub").alias("b"))
+    return links, rest
 
 
 def _compare_tile(percent: int):
@@ -212,6 +217,8 @@ def _compare_tile(percent: int):
             np.bitwise_or.at(maps[i], place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
         upper = rows.column("upper").to_numpy()[order]
         label, links = np.arange(len(sets)), []
+        settled = np.flatnonzero(rows.column("settled").to_numpy()[order])
+        label[settled] = settled[:1]  # one group already
         split = half.min() != half.max()
         for i in range(len(sets) - 1):
             last = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
@@ -240,17 +247,23 @@ def _tile_links(members: DataFrame, percent: int) -> DataFrame:
     """Compare every pair of each group's sets that one band or two neighbours hold.
 
     A band's tiles hold at most twice TILE_SETS sets or so, those of the band
-    above it included.
+    above it included. Settled sets are linked with their group's typical member
+    already, so they are compared with the others only, not among themselves.
     """
     banded = members.withColumn("level", F.explode(F.array("band", F.col("band") - 1)))
+    loose = F.count_if(~F.col("settled"))
     sizes = (banded.groupBy("cluster", "level")
-             .agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("blocks"), F.min("band").alias("least"), F.count("*").alias("n"))
-             .where("n > 1 and least = level").drop("n", "least"))
-    block = F.pmod(F.xxhash64("sig"), F.col("blocks")).cast("int")
-    tiles = (banded.join(sizes, ["cluster", "level"]).withColumn("half", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .agg(F.ceil(loose / TILE_SETS).cast("int").alias("loose"),
+                  F.ceil((F.count("*") - loose) / TILE_SETS).cast("int").alias("rest"),
+                  F.min("band").alias("least"), F.count("*").alias("n"))
+             .where("n > 1 and loose > 0 and least = level").drop("n", "least"))
+    spot = F.xxhash64("sig")
+    half = F.when(F.col("settled"), F.col("loose") + F.pmod(spot, F.col("rest"))).otherwise(F.pmod(spot, F.col("loose")))
+    partners = F.when(F.col("settled"), F.col("loose")).otherwise(F.col("loose") + F.col("rest"))
+    tiles = (banded.join(sizes, ["cluster", "level"]).withColumn("half", half.cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
              .select("cluster", "level", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high"),
-                     "half", (F.col("band") > F.col("level")).alias("upper"), "sig", "shingles"))
+                     "half", (F.col("band") > F.col("level")).alias("upper"), "settled", "sig", "shingles"))
     # Without this, all tiles of a group would stay in the task that its join put them in.
     spread = tiles.repartition("cluster", "level", "low", "high")
     return spread.groupBy("cluster", "level", "low", "high").applyInArrow(_compare_tile(percent), "a long, b long")
@@ -278,17 +291,8 @@ def join_similar(documents: DataFrame, percent: int = PERCENT, shingle_words: in
     members = stored(documents.join(involved, "doc_id").select("text", "sig", "cluster", "shared").mapInArrow(
         _sets(shingle_words, percent), "sig long, cluster long, shared long, band int, shingles array<long>"), "members")
 
-    links = []
-    for _ in range(TYPICAL_ROUNDS):
-        if members.groupBy("cluster").count().where(F.col("count") > TILE_SETS).isEmpty():
-            break
-        found, members = _settle_typical(members, percent)
-        links.append(found)
-    links.append(_tile_links(members, percent))
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.union(more)
-
+    typical, members = _settle_typical(members, percent)
+    edges = stored(typical.union(_tile_links(members, percent)), "links")
     roots = connected_components(edges).withColumnRenamed("node", "sig")
     named = first.join(roots, "sig", "left").withColumn("root", F.coalesce("root", "sig"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

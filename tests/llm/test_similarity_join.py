@@ -81,3 +81,10 @@ def test_connected_components(spark):
         low, high = sorted((root[a], root[b]))
         root = {n: low if r == high else r for n, r in root.items()}
     assert found == root
+
+
+def test_repeated_ids_keep_their_texts_apart(spark):
+    one, two = (" ".join(f"{word}{k}" for k in range(40)) for word in ("a", "b"))
+    rows = [(5, one), (5, two), (1, one + " end"), (2, two + " end")]
+    found = similarity_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 38, 1), (2, 38, 2), (5, 37, 1), (5, 37, 2)]
