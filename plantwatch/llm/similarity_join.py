@@ -28,7 +28,8 @@ from plantwatch.llm.textvec import NON_SPACE, chunks, distinct, mix, ngrams, wor
 
 SHINGLE_WORDS = 4
 PERCENT = 85      # least intersection per union of linked sets
-TILE_SETS = 128   # sets of a group that one tile takes from either side
+TILE_SETS = 1024  # sets of a group that one tile takes from either side, or fewer ...
+TILE_SHINGLES = 1 << 20  # ... where they hold more shingles than this
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -246,15 +247,18 @@ def _compare_tile(percent: int):
 def _tile_links(members: DataFrame, percent: int) -> DataFrame:
     """Compare every pair of each group's sets that one band or two neighbours hold.
 
-    A band's tiles hold at most twice TILE_SETS sets or so, those of the band
-    above it included. Settled sets are linked with their group's typical member
-    already, so they are compared with the others only, not among themselves.
+    A tile holds at most about twice TILE_SETS sets and TILE_SHINGLES shingles,
+    those of the band above included. Settled sets are linked with their group's
+    typical member already, so they are compared with the others only.
     """
     banded = members.withColumn("level", F.explode(F.array("band", F.col("band") - 1)))
-    loose = F.count_if(~F.col("settled"))
+
+    def blocks(some: Column) -> Column:
+        shingles = F.sum(F.when(some, F.size("shingles")).otherwise(0))
+        return F.greatest(F.ceil(F.count_if(some) / TILE_SETS), F.ceil(shingles / TILE_SHINGLES)).cast("int")
+
     sizes = (banded.groupBy("cluster", "level")
-             .agg(F.ceil(loose / TILE_SETS).cast("int").alias("loose"),
-                  F.ceil((F.count("*") - loose) / TILE_SETS).cast("int").alias("rest"),
+             .agg(blocks(~F.col("settled")).alias("loose"), blocks(F.col("settled")).alias("rest"),
                   F.min("band").alias("least"), F.count("*").alias("n"))
              .where("n > 1 and loose > 0 and least = level").drop("n", "least"))
     spot = F.xxhash64("sig")
