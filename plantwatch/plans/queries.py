@@ -396,18 +396,6 @@ def block_rule_report_two_feeds(spark: SparkSession, root: str) -> DataFrame:
     return stored_block_output(block_rule_lines(stored), out)
 
 
-class KeptSensorsContext(LogContext):
-    """The log's readings restricted to a list of sensor ids."""
-
-    def __init__(self, spark: SparkSession, root: str, ids: tuple[str, ...], **kwargs):
-        super().__init__(spark, root, **kwargs)
-        self.ids = ids
-
-    @property
-    def readings(self) -> DataFrame:
-        return R.filter_sensors(super().readings, self.ids)
-
-
 def block_rule_report_mixed_log(spark: SparkSession, root: str,
                                 ids: tuple[str, ...] = ("T1", "Q1")) -> DataFrame:
     """The single-log block-rule job over the listed sensors only.

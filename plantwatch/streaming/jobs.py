@@ -93,7 +93,7 @@ def write_markers(keys: DataFrame, folder: str) -> None:
 
 
 def log_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
-                      max_files: int | None = None, once: bool = True) -> StreamingQuery:
+                      max_files: int | None = sources.MAX_FILES, once: bool = True) -> StreamingQuery:
     """Append the log's readings to ``out/readings`` and its rejects to ``out/rejects``.
 
     Each distinct ``seq`` is taken once, also when its copies arrive in
@@ -108,14 +108,14 @@ def log_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
 
 
 def lines_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
-                 max_files: int | None = None, once: bool = True) -> StreamingQuery:
+                 max_files: int | None = sources.MAX_FILES, once: bool = True) -> StreamingQuery:
     """Append each distinct line of the log once to ``out/lines``."""
     handler = sinks.KeyedAppend({f"{out}/lines": lambda batch: batch})
     return start_batches(sources.log_lines(spark, root, max_files), handler, checkpoint, once=once)
 
 
 def feeds_ingest_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
-                        max_files: int | None = None, once: bool = True) -> StreamingQuery:
+                        max_files: int | None = sources.MAX_FILES, once: bool = True) -> StreamingQuery:
     """Append both feeds' readings to ``out/readings`` and rejects to ``out/rejects``.
 
     Each ``(feed, seq)`` is taken once across micro-batches.
@@ -241,14 +241,17 @@ def stream_spec_monitor(spark: SparkSession, root: str,
                           keys=_sensor_keys(spark, root))
 
 
-def stream_block_monitor_two_feeds(spark: SparkSession, root: str) -> DataFrame:
+def stream_block_monitor_two_feeds(spark: SparkSession, root: str,
+                                   max_files: int | None = sources.MAX_FILES) -> DataFrame:
     """Both count-block rules and block-report rows over the two feeds as streams.
 
     Readings are grouped by the id's number, so ``T7`` and ``Q7`` share one
-    state: the report row of a ``Q7`` block carries ``T7``'s latest block mean.
+    state: the report row of a ``Q7`` block carries ``T7``'s latest block mean,
+    also when one feed lags the other.
     """
     return bounded_alerts(spark, "stream_block_monitor_two_feeds",
-                          sources.feed_readings(spark, root), S.BlockMonitor, keys=None,
+                          sources.feed_readings(spark, root, max_files), S.OrderedMonitor,
+                          keys=FeedsContext(spark, root).readings,
                           key=sensor_number(F.col("sensor_id")))
 
 
@@ -358,16 +361,16 @@ class ReplaceTable:
 
 
 def daily_mean_complete_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
-                               max_files: int | None = None, once: bool = True,
-                               dedupe_hours: int = 48) -> StreamingQuery:
+                               max_files: int | None = sources.MAX_FILES,
+                               once: bool = True) -> StreamingQuery:
     """Daily mean over every accepted reading, the whole table rewritten on each update.
 
-    Copies of a line share ``seq`` and ``ingested_at``; the stream drops
-    them with a watermark on ``ingested_at`` so its state stays bounded.
+    Copies of a line share ``seq`` and may arrive at any time, as may late
+    files, so the state keeps every ``seq``: no watermark may cut it. Use the
+    RocksDB state store for long logs.
     """
     lines = (sources.stream_table(spark, root, "sensor_log", sources.LOG_SCHEMA, max_files)
-             .withWatermark("ingested_at", f"{int(dedupe_hours)} hours")
-             .dropDuplicates(["seq", "ingested_at"]))
+             .dropDuplicates(["seq"]))
     temps = (ingest.classify_lines(lines.select("seq", "line"))
              .filter((F.col("outcome") == ingest.ACCEPTED) & (F.col("kind") == "temperature"))
              .select("ts", F.col("payload").try_cast("decimal(18,6)").alias("value")))
@@ -377,10 +380,11 @@ def daily_mean_complete_stream(spark: SparkSession, root: str, out: str, checkpo
     return start_batches(daily, ReplaceTable(out), checkpoint, output_mode="complete", once=once)
 
 
-def stream_daily_mean_complete(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_mean_complete(spark: SparkSession, root: str,
+                               max_files: int | None = sources.MAX_FILES) -> DataFrame:
     """Daily mean over all accepted readings, late ones included, as a replaced table."""
     run = RunFolders.fresh(spark, "stream_daily_mean_complete")
-    run_to_end(daily_mean_complete_stream(spark, root, run.out, run.checkpoint))
+    run_to_end(daily_mean_complete_stream(spark, root, run.out, run.checkpoint, max_files))
     latest = ReplaceTable(run.out).latest(spark)
     if latest is None:
         return spark.createDataFrame([], "day date, n bigint, mean double")

@@ -24,7 +24,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """A written output table without its batch column, or None before the first batch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -66,9 +68,7 @@ class KeyedAppend:
         spark = batch.sparkSession
         batch = batch.dropDuplicates(self.keys)
         low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-        if low is None:
-            return
-        seen = self.seen(spark, batch_id, low, high)
+        seen = None if low is None else self.seen(spark, batch_id, low, high)
         fresh = batch if seen is None else batch.join(seen, self.keys, "left_anti")
         if self.prepare is not None:
             fresh = self.prepare(fresh)

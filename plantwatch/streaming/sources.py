@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from plantwatch.operators import ingest
 from plantwatch.sources.tables import LOG_COLUMNS
+from plantwatch.streaming.keyed import EVENT
+
+MAX_FILES = 64  # files of one source that a micro-batch takes
 
 LOG_SCHEMA = ("seq bigint, source_file string, line_no bigint, line string, "
               "ingested_at timestamp")
@@ -30,26 +33,31 @@ def table_glob(root: str, name: str) -> str:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: str,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int | None = MAX_FILES) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(table_glob(root, name))
 
 
-def log_lines(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def log_lines(spark: SparkSession, root: str, max_files: int | None = MAX_FILES) -> DataFrame:
     """The raw log as a stream of ``seq, source_file, line_no, line`` rows, copies included."""
     return stream_table(spark, root, "sensor_log", LOG_SCHEMA, max_files).select(*LOG_COLUMNS)
 
 
-def feed_records(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Both feeds as one stream in the merged-feed shape, copies included."""
+def each_feed(spark: SparkSession, root: str, max_files: int | None = MAX_FILES) -> tuple[DataFrame, DataFrame]:
+    """The temperature and the oil feed as streams in the merged-feed shape, copies included."""
     temperature = stream_table(spark, root, "temperature_feed", TEMPERATURE_FEED_SCHEMA, max_files)
     oil = stream_table(spark, root, "oil_feed", OIL_FEED_SCHEMA, max_files)
     return (temperature.select(F.lit("temperature_feed").alias("feed"), "seq", "sensor_id",
-                               "sensor_time", F.col("value").alias("payload"))
-            .unionByName(oil.select(F.lit("oil_feed").alias("feed"), "seq", "sensor_id",
-                                    "sensor_time", "payload")))
+                               "sensor_time", F.col("value").alias("payload")),
+            oil.select(F.lit("oil_feed").alias("feed"), "seq", "sensor_id", "sensor_time", "payload"))
+
+
+def feed_records(spark: SparkSession, root: str, max_files: int | None = MAX_FILES) -> DataFrame:
+    """Both feeds as one stream in the merged-feed shape, copies included."""
+    temperature, oil = each_feed(spark, root, max_files)
+    return temperature.unionByName(oil)
 
 
 def as_state_input(readings: DataFrame) -> DataFrame:
@@ -58,15 +66,23 @@ def as_state_input(readings: DataFrame) -> DataFrame:
                            "payload", F.lit(False).alias("flush"))
 
 
-def log_readings(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def log_readings(spark: SparkSession, root: str, max_files: int | None = MAX_FILES) -> DataFrame:
     """Accepted readings of the streamed log; copies are left to the state machines."""
     classified = ingest.classify_lines(log_lines(spark, root, max_files).select("seq", "line"))
     return as_state_input(classified.filter(F.col("outcome") == ingest.ACCEPTED))
 
 
-def feed_readings(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Accepted readings of both streamed feeds; copies are left to the state machines."""
-    return as_state_input(ingest.accepted_feed_readings(feed_records(spark, root, max_files)))
+def feed_readings(spark: SparkSession, root: str, max_files: int | None = MAX_FILES) -> DataFrame:
+    """Accepted readings of both streamed feeds; copies are left to the state machines.
+
+    Each feed has a watermark on its ``seq``, taken for milliseconds. Spark uses
+    the lesser of the two, which is the ``seq`` that both feeds have passed.
+    """
+    temperature, oil = (
+        as_state_input(ingest.accepted_feed_readings(feed))
+        .withColumn(EVENT, F.timestamp_millis("seq")).withWatermark(EVENT, "0 seconds")
+        for feed in each_feed(spark, root, max_files))
+    return temperature.unionByName(oil)
 
 
 def markers(spark: SparkSession, folder: str) -> DataFrame:

@@ -220,6 +220,29 @@ class BlockMonitor(Processor):
         return out
 
 
+class OrderedMonitor(Processor):
+    """``BlockMonitor`` over sources that are in ``seq`` order each but may lag one another.
+
+    The query's watermark is the ``seq`` that every source has passed. Readings
+    beyond it are held, as an earlier one may still come; a flush releases all.
+    """
+
+    wants_watermark = True
+
+    def __init__(self, monitor: BlockMonitor | None = None):
+        self.monitor = monitor or BlockMonitor()
+        self.passed = -1
+
+    def set_watermark(self, watermark_us):
+        self.passed = watermark_us // 1000  # a seq is taken for milliseconds
+
+    def step(self, state, rows):
+        bound = math.inf if has_flush(rows) else self.passed
+        held = state.get("held", []) + [r for r in rows if not r["flush"]]
+        state["held"] = [r for r in held if r["seq"] > bound]
+        return self.monitor.step(state, [r for r in held if r["seq"] <= bound])
+
+
 # ---------------------------------------------------------------- written rules
 
 
@@ -450,14 +473,3 @@ class DailyPartials(Processor):
                 out.append({"sensor_id": sensor, "day": int(day), "n": n, "total": total,
                             "event": "close"})
         return out
-
-
-def mean_text(n: int, total: str | None) -> float | None:
-    """The day mean as the batch report computes it: exact sum as a double over the count."""
-    if total is None or n == 0:
-        return None
-    return float(Decimal(total)) / float(n)
-
-
-def finite(value: float | None) -> float | None:
-    return value if value is None or math.isfinite(value) else None
