@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions.text import utc_day
+from plantwatch.operators import ordered
 
 ALERT_COLUMNS = ("sensor_id", "ts", "seq", "rule", "metric", "value", "value_text",
                  "baseline", "direction", "ordinal", "anchor_seq", "emit_seq")
@@ -55,3 +56,43 @@ def compare_rule_sets(spec_alerts: DataFrame, block_alerts: DataFrame) -> DataFr
     return (tagged.groupBy("sensor_id", utc_day(F.col("ts")).alias("day"))
             .agg(F.sum("_spec").cast("long").alias("spec_alerts"),
                  F.sum("_block").cast("long").alias("block_alerts")))
+
+
+def alert_latency(alerts: DataFrame, log: DataFrame) -> DataFrame:
+    """Time from each alerting reading to the arrival of the line that completed its rule.
+
+    A sustained rise is complete when the last of its anchor and raised
+    readings has arrived, in whatever order they come; any other alert is
+    complete with its own reading. ``log`` has ``seq, ingested_at``, copies
+    included. A reading dated ahead of its arrival has a negative latency.
+    """
+    match = Window.partitionBy("rule", "metric", F.coalesce("anchor_seq", "seq"))
+    completed = (alerts.select("sensor_id", "ts", "seq", "rule", "metric", "anchor_seq", "ordinal")
+                 .withColumn("completed_seq", F.greatest("anchor_seq", F.max("seq").over(match))))
+    arrivals = log.select(F.col("seq").alias("completed_seq"), F.col("ingested_at").alias("completed_at"))
+    return (completed.join(arrivals, "completed_seq").distinct()
+            .select(*completed.columns, "completed_at",
+                    (F.unix_micros("completed_at") - F.unix_micros("ts")).alias("latency_us")))
+
+
+def alerts_by_spot(alerts: DataFrame) -> DataFrame:
+    """Alerts of both written rules per ``spot`` and time; ``T7`` and ``Q7`` sit at spot 7."""
+    return (alerts.groupBy(F.expr("substring(sensor_id, 2)").alias("spot"), "ts")
+            .agg(F.count_if(F.col("rule") == "deviation").alias("temperature_alerts"),
+                 F.count_if(F.col("rule") == "rise").alias("oil_alerts")))
+
+
+def alert_incidents(by_spot: DataFrame, time_chunk: Column | None, gap_seconds: int = 3600) -> DataFrame:
+    """Merge a spot's alerts (see ``alerts_by_spot``) into incidents.
+
+    An alert more than ``gap_seconds`` after the one before it starts a new incident.
+    """
+    before = ordered.running_totals(by_spot, ["spot"], ["ts"], time_chunk, maxima={"_before": F.col("ts")})
+    apart = F.unix_micros("ts") - F.unix_micros("_before") > gap_seconds * 1_000_000
+    starts = before.withColumn("_starts", F.when(apart, 1).otherwise(0)).drop("_before")
+    numbered = ordered.running_totals(starts, ["spot"], ["ts"], time_chunk, sums={"_incident": F.col("_starts")},
+                                      include_current=True)
+    return (numbered.groupBy("spot", "_incident")
+            .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+                 F.sum("temperature_alerts").alias("temperature_alerts"), F.sum("oil_alerts").alias("oil_alerts"))
+            .drop("_incident"))

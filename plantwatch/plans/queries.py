@@ -23,6 +23,7 @@ from plantwatch.operators import blocks as B
 from plantwatch.operators import ingest as I
 from plantwatch.operators import oil as O
 from plantwatch.operators import readings as R
+from plantwatch.operators import registry as G
 from plantwatch.operators import render as RN
 from plantwatch.operators import temperature as TP
 from plantwatch.plans import jobs as J
@@ -170,7 +171,7 @@ def watched_sensor_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_counts_by_sensor_day(spark: SparkSession, root: str) -> DataFrame:
     """Written-rule alerts per day, sensor, rule and metric."""
-    return A.alert_counts_by_sensor_day(all_alerts_spec(spark, root))
+    return A.alert_counts_by_sensor_day(spec_alerts(LogContext(spark, root)))
 
 
 def daily_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +303,7 @@ def render_block_oil_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def render_daily_report(spark: SparkSession, root: str) -> DataFrame:
     """One report line per day with the day's mean temperature."""
-    return RN.render_daily_report(daily_mean_temperature(spark, root))
+    return RN.render_daily_report(TP.daily_mean_temperature(LogContext(spark, root).temperatures))
 
 
 def render_block_report(spark: SparkSession, root: str) -> DataFrame:
@@ -438,3 +439,29 @@ def export_alert_files(spark: SparkSession, root: str) -> DataFrame:
     alerts = spec_alerts(ctx)
     target = workspace.stable_dir(spark, "alert_export", root)
     return sinks.export_alerts(alerts, ctx.tables.metric_codes(), target)
+
+
+def unregistered_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per day of ids missing from the registry, to find gateways that report under wrong ids."""
+    ctx = LogContext(spark, root)
+    lines = I.classify_lines(ctx.delivered.select("seq", "source_file", "line").distinct())
+    return G.unregistered_sensor_readings(lines.where(F.col("outcome") == I.ACCEPTED), ctx.tables.sensors())
+
+
+def silent_sensors(spark: SparkSession, root: str, first_day: dt.date = dt.date(2026, 3, 9),
+                   last_day: dt.date = dt.date(2026, 3, 15)) -> DataFrame:
+    """In-service sensors without a reading over a range of days, to find dead or disconnected ones."""
+    ctx = LogContext(spark, root)
+    return G.silent_sensors(ctx.readings, ctx.tables.sensors(), first_day, last_day)
+
+
+def alert_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long after its reading each written-rule alert could be raised, to size a stream's delay."""
+    ctx = LogContext(spark, root)
+    return A.alert_latency(spec_alerts(ctx), ctx.raw)
+
+
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Written-rule alerts that follow each other within an hour at one spot, merged into incidents."""
+    ctx, out = LogContext(spark, root), J.Outputs.of(spark, "alert_incidents", root)
+    return A.alert_incidents(J.store(A.alerts_by_spot(spec_alerts(ctx)), out("alerts_by_spot")), ctx.chunking.time())
