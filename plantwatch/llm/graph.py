@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.workspace import fresh_dir
@@ -15,27 +15,41 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _renamed(node: Column) -> Column:
+    """A one-to-one map of 64-bit integers that changes their order."""
+    for shift in (lambda x: F.shiftleft(x, 13), lambda x: F.shiftrightunsigned(x, 7), lambda x: F.shiftleft(x, 17)):
+        node = node.bitwiseXOR(shift(node))
+    return node
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``edges(a, b)``, where the root is the component's smallest node.
 
-    Alternates two steps that tie each node's neighbours to the smallest of
-    them until only stars are left. Nodes are integers; loops, repeated edges
-    and either direction are fine, rows with a null are ignored.
+    Each round maps every node to the smallest of itself and its neighbours, and
+    goes on with the edges between the nodes mapped to, until none are left. Two
+    rounds in one order reduce a star to its centre; a new order after them keeps
+    long chains from shrinking node by node. What a round joins is stored, which
+    lets Spark split a node with very many edges over several tasks. Nodes are
+    integers; loops, repeated edges and either direction are fine, rows with a
+    null are ignored.
     """
-    nodes = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null")
-    links, before = stored(nodes.where("a > b").distinct(), "components"), None
-    alone = nodes.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        around = links.union(links.select("b", "a")).toDF("u", "v")
-        least = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = around.join(least, "u").where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array(
-            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        links = stored(small.select("e.a", "e.b").where("a > b").distinct(), "components")
-    return (links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-            .union(links.select("b", "b")).union(alone).groupBy("node").agg(F.min("root").alias("root")))
+    pairs = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a is not null and b is not null")
+    alone = pairs.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))
+    links = stored(pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
+    found, rounds = None, 0
+    while not links.isEmpty():
+        name = _renamed if rounds % 2 == 0 else (lambda node: node)
+        around = links.union(links.select("b", "a")).toDF("node", "other")
+        step = stored(around.groupBy("node").agg(F.min(name(F.col("other"))).alias("other"))
+                      .select("node", F.least("other", name(F.col("node"))).alias("next")), "components")
+        ends = links.join(step.toDF("a", "x"), "a").join(step.toDF("b", "y"), "b").where("x != y")
+        links = stored(ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct(), "components")
+        found = step if found is None else (
+            found.withColumnRenamed("next", "node_now").join(step.withColumnRenamed("node", "node_now"), "node_now", "left")
+            .select("node", F.coalesce("next", name(F.col("node_now"))).alias("next")))
+        rounds += 1
+    if found is None:
+        return alone.distinct()
+    found = stored(found, "components")
+    least = found.groupBy("next").agg(F.min("node").alias("root"))
+    return found.join(least, "next").select("node", "root").union(alone).groupBy("node").agg(F.min("root").alias("root"))
