@@ -15,10 +15,9 @@ so only the small side moves. Adaptive execution broadcasts it when its
 measured size allows.
 
 The chunk column must be monotone in the order: if row a sorts before row b
-within a key, then ``chunk(a) <= chunk(b)``. A chunk of ``None`` means the
-whole input is known to fit one chunk (see ``Chunking`` in the plans): no
-key can then be hot enough to matter, and each helper runs its plain
-per-key window with no totals pass and no join.
+within a key, then ``chunk(a) <= chunk(b)``. A chunk of ``None`` is
+for a caller that knows every key to fit one task: each helper then runs its
+plain per-key window, with no totals pass and no join.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Shared inputs of the batch jobs: the parsed log or feeds and the chunk sizes.
 
 A context reads the raw tables once per job plan. ``chunking`` runs one
-small aggregate over the raw table (row count, ``seq`` range and arrival
-span) to size the chunks that keep hot sensors parallel; every other step
-is lazy and left to the optimizer.
+aggregate over the readings (count, ``seq`` range and span of event times) to
+size the chunks that keep hot sensors parallel; every other step is lazy and
+left to the optimizer. Jobs whose rules scan the readings repeatedly store them
+first (see ``parsed_log`` in the jobs).
 """
 
 from __future__ import annotations
@@ -21,32 +22,29 @@ from plantwatch.sources.tables import Tables, merge_feeds, read_sensor_log
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunk widths: of ``seq`` for arrival-order scans, of seconds for event-time scans.
-
-    With ``whole`` set, the input has no more rows than one chunk holds, so
-    not even a sensor holding every row could overload one window task:
-    ``seq`` and ``time`` give ``None`` and the ordered scans use their plain
-    per-sensor windows, saving a pass over the input and a join.
-    """
+    """Chunk widths: of ``seq`` for arrival-order scans, of seconds for event-time scans."""
 
     seq_width: int
     time_seconds: int
-    whole: bool = False
 
-    def seq(self, col: str = "seq") -> Column | None:
-        return None if self.whole else ordered.seq_chunk(F.col(col), self.seq_width)
+    def seq(self, col: str = "seq") -> Column:
+        return ordered.seq_chunk(F.col(col), self.seq_width)
 
-    def time(self, col: str = "ts") -> Column | None:
-        return None if self.whole else ordered.time_chunk(F.col(col), self.time_seconds)
+    def time(self, col: str = "ts") -> Column:
+        return ordered.time_chunk(F.col(col), self.time_seconds)
 
     @staticmethod
-    def from_stats(rows: int, seq_low, seq_high, time_low, time_high,
-                   rows_per_chunk: int = ordered.DEFAULT_ROWS_PER_CHUNK) -> Chunking:
-        return Chunking(
-            seq_width=ordered.chunk_width(seq_low, seq_high, rows, rows_per_chunk),
-            time_seconds=ordered.chunk_width(time_low, time_high, rows, rows_per_chunk),
-            whole=rows <= rows_per_chunk,
-        )
+    def of(rows: DataFrame, event_seconds: Column, rows_per_chunk: int) -> Chunking:
+        """Widths that put about ``rows_per_chunk`` rows into a chunk.
+
+        The span of event times leaves out the outermost hundredths, as a few
+        wrong clocks would widen every chunk.
+        """
+        n, low, high, times = rows.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq"),
+                                       F.percentile_approx(event_seconds, [0.01, 0.99])).first()
+        first, last = times or [None, None]
+        return Chunking(seq_width=ordered.chunk_width(low, high, n, rows_per_chunk),
+                        time_seconds=ordered.chunk_width(first, last, n, rows_per_chunk))
 
 
 class ReadingsContext:
@@ -117,10 +115,7 @@ class LogContext(ReadingsContext):
     @property
     def chunking(self) -> Chunking:
         if self._chunking is None:
-            arrival = F.unix_seconds(F.col("ingested_at"))
-            row = self.raw.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq"),
-                               F.min(arrival), F.max(arrival)).first()
-            self._chunking = Chunking.from_stats(*row, rows_per_chunk=self.rows_per_chunk)
+            self._chunking = Chunking.of(ingest.ingest_log(self.delivered), F.unix_seconds("ts"), self.rows_per_chunk)
         return self._chunking
 
 
@@ -147,13 +142,7 @@ class FeedsContext(ReadingsContext):
     def chunking(self) -> Chunking:
         if self._chunking is None:
             event = F.unix_seconds(P.parse_utc_time(P.strip_edges(F.col("sensor_time"))))
-            row = self.merged.agg(
-                F.count(F.lit(1)), F.min("seq"), F.max("seq"),
-                F.percentile_approx(event, [0.01, 0.99]).alias("_q")).first()
-            rows, low, high, quantiles = row
-            t_low, t_high = (quantiles or [None, None])
-            self._chunking = Chunking.from_stats(rows, low, high, t_low, t_high,
-                                                 rows_per_chunk=self.rows_per_chunk)
+            self._chunking = Chunking.of(self.merged, event, self.rows_per_chunk)
         return self._chunking
 
 

@@ -12,13 +12,14 @@ be redone from the stored table instead of from the raw input.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch import workspace
 from plantwatch.operators import ingest
-from plantwatch.plans.context import FeedsContext, LogContext, ReadingsContext
+from plantwatch.plans.context import Chunking, FeedsContext, LogContext, ReadingsContext
 from plantwatch.sources import sinks
 
 
@@ -38,22 +39,27 @@ def store_text(lines: DataFrame, order: tuple[str, ...], path: str) -> None:
 
 
 class StoredContext(ReadingsContext):
-    """Readings read back from a written table, chunked as the input they came from."""
+    """Readings read back from a written table, with chunks sized by these readings."""
 
     def __init__(self, base: ReadingsContext, readings: DataFrame):
         self.spark = base.spark
         self.tables = base.tables
         self.rows_per_chunk = base.rows_per_chunk
-        self._base = base
         self._readings = readings
 
     @property
     def readings(self) -> DataFrame:
         return self._readings
 
-    @property
-    def chunking(self):
-        return self._base.chunking
+    @cached_property
+    def chunking(self) -> Chunking:
+        return Chunking.of(self.readings, F.unix_seconds("ts"), self.rows_per_chunk)
+
+
+def parsed_log(spark: SparkSession, root: str) -> StoredContext:
+    """The log's readings, parsed once into a table of this run for the rules that scan them repeatedly."""
+    log = LogContext(spark, root)
+    return StoredContext(log, store(log.readings, workspace.fresh_dir(spark, "readings")))
 
 
 @dataclass(frozen=True)

@@ -107,7 +107,7 @@ def label_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, root: str, delay_seconds: int = 600) -> DataFrame:
     """Readings behind their sensor's own event-time progress by more than the delay."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     return R.late_readings(ctx.readings, ctx.chunking.seq(), delay_seconds)
 
 
@@ -116,20 +116,20 @@ def late_readings(spark: SparkSession, root: str, delay_seconds: int = 600) -> D
 
 def running_daily_mean(spark: SparkSession, root: str) -> DataFrame:
     """Each temperature reading with the mean of its sensor's earlier readings that day."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     return (TP.running_daily_mean(ctx.temperatures, ctx.chunking.time())
             .select("sensor_id", "ts", "seq", "value", "n_before", "baseline"))
 
 
 def temperature_deviation_alerts(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
     """Written temperature rule: readings far from the day's running mean."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     return TP.temperature_deviation_alerts(ctx.temperatures, ctx.chunking.time(), threshold)
 
 
 def sustained_rises(spark: SparkSession, root: str, factor: str = "1.10", run: int = 2) -> DataFrame:
     """Written oil rule: anchors followed by ``run`` values above ``anchor * factor``."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     return O.sustained_rises(ctx.oil_metrics, ctx.chunking.time(), factor, run)
 
 
@@ -150,7 +150,7 @@ def spec_alerts(ctx: ReadingsContext, threshold: int = 5, factor: str = "1.10",
 def all_alerts_spec(spark: SparkSession, root: str) -> DataFrame:
     """Deviation and sustained-rise alerts of the log as one feed; writes the ``alerts`` table."""
     out = J.Outputs.of(spark, "all_alerts_spec", root)
-    return J.store(spec_alerts(LogContext(spark, root)), out("alerts"))
+    return J.store(spec_alerts(J.parsed_log(spark, root)), out("alerts"))
 
 
 def spec_alerts_two_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -165,13 +165,13 @@ def spec_alerts_two_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def watched_sensor_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Written-rule alerts of watched sensors, baselines from all their readings."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     return R.filter_sensors(spec_alerts(ctx), R.watched_sensors(ctx.tables.sensors()))
 
 
 def alert_counts_by_sensor_day(spark: SparkSession, root: str) -> DataFrame:
     """Written-rule alerts per day, sensor, rule and metric."""
-    return A.alert_counts_by_sensor_day(spec_alerts(LogContext(spark, root)))
+    return A.alert_counts_by_sensor_day(spec_alerts(J.parsed_log(spark, root)))
 
 
 def daily_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
@@ -196,7 +196,7 @@ def daily_mean_temperature_by_sensor(spark: SparkSession, root: str) -> DataFram
 
 def count_blocks(spark: SparkSession, root: str, size: int = 3) -> DataFrame:
     """Temperature readings cut into per-sensor blocks of ``size`` in arrival order."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     return (ctx.temperature_blocks(size)
             .select("sensor_id", "seq", "ts", "value", "block", "pos", "is_full"))
 
@@ -204,7 +204,7 @@ def count_blocks(spark: SparkSession, root: str, size: int = 3) -> DataFrame:
 def block_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each full block of three temperature readings; writes the ``block_means`` table."""
     out = J.Outputs.of(spark, "block_mean_temperature", root)
-    return J.store(LogContext(spark, root).block_means(), out("block_means"))
+    return J.store(J.parsed_log(spark, root).block_means(), out("block_means"))
 
 
 def block_alerts_temperature(ctx: ReadingsContext, stall: bool = False) -> DataFrame:
@@ -213,17 +213,17 @@ def block_alerts_temperature(ctx: ReadingsContext, stall: bool = False) -> DataF
 
 def block_temperature_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Block rule: a block's last reading more than 3 above the block mean."""
-    return block_alerts_temperature(LogContext(spark, root))
+    return block_alerts_temperature(J.parsed_log(spark, root))
 
 
 def block_temperature_alerts_stalled(spark: SparkSession, root: str) -> DataFrame:
     """Block rule with its freeze after a sensor's first quiet block."""
-    return block_alerts_temperature(LogContext(spark, root), stall=True)
+    return block_alerts_temperature(J.parsed_log(spark, root), stall=True)
 
 
 def stalled_temperature_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Where the block rule would freeze each temperature sensor."""
-    return B.stalled_temperature_sensors(LogContext(spark, root).block_means())
+    return B.stalled_temperature_sensors(J.parsed_log(spark, root).block_means())
 
 
 def block_matches(ctx: ReadingsContext) -> DataFrame:
@@ -232,12 +232,12 @@ def block_matches(ctx: ReadingsContext) -> DataFrame:
 
 def block_sustained_rises(spark: SparkSession, root: str) -> DataFrame:
     """Block rule for oil: rises of over 1% inside full blocks of five readings."""
-    return block_matches(LogContext(spark, root))
+    return block_matches(J.parsed_log(spark, root))
 
 
 def block_rise_alerts(spark: SparkSession, root: str) -> DataFrame:
     """First and second alerts of each block-rule oil match."""
-    return B.block_rise_alerts(block_matches(LogContext(spark, root)))
+    return B.block_rise_alerts(block_matches(J.parsed_log(spark, root)))
 
 
 def block_alerts(ctx: ReadingsContext) -> DataFrame:
@@ -246,7 +246,7 @@ def block_alerts(ctx: ReadingsContext) -> DataFrame:
 
 def all_alerts_block(spark: SparkSession, root: str) -> DataFrame:
     """Both block-rule alert families as one feed."""
-    return block_alerts(LogContext(spark, root))
+    return block_alerts(J.parsed_log(spark, root))
 
 
 def block_report_of(ctx: ReadingsContext, group=None) -> DataFrame:
@@ -256,17 +256,17 @@ def block_report_of(ctx: ReadingsContext, group=None) -> DataFrame:
 
 def block_report(spark: SparkSession, root: str) -> DataFrame:
     """Latest temperature block mean of the paired sensor at each full oil block."""
-    return block_report_of(LogContext(spark, root))
+    return block_report_of(J.parsed_log(spark, root))
 
 
 def block_report_global(spark: SparkSession, root: str) -> DataFrame:
     """Latest temperature block mean of any sensor at each full oil block."""
-    return block_report_of(LogContext(spark, root), group=F.lit(""))
+    return block_report_of(J.parsed_log(spark, root), group=F.lit(""))
 
 
 def rule_set_alert_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Alerts per sensor and day under the written rules and under the block rules."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     return A.compare_rule_sets(spec_alerts(ctx), block_alerts(ctx))
 
 
@@ -289,7 +289,7 @@ def render_block_temperature_alerts(spark: SparkSession, root: str) -> DataFrame
 
 def render_oil_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Written-rule oil alerts as labelled text lines."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     chunk = ctx.chunking.time()
     alerts = O.rise_alerts(O.sustained_rises(ctx.oil_metrics, chunk))
     return RN.render_oil_alerts(labelled(alerts, ctx))
@@ -297,7 +297,7 @@ def render_oil_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def render_block_oil_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Block-rule oil alerts as labelled text lines."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     return RN.render_oil_alerts(labelled(B.block_rise_alerts(block_matches(ctx)), ctx))
 
 
@@ -335,7 +335,7 @@ def spec_report(ctx: ReadingsContext) -> DataFrame:
 
 def assemble_report(spark: SparkSession, root: str) -> DataFrame:
     """The requirement's report: headings, alerts and daily means as ``section, rank, line``."""
-    return spec_report(LogContext(spark, root))
+    return spec_report(J.parsed_log(spark, root))
 
 
 def spec_alert_report(spark: SparkSession, root: str) -> DataFrame:
@@ -435,7 +435,7 @@ def daily_report_for_days(spark: SparkSession, root: str,
 
 def export_alert_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the written-rule alerts as a day-partitioned table and as text; return what was written."""
-    ctx = LogContext(spark, root)
+    ctx = J.parsed_log(spark, root)
     alerts = spec_alerts(ctx)
     target = workspace.stable_dir(spark, "alert_export", root)
     return sinks.export_alerts(alerts, ctx.tables.metric_codes(), target)
@@ -457,11 +457,11 @@ def silent_sensors(spark: SparkSession, root: str, first_day: dt.date = dt.date(
 
 def alert_latency(spark: SparkSession, root: str) -> DataFrame:
     """How long after its reading each written-rule alert could be raised, to size a stream's delay."""
-    ctx = LogContext(spark, root)
-    return A.alert_latency(spec_alerts(ctx), ctx.raw)
+    ctx = J.parsed_log(spark, root)
+    return A.alert_latency(spec_alerts(ctx), ctx.tables.sensor_log())
 
 
 def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Written-rule alerts that follow each other within an hour at one spot, merged into incidents."""
-    ctx, out = LogContext(spark, root), J.Outputs.of(spark, "alert_incidents", root)
+    ctx, out = J.parsed_log(spark, root), J.Outputs.of(spark, "alert_incidents", root)
     return A.alert_incidents(J.store(A.alerts_by_spot(spec_alerts(ctx)), out("alerts_by_spot")), ctx.chunking.time())

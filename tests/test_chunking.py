@@ -1,9 +1,4 @@
-"""Chunked and single-window plans give the same results on the smallest tables.
-
-Small inputs fit one chunk and take the plain per-sensor windows; a tiny
-``rows_per_chunk`` forces the chunked plans that keep hot sensors parallel
-on large inputs. Both must give the same rows.
-"""
+"""Rules give the same results however finely the readings are cut into chunks, and parse the log once."""
 
 from __future__ import annotations
 
@@ -31,10 +26,16 @@ def small(data_dir):
 
 @pytest.mark.parametrize("name", sorted(PLANS))
 @pytest.mark.parametrize("context", [LogContext, FeedsContext])
-def test_chunked_equals_whole(spark, small, name, context):
-    whole = context(spark, small)
-    chunked = context(spark, small, rows_per_chunk=500)
-    assert whole.chunking.whole and not chunked.chunking.whole
+def test_chunk_width_changes_nothing(spark, small, name, context):
+    one, many = context(spark, small), context(spark, small, rows_per_chunk=500)
+    assert one.chunking.seq_width > 4 * many.chunking.seq_width
+    assert one.chunking.time_seconds > 4 * many.chunking.time_seconds
     plan = PLANS[name]
-    assert plan(whole).columns == plan(chunked).columns
-    assert rows(plan(whole)) == rows(plan(chunked))
+    assert plan(one).columns == plan(many).columns
+    assert rows(plan(one)) == rows(plan(many))
+
+
+@pytest.mark.parametrize("query", [Q.block_report, Q.rule_set_alert_comparison, Q.all_alerts_block])
+def test_rules_start_from_stored_readings(spark, small, query):
+    """The raw log isn't read again by the branches of a rule's plan."""
+    assert not [file for file in query(spark, small).inputFiles() if "sensor_log" in file]

@@ -26,7 +26,7 @@ def series(spark):
     return spark.createDataFrame(rows, "key string, seq long, value int, mark int")
 
 
-# None takes the plain-window path used when the whole input fits one chunk.
+# None takes the plain per-key window.
 WIDTHS = [1, 3, 40, 1000, 10**9, None]
 
 
