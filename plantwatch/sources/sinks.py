@@ -34,8 +34,8 @@ def replace_days(report: DataFrame, path: str) -> None:
 
 
 def read_back(written: DataFrame, path: str) -> DataFrame:
-    """The stored form of ``written``; an empty table has no files to infer its columns from."""
-    return written.sparkSession.read.schema(written.schema).parquet(path)
+    """The stored form of ``written``, its columns in order; an empty table has no files to infer them from."""
+    return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
 
 
 def export_alerts(alerts: DataFrame, metric_codes: DataFrame, path: str) -> DataFrame:
