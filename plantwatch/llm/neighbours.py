@@ -2,14 +2,15 @@
 
 Vectors are dealt into blocks of near ones. A round joins each block with the
 graph twice, which brings it the neighbours of its members' neighbours, and
-every member keeps the best of them. Queries start from a few landmarks and
-take the same step: look at the neighbours of the best nodes so far.
+every member keeps the best of them, until few members find better ones.
+Queries start from nodes of their own cell and take the same step, to look at
+the neighbours of the best nodes so far, until that finds none better.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +21,21 @@ from pyspark.sql import functions as F
 from plantwatch.llm.graph import stored
 
 DEGREE = 24        # neighbours that a node keeps
-ROUNDS = 3         # of NN-descent
+FEW = 0.01         # share of new neighbours in a round that ends NN-descent
 BEAM = 48          # best nodes that a query keeps
-STEPS = 4          # of the greedy search, the last of which scores exactly
-LANDMARKS = 128    # sampled vectors that cut space into cells, per level
+ENTRIES = 32       # nodes of its own cell that a query starts from, and as many of all
+LANDMARKS = 128    # most sampled vectors that cut space into cells, per level
+CUTS = 4           # sets of landmarks, which rounds take in turn
 BLOCK = 512        # members a block aims at
 
 
 @dataclass(frozen=True)
 class Index:
-    """Nodes are distinct vectors with their smallest ids; ``graph`` holds each node's neighbours."""
+    """Nodes are distinct vectors, named by a hash, with their smallest ids; ``graph`` holds each node's neighbours."""
 
     nodes: DataFrame
     graph: DataFrame
     landmarks: Broadcast
-    levels: int
     size: int
 
 
@@ -60,19 +61,44 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _with_blocks(rows: DataFrame, landmarks: Broadcast, levels: int, turn: int) -> DataFrame:
-    """Add ``block``: the nearest landmark of each level, split further where more than BLOCK rows share it."""
+def _grid(size: int) -> tuple[int, int]:
+    """Levels of landmarks, and landmarks in each, that make about one cell for every BLOCK of ``size`` rows."""
+    cells, levels = max(1, ceil(size / BLOCK)), 1
+    while LANDMARKS ** levels < cells:
+        levels += 1
+    width = 1
+    while width ** levels < cells:
+        width += 1
+    return levels, width
+
+
+def _with_cells(rows: DataFrame, landmarks: Broadcast, grid: tuple[int, int], turn: int = 0) -> DataFrame:
+    """Add ``cell``: the nearest landmark of each level, as one number."""
+    levels, width = grid
+
     def place(batches):
         for batch in batches:
             vectors = _matrix(pa.chunked_array([batch.column("vec")])) if len(batch) else np.zeros((0, 1))
             cell = np.zeros(len(batch), dtype=np.int64)
             for level in range(levels if len(batch) else 0):
-                cell = cell * LANDMARKS + (vectors @ landmarks.value[turn * levels + level].T).argmax(axis=1)
+                cell = cell * width + (vectors @ landmarks.value[turn % CUTS][level][:width].T).argmax(axis=1)
             yield batch.append_column("cell", pa.array(cell))
 
-    placed = rows.mapInArrow(place, _plus(rows, "cell long"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("splits"))
-    return placed.join(sizes, "cell").withColumn("block", F.xxhash64("cell", F.pmod(F.xxhash64("id"), "splits"))).drop("cell", "splits")
+    return rows.mapInArrow(place, _plus(rows, "cell long"))
+
+
+def _with_blocks(rows: DataFrame, landmarks: Broadcast, size: int, turn: int = 0) -> DataFrame:
+    """Add ``block``: a cell, a part of one that is too large, or several small ones that share all levels but the last."""
+    grid = _grid(size)
+    placed = _with_cells(rows, landmarks, grid, turn)
+    small = F.col("n") < BLOCK // 2
+    before = Window.partitionBy("above").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = (placed.groupBy("cell").agg(F.count("*").alias("n")).withColumn("above", F.floor(F.col("cell") / grid[1]))
+             .withColumn("place", F.floor(F.coalesce(F.sum(F.when(small, F.col("n"))).over(before), F.lit(0)) / BLOCK))
+             .select("cell", F.when(small, F.xxhash64("above", "place")).otherwise(F.xxhash64("cell")).alias("home"),
+                     F.ceil(F.col("n") / (2 * BLOCK)).alias("splits")))
+    return (placed.join(cells, "cell").withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("id"), "splits")))
+            .drop("cell", "home", "splits"))
 
 
 def _plus(df: DataFrame, more: str) -> str:
@@ -85,10 +111,14 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def _keep_nearest(k: int, among_members: bool):
-    """Each member's k best nodes among the block's guests and, while building, among the members themselves."""
+    """Each member's k best nodes among the block's guests and, while building, among the members themselves.
+
+    ``worst`` is the score of the last of them, and ``fresh`` counts the new ones that beat the former ``worst``.
+    """
     def keep(members: pa.Table, guests: pa.Table) -> pa.Table:
         if not len(members):
-            return pa.table({"id": pa.array([], pa.int64()), "near": pa.array([], pa.list_(pa.int64()))})
+            return pa.table({"id": pa.array([], pa.int64()), "near": pa.array([], pa.list_(pa.int64())),
+                             "worst": pa.array([], pa.float64()), "fresh": pa.array([], pa.int64())})
         own, vectors = members.column("id").to_numpy(), _matrix(members.column("vec"))
         ids, candidates = own[:0], vectors[:0]
         if len(guests):
@@ -96,24 +126,35 @@ def _keep_nearest(k: int, among_members: bool):
         if among_members:
             new = ~np.isin(own, ids)
             ids, candidates = np.concatenate([ids, own[new]]), np.vstack([candidates, vectors[new]])
-        near = []
+        near, worst, fresh = [], [], []
+        former, known = members.column("worst").to_numpy(), members.column("near").to_pylist()
+        # The same product can differ by rounding from one block to the next.
+        former = former + 1e-12 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(candidates[:1])
         for a in range(0, len(own), 256):
             scores = vectors[a:a + 256] @ candidates.T
             if among_members:
                 scores[own[a:a + 256, None] == ids] = -np.inf
             best = _best(scores, k)
-            near += [ids[b[np.isfinite(s[b])]] for s, b in zip(scores, best, strict=True)]
-        return pa.table({"id": own, "near": pa.array(near, pa.list_(pa.int64()))})
+            kept = np.take_along_axis(scores, best, axis=1)
+            near += [ids[b[np.isfinite(s)]] for s, b in zip(kept, best, strict=True)]
+            worst.append(kept.min(axis=1, initial=np.inf) if kept.shape[1] == k else np.full(len(kept), -np.inf))
+            better = kept > former[a:a + 256, None]
+            fresh += [len(set(ids[b[x]].tolist()).difference(old)) for b, x, old in zip(best, better, known[a:a + 256], strict=True)]
+        return pa.table({"id": own, "near": pa.array(near, pa.list_(pa.int64())),
+                         "worst": np.concatenate(worst), "fresh": pa.array(fresh, pa.int64())})
 
     return keep
 
 
+NEAR = "id long, near array<long>, worst double, fresh long"
+
+
 def _guests(members: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each block, as ``home``, the nodes its members hold as near and those nodes' neighbours, once each."""
     held = members.select(F.col("block").alias("home"), F.explode("near").alias("id")).distinct()
-    around = held.join(graph.withColumnRenamed("near", "next"), "id").select(
+    around = held.join(graph.select("id", F.col("near").alias("next")), "id").select(
         "home", F.explode(F.array_union(F.array("id"), "next")).alias("node")).distinct()
-    return around.join(nodes.select(F.col("id").alias("node"), F.col("vec").alias("node_vec"), "ids"), "node")
+    return around.join(nodes.withColumnsRenamed({"id": "node", "vec": "node_vec"}), "node")
 
 
 def build(vectors: DataFrame, copies: int = 21) -> Index:
@@ -128,23 +169,24 @@ def build(vectors: DataFrame, copies: int = 21) -> Index:
     longest = vectors.agg(F.max(norm)).first()[0] or 0.0
     rank = F.row_number().over(Window.partitionBy("vec").orderBy("id"))
     nodes = (vectors.dropDuplicates(["id", "vec"]).withColumn("rank", rank).where(F.col("rank") <= copies)
-             .groupBy("vec").agg(F.min("id").alias("id"), F.array_sort(F.collect_list("id")).alias("ids"))
-             .select("id", "ids", F.concat("vec", F.array(F.sqrt(F.greatest(F.lit(longest) - norm, F.lit(0.0))))).alias("vec")))
+             .groupBy("vec").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+             .select(F.xxhash64("vec").alias("id"), "ids", F.concat("vec", F.array(F.sqrt(F.greatest(F.lit(longest) - norm, F.lit(0.0))))).alias("vec")))
     nodes = stored(nodes, "nodes")
     size = nodes.count()
-    levels = max(1, ceil(log(max(size / BLOCK, 2)) / log(LANDMARKS)))
-    picked = [np.array(r["vec"]) for r in nodes.orderBy(F.xxhash64("id"), "id").select("vec").limit(LANDMARKS * levels * (ROUNDS + 1)).collect()]
-    sets = [np.array(picked[k::levels * (ROUNDS + 1)] or picked[:1]) for k in range(levels * (ROUNDS + 1))]
+    levels, width = _grid(size)
+    picked = [np.array(r["vec"]) for r in nodes.orderBy(F.xxhash64("id"), "id").select("vec").limit(width * levels * CUTS).collect()]
+    sets = [[np.array(picked[k * levels + level::levels * CUTS] or picked[:1]) for level in range(levels)] for k in range(CUTS)]
     landmarks = spark.sparkContext.broadcast(sets)
 
-    empty = F.array().cast("array<bigint>")
-    graph = nodes.select("id", empty.alias("near"))
-    for turn in range(ROUNDS + 1 if size else 0):
-        members = _with_blocks(nodes.select("id", "vec").join(graph, "id"), landmarks, levels, turn)
-        guests = _guests(members, graph, nodes)
-        graph = stored(members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(
-            _keep_nearest(DEGREE, True), "id long, near array<long>"), "graph")
-    return Index(nodes, graph, landmarks, levels, size)
+    bare = nodes.select("id", "vec")
+    graph = nodes.select("id", F.array().cast("array<bigint>").alias("near"), F.lit(float("-inf")).alias("worst"))
+    turn, fresh = 0, size * DEGREE
+    while fresh > FEW * size * DEGREE:
+        members = _with_blocks(bare.join(graph.select("id", "near", "worst"), "id"), landmarks, size, turn)
+        guests = _guests(members, graph, bare)
+        graph = stored(members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(_keep_nearest(DEGREE, True), NEAR), "graph")
+        turn, fresh = turn + 1, graph.agg(F.sum("fresh")).first()[0]
+    return Index(nodes, graph.select("id", "near"), landmarks, size)
 
 
 def _answer(k: int):
@@ -153,7 +195,7 @@ def _answer(k: int):
         found = {"query_id": [], "rank": [], "vec_id": [], "score": []}
         if len(queries) and len(guests):
             candidates, ids = _matrix(guests.column("node_vec")), guests.column("ids").to_pylist()
-            for query, vector in zip(queries.column("id").to_pylist(), _matrix(queries.column("vec")), strict=True):
+            for query, vector in zip(queries.column("query_id").to_pylist(), _matrix(queries.column("vec")), strict=True):
                 scores = candidates @ vector
                 worst = np.partition(scores, -(k + 1))[-(k + 1)] if len(scores) > k + 1 else -np.inf
                 best = sorted((-scores[c], i) for c in np.flatnonzero(scores >= worst) for i in ids[c] if i != query)[:k]
@@ -174,24 +216,28 @@ def search(index: Index, queries: DataFrame, k: int = 20) -> DataFrame:
     own id. ``k`` must be below the index's ``copies``. With fewer rows than k
     all of them are returned, with an empty index none.
     """
-    queries = queries.dropDuplicates(["id", "vec"]).select("id", F.concat("vec", F.array(F.lit(0.0))).alias("vec"))
-    entries = index.nodes.orderBy(F.xxhash64("id"), "id").limit(LANDMARKS).select("id", "vec").collect()
-    start = queries.sparkSession.sparkContext.broadcast(
-        (np.array([r["id"] for r in entries]), np.array([r["vec"] for r in entries])))
-
-    def enter(batches):
-        for batch in batches:
-            ids, vectors = start.value
-            near = ids[_best(_matrix(pa.chunked_array([batch.column("vec")])) @ vectors.T, 8)] if len(batch) and len(ids) else []
-            yield batch.append_column("near", pa.array(list(near) or [[]] * len(batch), pa.list_(pa.int64())))
-
-    placed = stored(_with_blocks(queries, index.landmarks, index.levels, 0), "queries") if index.size else queries.withColumn("block", F.lit(0).cast("long"))
-    members = placed.mapInArrow(enter, _plus(placed, "near array<bigint>"))
-    for _ in range(STEPS - 1 if index.size else 0):
-        guests = _guests(members, index.graph, index.nodes)
-        better = stored(members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(
-            _keep_nearest(BEAM, False), "id long, near array<long>"), "beam")
-        members = placed.join(better, "id")
+    queries = queries.dropDuplicates(["id", "vec"]).select(
+        F.xxhash64("id", "vec").alias("id"), F.col("id").alias("query_id"), F.concat("vec", F.array(F.lit(0.0))).alias("vec"))
+    if not index.size:
+        return queries.limit(0).selectExpr("query_id", "1 as rank", "query_id as vec_id", "0D as score")
+    # A few nodes of each cell, one from each part of the hashes, and some of all for queries in empty cells.
+    grid, mark = _grid(index.size), F.xxhash64("id")
+    nodes = index.nodes.select("id", "vec")
+    entries = (_with_cells(nodes, index.landmarks, grid).groupBy("cell", F.pmod(mark, F.lit(ENTRIES)))
+               .agg(F.min_by("id", mark).alias("id")).groupBy("cell").agg(F.collect_list("id").alias("own")))
+    common = [r["id"] for r in nodes.orderBy(mark, "id").select("id").limit(ENTRIES).collect()]
+    size = queries.count()
+    placed = stored(_with_blocks(_with_cells(queries, index.landmarks, grid).withColumnRenamed("cell", "entry"),
+                                 index.landmarks, size), "queries")
+    members = placed.join(entries.withColumnRenamed("cell", "entry"), "entry", "left").select(
+        "id", "query_id", "vec", "block", F.concat(F.coalesce("own", F.array().cast("array<bigint>")), F.lit(common)).alias("near"),
+        F.lit(float("-inf")).alias("worst"))
+    placed, fresh = placed.drop("entry"), size
+    while fresh:
+        guests = _guests(members, index.graph, nodes)
+        better = stored(members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(_keep_nearest(BEAM, False), NEAR), "beam")
+        fresh = better.agg(F.sum("fresh")).first()[0]
+        members = placed.join(better.drop("fresh"), "id")
     guests = _guests(members, index.graph, index.nodes)
     return members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(
         _answer(k), "query_id long, rank int, vec_id long, score double")

@@ -45,3 +45,10 @@ def test_odd_rows(spark):
     none = vectors.where("id < 0")
     assert neighbours.search(neighbours.build(none), few, 20).count() == 0
     assert neighbours.usable_vectors(table.limit(0)).count() == 0
+
+
+def test_cells_hold_about_a_block_at_every_size():
+    for size in (10_000, 65_536, 65_537, 200_000, 10_000_000, 3_000_000_000):
+        levels, width = neighbours._grid(size)
+        assert width <= neighbours.LANDMARKS
+        assert neighbours.BLOCK / 2 <= size / width ** levels <= neighbours.BLOCK
