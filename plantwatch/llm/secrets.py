@@ -37,7 +37,7 @@ class WeakPart:
 
 
 WEAK = (
-    WeakPart("key", re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), ("access",)),
+    WeakPart("key", re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), ("access",)),
     WeakPart("login", re.compile(r"""\b(?:user(?:name)?|login|account|client_id)["']?\x20*[:=]\x20*["']?"""
                                  r"[A-Za-z0-9_.@+-]+", re.I | re.A), ("assign", "hex")),
     WeakPart("endpoint", re.compile(r"[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+"), ("assign", "access")),

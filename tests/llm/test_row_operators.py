@@ -84,6 +84,14 @@ def test_strong_credentials_stand_alone_and_weak_ones_need_a_partner():
     assert secrets.find_spans("é token=abcdef\U0001F642") == [(2, 14, "assign")]
 
 
+@pytest.mark.parametrize("form", ["={}", '="{}"', "='{}'", " = {}", ": {}"])
+def test_key_assigned_to_a_name(form):
+    # Made-up credentials.
+    access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
+    text = f"AWS_ACCESS_KEY_ID{form.format(access)}\nAWS_SECRET_ACCESS_KEY{form.format(key)}\n"
+    assert [(k, text[a:b]) for a, b, k in secrets.find_spans(text)] == [("access", access), ("key", key)]
+
+
 def test_redaction_keeps_other_texts(documents):
     texts = [*ODD_TEXTS, "é PassWord: abcdef012345678901234567 end"]  # a made-up credential
     rows = {r["doc_id"]: r["text"] for r in secrets.redact(documents(texts)).collect()}
