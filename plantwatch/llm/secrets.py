@@ -3,7 +3,8 @@
 Assigned secrets, access identifiers and long hexadecimal strings are reported
 wherever they stand. Other strings look like part of a credential but mostly
 are not: a bare key, a login name, an endpoint. Those are reported only where a
-part that completes them stands near, within the same block of text.
+part that completes them stands near, within the same block of text. That may be
+another weak part: a bare key completes a login name or an endpoint, and they it.
 """
 
 from __future__ import annotations
@@ -29,18 +30,19 @@ STRONG = ("assign", "access", "hex")
 
 @dataclass(frozen=True)
 class WeakPart:
-    """A pattern whose matches count only near one of the kinds that complete it."""
+    """A pattern whose matches count only near one of the strong kinds (``needs``) or weak ones (``joins``) that complete it."""
 
     kind: str
     pattern: re.Pattern
     needs: tuple[str, ...]
+    joins: tuple[str, ...]
 
 
 WEAK = (
-    WeakPart("key", re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), ("access",)),
+    WeakPart("key", re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), ("access",), ("login", "endpoint")),
     WeakPart("login", re.compile(r"""\b(?:user(?:name)?|login|account|client_id)["']?\x20*[:=]\x20*["']?"""
-                                 r"[A-Za-z0-9_.@+-]+", re.I | re.A), ("assign", "hex")),
-    WeakPart("endpoint", re.compile(r"[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+"), ("assign", "access")),
+                                 r"[A-Za-z0-9_.@+-]+", re.I | re.A), ("assign", "hex"), ("key",)),
+    WeakPart("endpoint", re.compile(r"[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+"), ("assign", "access"), ("key",)),
 )
 KINDS = (*STRONG, *(part.kind for part in WEAK))
 REACH = 200  # characters between parts of one credential
@@ -58,31 +60,50 @@ def strong_spans(text: str) -> dict[str, list[Span]]:
     }
 
 
+class _Places:
+    """Spans in order, to find by search whether one lies beside a given span."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts, self.ends = np.sort([s[0] for s in spans]), np.sort([s[1] for s in spans])
+
+    def beside(self, a: int, b: int, low: int, high: int) -> bool:
+        """Whether a span that doesn't overlap ``a`` to ``b`` reaches into ``low`` to ``high``."""
+        left, right = int(np.searchsorted(self.ends, a, side="right")), int(np.searchsorted(self.starts, b))
+        return bool((left and self.ends[left - 1] > low) or (right < len(self.starts) and self.starts[right] < high))
+
+    def overlap(self, a: int, b: int) -> bool:
+        return int(np.searchsorted(self.starts, b)) > int(np.searchsorted(self.ends, a, side="right"))
+
+
 def linked_spans(text: str, strong: dict[str, list[Span]], reach: int = REACH) -> list[Span]:
     """Weak parts within ``reach`` characters of a part that completes them, with no blank line between.
 
     An interval join: both sides are in order, so each weak part's nearest
     neighbours are found by search and the work grows with the parts, not with
     their pairs. A weak part that overlaps its complement is the same string
-    seen twice and doesn't count.
+    seen twice and doesn't count; for the same reason, weak parts that overlap
+    a strong one don't complete each other.
     """
+    firm = [span for group in strong.values() for span in group]
+    weak: dict[str, list[Span]] = {}
+    for part in WEAK:
+        weak[part.kind] = [(*m.span(), part.kind) for m in part.pattern.finditer(text)]
+        if not firm and not weak["key"]:  # every link has a strong part or a key
+            return []
+    strongest = _Places(firm)
+    loose = {kind: [s for s in spans if not strongest.overlap(*s[:2])] for kind, spans in weak.items()}
+    breaks = np.array([-1, *(m.start() for m in _BLOCK_END.finditer(text)), len(text)])
     found: list[Span] = []
-    breaks = None
     for part in WEAK:
-        whole = sorted(span for kind in part.needs for span in strong[kind])
-        if not whole:
-            continue
-        if breaks is None:
-            breaks = np.array([-1, *(m.start() for m in _BLOCK_END.finditer(text)), len(text)])
-        starts = np.array([s[0] for s in whole])
-        ends = np.sort([s[1] for s in whole])
-        for m in part.pattern.finditer(text):
-            a, b = m.span()
+        whole = _Places([span for kind in part.needs for span in strong[kind]])
+        others = _Places([span for kind in part.joins for span in loose[kind]])
+        free = set(loose[part.kind])
+        for span in weak[part.kind]:
+            a, b, _ = span
             block = int(np.searchsorted(breaks, a, side="right"))
             low, high = max(a - reach, breaks[block - 1]), min(b + reach, breaks[block])
-            left, right = int(np.searchsorted(ends, a, side="right")), int(np.searchsorted(starts, b))
-            if (left and ends[left - 1] > low) or (right < len(starts) and starts[right] < high):
-                found.append((a, b, part.kind))
+            if whole.beside(a, b, low, high) or (span in free and others.beside(a, b, low, high)):
+                found.append(span)
     return found
 
 
@@ -92,8 +113,6 @@ def find_spans(text: str | None) -> list[Span]:
         return []
     strong = strong_spans(text)
     spans = [span for group in strong.values() for span in group]
-    if not spans:
-        return []
     return sorted(spans + linked_spans(text, strong), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -76,7 +76,11 @@ def test_strong_credentials_stand_alone_and_weak_ones_need_a_partner():
     # All credentials here are made up for the test.
     access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
     assert [k for *_, k in secrets.find_spans(f"id {access} then {key}")] == ["access", "key"]
-    assert secrets.find_spans(f"only {key} and user: bob at https://host.example") == []
+    assert [k for *_, k in secrets.find_spans(f"only {key} and user: bob at https://host.example")] == ["key", "login", "endpoint"]
+    assert [k for *_, k in secrets.find_spans(f"{key} https://host.example")] == ["key", "endpoint"]
+    for apart in (f"only {key}", "user: bob at https://host.example", f"{key}\n\nuser: bob", f"https://host.example?x={key}"):
+        assert secrets.find_spans(apart) == []
+    assert [k for *_, k in secrets.find_spans("ab12" * 10 + " https://host.example")] == ["hex"]
     assert [k for *_, k in secrets.find_spans("user: bob, password = 'hunter22' on ssh://host.example")] == ["login", "assign", "endpoint"]
     assert [k for *_, k in secrets.find_spans("user: bob\n\npassword = 'hunter22'")] == ["assign"]
     assert [k for *_, k in secrets.find_spans("user: bob" + " " * 300 + "password = 'hunter22'")] == ["assign"]
