@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from plantwatch.llm.textvec import NON_SPACE, chunks, distinct, mix, per_text, text_bytes, words
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.4      # factor for each step back to a shorter n-gram
 BLOCK_BYTES = 8 << 20
 

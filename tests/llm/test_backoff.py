@@ -44,3 +44,9 @@ def test_scores_match_brute_force(documents, order, block_bytes):
 
 def test_no_documents(documents):
     assert score_documents(documents([])).count() == 0
+
+
+def test_known_pairs_in_a_new_order_score_lower(documents):
+    texts = ["a b c"] * 3 + ["x b d"] * 3 + ["a b d"]
+    scores = {r["doc_id"]: r["log_score"] for r in score_documents(documents(texts)).collect()}
+    assert scores[6] < scores[0]
