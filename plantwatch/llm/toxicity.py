@@ -83,6 +83,11 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings) -> S
     return SparseWeights(kept, w[kept], float(w[-1]))
 
 
+def training_rows(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """The labelled sample in one partition and a fixed order; all tasks read the documents, only the sample moves."""
+    return labelled_sample(documents, labels, label, max_rows).repartition(1).sortWithinPartitions("text", "y")
+
+
 def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 10_000,
           settings: FtrlSettings = FtrlSettings()) -> SparseWeights:
     """Fit on whole texts of at most ``max_rows`` labelled documents, in one task that this bounds.
@@ -105,8 +110,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_row
                 "features": pa.array([model.features]), "weights": pa.array([model.weights]),
                 "bias": pa.array([model.bias])})
 
-    sample = labelled_sample(documents, labels, label, max_rows).coalesce(1)
-    found = sample.mapInArrow(learn, "features array<long>, weights array<double>, bias double").collect()
+    found = training_rows(documents, labels, label, max_rows).mapInArrow(learn, "features array<long>, weights array<double>, bias double").collect()
     if not found:
         return SparseWeights(np.zeros(0, np.int64), np.zeros(0), 0.0)
     return SparseWeights(np.array(found[0]["features"], np.int64), np.array(found[0]["weights"]), found[0]["bias"])

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -171,6 +172,18 @@ def test_classifiers_on_held_out_labels(spark, data_dir, module, label, cut, fou
     assert {r[0]: r[1] for r in right}[1] > found and {r[0]: r[1] for r in right}[0] < 0.05
 
 
+def test_all_tasks_read_the_documents_to_train_on(spark):
+    def place(batches):
+        for batch in batches:
+            task = str(TaskContext.get().partitionId())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("id"), "text": [task] * len(batch)})
+
+    documents = spark.range(0, 40, numPartitions=4).mapInArrow(place, "doc_id long, text string")
+    rows = toxicity.training_rows(documents, spark.range(40).selectExpr("id as doc_id", "1 as toxic"), "toxic", 100)
+    assert rows.rdd.getNumPartitions() == 1
+    assert {r["text"] for r in rows.collect()} == {"0", "1", "2", "3"}
+
+
 def test_languages(spark, data_dir):
     documents = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     model = langid.train(documents.where("doc_id % 2 = 0"))
