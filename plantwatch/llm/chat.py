@@ -1,7 +1,8 @@
 """Format conversations of several layouts with one chat template, in built-in expressions only.
 
-A table's layout is recognised by a fingerprint of its nested field paths, which
-selects the mapping to canonical turns: ``conv_id, turn, role, text``.
+A table's layouts are recognised by fingerprints of its nested field paths, which
+select the mappings to canonical turns: ``conv_id, turn, role, text``. Where a
+table has several, each row goes by the one that it fills.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,8 +69,19 @@ class Layout:
     paths: frozenset[str]
     turns: Callable[[DataFrame], DataFrame]
 
+    def filled(self) -> Column:
+        """Whether a row has a list with turns, or the text that its other fields lead to."""
+        lists = [F.size(p.split("[]")[0]) > 0 for p in self.paths if "[]" in p]
+        texts = [F.col(p).isNotNull() for p in ("text", "output", "response", "completion") if p in self.paths]
+        return F.coalesce((lists + texts)[0], F.lit(False))
 
-#: Where a table has the fields of several layouts, the first counts.
+    def begun(self) -> Column:
+        """Whether a row has any of the fields."""
+        names = sorted({p.split("[]")[0] for p in self.paths} - {"conv_id"})
+        return reduce(Column.__or__, [F.col(name).isNotNull() for name in names])
+
+
+#: Where a row fills several layouts, the first counts.
 LAYOUTS = {fingerprint(paths): Layout(frozenset(paths), turns) for paths, turns in (
     (("conv_id", "turn", "role", "text"), lambda df: df.select("conv_id", "turn", "role", "text")),
     (("conv_id", "messages[].role", "messages[].content"), _from_list("messages", "role", "content")),
@@ -85,10 +98,14 @@ def canonical_turns(table: DataFrame) -> DataFrame:
     A record whose list of messages is null or empty has no turns.
     """
     paths = field_paths(table.schema)
-    for mark, layout in LAYOUTS.items():
-        if fingerprint(paths & layout.paths) == mark:
-            return layout.turns(table)
-    raise ValueError(f"no chat layout has the fields {sorted(paths)}")
+    known = [layout for mark, layout in LAYOUTS.items() if fingerprint(paths & layout.paths) == mark]
+    if not known:
+        raise ValueError(f"no chat layout has the fields {sorted(paths)}")
+    if len(known) == 1:
+        return known[0].turns(table)
+    chosen = F.coalesce(*[F.when(layout.filled(), k) for k, layout in enumerate(known)],
+                        *[F.when(layout.begun(), k) for k, layout in enumerate(known)])
+    return reduce(DataFrame.unionByName, [layout.turns(table.where(chosen == k)) for k, layout in enumerate(known)])
 
 
 def _escaped(text: Column) -> Column:

@@ -149,6 +149,17 @@ def test_chat_layouts_give_the_same_text(spark):
         chat.format_chats(spark.createDataFrame([(1, "a")], "conv_id long, body string"))
 
 
+def test_chats_of_several_layouts_in_one_table(spark):
+    # Made-up turns.
+    rows = [(1, [("user", "hi"), ("assistant", "yo")], None, None, None), (2, None, "hi", "yo", None), (3, [], "hi", None, "yo"),
+            (4, [("user", "hi"), ("assistant", "yo")], "hi", "yo", None), (5, None, "hi", None, None)]
+    table = spark.createDataFrame(rows, "conv_id long, messages array<struct<role:string,content:string>>, "
+                                        "prompt string, response string, completion string")
+    found = {r["conv_id"]: r["formatted"] for r in chat.format_chats(table).collect()}
+    whole = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyo<|im_end|>\n"
+    assert found == {1: whole, 2: whole, 3: whole, 4: whole, 5: whole.replace("yo", "")}
+
+
 @pytest.mark.parametrize("module, label", [(quality, "quality"), (toxicity, "toxic")])
 def test_classifiers_on_odd_rows_and_without_labels(spark, documents, module, label):
     labels = spark.createDataFrame([], f"doc_id long, {label} int")
