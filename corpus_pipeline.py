@@ -24,9 +24,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that are nearly equal, keep the one with the smallest ``doc_id``."""
-    groups = similarity_join.join_similar(docs, NEAR_COPY_PERCENT, NEAR_COPY_WORDS)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of documents that are nearly equal, keep the one with the smallest ``doc_id``, and of repeated rows one.
+
+    Different texts under one ``doc_id`` are documents of their own.
+    """
+    named = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = similarity_join.join_similar(named.select(F.col("row_key").alias("doc_id"), "text"), NEAR_COPY_PERCENT, NEAR_COPY_WORDS)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"))
+    return named.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,3 +39,11 @@ def test_each_stage_takes_effect(spark, folder):
     assert text["text"].startswith("[assign] word") and text["n_chars"] == len(text["text"])
     packed = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in packed.collect()} == kept[3]
+
+
+def test_repeated_rows_and_ids(spark):
+    one, two, three = (" ".join(f"{name}{x}" for x in range(40)) for name in "abc")
+    rows = [(1, one), (2, two), (2, two), (3, one), (3, three), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(kept.collect(), key=lambda r: r["doc_id"]) == [(1, one), (2, two), (3, three), (4, None)]
