@@ -9,6 +9,7 @@ at every multiple of the sequence length. Only the last sequence is not full.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from plantwatch.llm.textvec import chunks
 from plantwatch.workspace import fresh_dir
@@ -36,6 +38,11 @@ def _byte_names() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
+#: Longer runs of white space would overflow the stack of the encoder's pattern search.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
+
 @cache  # once per Python worker
 def load_encoder(definition: str) -> tiktoken.Encoding:
     """An encoder with the ids of a ``tokenizers`` JSON file's text that holds a byte-level BPE.
@@ -49,6 +56,21 @@ def load_encoder(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _load_patient_encoder(definition: str, special: bool) -> Tokenizer:
+    """A slower encoder with the same ids that takes white space of any length."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = not special
+    return tokenizer
+
+
+def token_ids(text: str, definition: str, special: bool = True) -> np.ndarray:
+    """The text's ids. Special tokens in it get their own ids if ``special``, and are plain text otherwise."""
+    if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+        return np.array(_load_patient_encoder(definition, special).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    return load_encoder(definition).encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+
+
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """Each document's ids and then ``end_id``, as little-endian 32-bit integers, with its place in its partition.
 
@@ -61,10 +83,10 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
         definition = spark.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, place = load_encoder(definition.value), TaskContext.get().partitionId(), 0
+        part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in chunks(batch):
-                ids = [np.append(encoder.encode_to_numpy(t or "", allowed_special="all"), np.uint32(end_id)).astype("<u4")
+                ids = [np.append(token_ids(t or "", definition.value), np.uint32(end_id)).astype("<u4")
                        for t in rows.column("text").to_pylist()]
                 ends = place + np.cumsum([len(x) for x in ids])
                 yield pa.RecordBatch.from_arrays(

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.llm import (
-    backoff, chat, decontaminate, langid, neighbours, packing, quality, secrets, similarity_join, toxicity)
+    alignment, backoff, bitslices, chat, decontaminate, langid, neighbours, packing, quality, secrets, similarity_join,
+    topk, toxicity, whitening)
+from plantwatch.llm.graph import stored
 
 KEEP_QUALITY = 0.3
 TOXIC = 0.7
@@ -27,6 +29,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_pieces() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, by which training and held-out rows are told apart."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
@@ -115,3 +122,28 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_fluency(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rest of the corpus predicts every document's words."""
     return backoff.score_documents(table(spark, folder, "documents"))
+
+
+def search_exactly(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 largest inner products for every 50th vector, all in whole numbers."""
+    vectors = stored(bitslices.quantised(table(spark, folder, "embeddings")), "vectors")
+    return topk.search(topk.build(vectors), vectors.where("id % 50 = 0"), 5)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 4 whitened components of every vector, fitted on each distinct vector once."""
+    vectors = bitslices.quantised(table(spark, folder, "embeddings"))
+    fitted_on = stored(vectors.select("x").distinct(), "vectors")
+    return (whitening.whiten(vectors, whitening.fit(fitted_on, components=4))
+            .select(F.col("id").alias("vec_id"), "n", F.col("deviation").cast("long").alias("deviation"), "identity_error",
+                    F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained",
+                    "identity_error"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document."""
+    aligned = alignment.align(table(spark, folder, "documents"), default_tokenizer(), default_pieces())
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return (alignment.count_links(aligned.withColumn("groups", digest), default_pieces())
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")))
