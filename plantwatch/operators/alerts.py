@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,18 @@ def compare_rule_sets(spec_alerts: DataFrame, block_alerts: DataFrame) -> DataFr
                  F.sum("_block").cast("long").alias("block_alerts")))
 
 
+def found_in_one(first: DataFrame, second: DataFrame, by: Sequence[str], only_first: str, only_second: str) -> DataFrame:
+    """Alerts that just one of two feeds has, told apart by ``by``, with ``outcome`` naming the feed.
+
+    Null equals null, as in grouping, and alerts alike in ``by`` count as one.
+    Both feeds are grouped together, so neither is joined with the other.
+    """
+    tagged = first.select(*by, F.lit(True).alias("_first")).unionByName(second.select(*by, F.lit(False).alias("_first")))
+    sides = tagged.groupBy(*by).agg(F.bool_or("_first").alias("_in_first"), F.bool_and("_first").alias("_only_first"))
+    return (sides.where(~F.col("_in_first") | F.col("_only_first"))
+            .select(*by, F.when(F.col("_only_first"), only_first).otherwise(only_second).alias("outcome")))
+
+
 def alert_latency(alerts: DataFrame, log: DataFrame) -> DataFrame:
     """Time from each alerting reading to the arrival of the line that completed its rule.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions import parsing as P
+from plantwatch.functions.text import utc_time_text
 
 READING_COLUMNS = ("sensor_id", "kind", "ts", "seq", "payload")
 ACCEPTED = "accepted"
@@ -169,6 +170,21 @@ def accepted_feed_readings(records: DataFrame) -> DataFrame:
                     F.col("_payload").alias("payload"), "feed"))
 
 
+def mapped_records(table: DataFrame, sensor_id: str | Column, time: str | Column, value: str | Column,
+                   seq: str | Column = "seq", feed: str = "table") -> DataFrame:
+    """Any structured table or stream as merged feed records, for the functions above.
+
+    The arguments name its columns or compute them. ``value`` holds a
+    temperature or, for oil sensors, the metric pairs. Times may be instants,
+    and values numbers; both are turned into the text that feeds have.
+    """
+    rows = table.select(F.lit(feed).alias("feed"), *[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in
+                                                     {"seq": seq, "sensor_id": sensor_id, "sensor_time": time, "payload": value}.items()])
+    if rows.schema["sensor_time"].dataType.typeName() == "timestamp":
+        rows = rows.withColumn("sensor_time", utc_time_text(F.col("sensor_time")))
+    return rows.withColumns({"seq": F.col("seq").cast("long"), "payload": F.col("payload").cast("string")})
+
+
 def feed_rejected_records(merged: DataFrame, strict: bool = False) -> DataFrame:
     """Rejected feed records with their raw fields and ``reason``."""
     rejects = (classify_feed_records(dedupe_feeds(merged))

@@ -15,12 +15,12 @@ TEMPERATURE_COLUMNS = ("sensor_id", "ts", "seq", "value", "value_text")
 OIL_METRIC_COLUMNS = ("sensor_id", "ts", "seq", "metric", "value", "value_text")
 
 
-def temperature_values(readings: DataFrame) -> DataFrame:
-    """Temperature readings with ``value`` as ``decimal(18,6)`` and the text as given."""
+def temperature_values(readings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Temperature readings with ``value`` as ``decimal(18,6)`` and the text as given; ``extra`` columns are kept."""
     return (readings.filter(F.col("kind") == "temperature")
             .select("sensor_id", "ts", "seq",
                     P.to_value(F.col("payload")).alias("value"),
-                    F.col("payload").alias("value_text")))
+                    F.col("payload").alias("value_text"), *extra))
 
 
 def explode_oil_metrics(readings: DataFrame,
@@ -70,6 +70,12 @@ def label_metrics(df: DataFrame, metric_codes: DataFrame) -> DataFrame:
     return df.join(labels, "metric", "left").select(*df.columns, "label")
 
 
+def first_sendings(readings: DataFrame) -> DataFrame:
+    """Readings without those that repeat an earlier one's sensor, time and text under a new ``seq``."""
+    return (readings.groupBy("sensor_id", "kind", "ts", "payload").agg(F.min("seq").alias("seq"))
+            .select("sensor_id", "kind", "ts", "seq", "payload"))
+
+
 def late_readings(readings: DataFrame, seq_chunk: Column,
                   delay_seconds: int = 600) -> DataFrame:
     """Readings that arrive behind their sensor's own event-time progress.

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantwatch.functions.parsing import to_value
 from plantwatch.functions.text import utc_day
+from plantwatch.operators.temperature import mean_of
 
 
 def unregistered_sensor_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -32,3 +34,26 @@ def silent_sensors(readings: DataFrame, sensors: DataFrame, first_day: dt.date,
     in_service = (F.col("installed_on") <= F.lit(first_day)) & (F.col("retired_on").isNull() | (F.col("retired_on") > F.lit(last_day)))
     return (sensors.where(in_service).join(heard, "sensor_id", "left").where("n is null or n = 0")
             .select("sensor_id", "kind", "plant", "unit", "last_ts"))
+
+
+def unit_days(readings: DataFrame, alerts: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per UTC day, plant and unit: sensors heard, temperatures and alerts of both written rules.
+
+    Sensors that the registry lacks share a group with null plant and unit.
+    Everything is first summed up per sensor and day, so each sensor is one
+    row when the sensors of a unit are counted, and no reading is joined.
+    """
+    is_temperature = F.col("kind") == "temperature"
+    none = F.lit(0).cast("long")
+    heard = (readings.groupBy(utc_day(F.col("ts")).alias("day"), "sensor_id")
+             .agg(F.count_if(is_temperature).alias("n"), F.sum(F.when(is_temperature, to_value(F.col("payload")))).alias("total"))
+             .select("day", "sensor_id", F.lit(1).alias("sensors"), "n", "total", none.alias("temperature_alerts"), none.alias("oil_alerts")))
+    raised = (alerts.groupBy(utc_day(F.col("ts")).alias("day"), "sensor_id")
+              .agg(F.count_if(F.col("rule") == "deviation").alias("temperature_alerts"), F.count_if(F.col("rule") == "rise").alias("oil_alerts"))
+              .select("day", "sensor_id", F.lit(0).alias("sensors"), none.alias("n"), F.lit(None).cast(heard.schema["total"].dataType).alias("total"),
+                      "temperature_alerts", "oil_alerts"))
+    places = sensors.select("sensor_id", "plant", "unit")
+    return (heard.unionByName(raised).join(places, "sensor_id", "left").groupBy("day", "plant", "unit")
+            .agg(*[F.sum(c).alias(c) for c in ("sensors", "n", "total", "temperature_alerts", "oil_alerts")])
+            .select("day", "plant", "unit", "sensors", "n", F.when(F.col("n") > 0, mean_of(F.col("total"), F.col("n"))).alias("mean"),
+                    "temperature_alerts", "oil_alerts"))

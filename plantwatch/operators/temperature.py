@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions.text import utc_day
@@ -66,3 +66,19 @@ def daily_mean_temperature(temperatures: DataFrame, by: Sequence[str] = ()) -> D
     return (temperatures.groupBy(utc_day(F.col("ts")).alias("day"), *by)
             .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("_sum"))
             .select("day", *by, "n", mean_of(F.col("_sum"), F.col("n")).alias("mean")))
+
+
+def arrived_sums(temperatures: DataFrame) -> DataFrame:
+    """Sums of temperatures by the UTC day they arrived on (``ingested_at``) and the day they belong to."""
+    return (temperatures.groupBy(utc_day(F.col("ingested_at")).alias("arrived_on"), utc_day(F.col("ts")).alias("day"))
+            .agg(F.count("*").alias("added"), F.sum("value").alias("total")))
+
+
+def report_revisions(sums: DataFrame) -> DataFrame:
+    """Each day's mean as it stood after every day on which readings of it arrived (see ``arrived_sums``).
+
+    The sums hold a few rows a day, whatever the number of readings.
+    """
+    so_far = Window.partitionBy("day").orderBy("arrived_on").rowsBetween(Window.unboundedPreceding, 0)
+    n, total = F.sum("added").over(so_far), F.sum("total").over(so_far)
+    return sums.select("arrived_on", "day", "added", n.alias("n"), mean_of(total, n).alias("mean"))

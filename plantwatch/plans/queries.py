@@ -31,6 +31,7 @@ from plantwatch.plans import report as RP
 from plantwatch.plans.context import FeedsContext, LogContext, ReadingsContext
 from plantwatch.sources import sinks
 from plantwatch.sources.tables import Tables, merge_feeds as merge_feed_tables
+from plantwatch.streaming.sinks import read_table
 
 # ---------------------------------------------------------------- ingest
 
@@ -465,3 +466,52 @@ def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Written-rule alerts that follow each other within an hour at one spot, merged into incidents."""
     ctx, out = J.parsed_log(spark, root), J.Outputs.of(spark, "alert_incidents", root)
     return A.alert_incidents(J.store(A.alerts_by_spot(spec_alerts(ctx)), out("alerts_by_spot")), ctx.chunking.time())
+
+
+def false_alerts_from_resends(spark: SparkSession, root: str) -> DataFrame:
+    """Written-rule alerts that exist or are missing only because readings were sent again."""
+    ctx = J.parsed_log(spark, root)
+    once = J.StoredContext(ctx, J.store(R.first_sendings(ctx.readings), workspace.fresh_dir(spark, "readings")))
+    return A.found_in_one(spec_alerts(ctx), spec_alerts(once), ["sensor_id", "ts", "rule", "metric"], "false", "missed")
+
+
+def reconcile_live_alerts(spark: SparkSession, root: str, delay_seconds: int = 600) -> DataFrame:
+    """Written-rule alerts that a continuous monitor misses or raises wrongly, as it drops late readings."""
+    ctx = J.parsed_log(spark, root)
+    on_time = R.on_time_readings(ctx.readings, ctx.chunking.seq(), delay_seconds)
+    live = J.StoredContext(ctx, J.store(on_time, workspace.fresh_dir(spark, "readings")))
+    return A.found_in_one(spec_alerts(ctx), spec_alerts(live), ["sensor_id", "ts", "seq", "rule", "metric"], "missed", "false")
+
+
+def plant_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily report per plant and production unit: sensors heard, mean temperature and alerts."""
+    ctx = J.parsed_log(spark, root)
+    return G.unit_days(ctx.readings, spec_alerts(ctx), ctx.tables.sensors())
+
+
+def daily_report_revisions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How late readings changed days already reported, from sums stored for each day of arrival.
+
+    With the ``folder`` of an earlier run, only lines that arrived on its last
+    day or later are read, and replace what is stored for their days.
+    """
+    folder = folder or workspace.fresh_dir(spark, "daily_report_revisions")
+    log = Tables(spark, root).sensor_log().select("seq", "line", "ingested_at")
+    sums = "day date, added bigint, total decimal(38,6), arrived_on date"
+    stored = read_table(spark, folder)
+    if stored is not None:
+        last = stored.agg(F.unix_date(F.max("arrived_on"))).first()[0]
+        log = log.where(F.col("ingested_at") >= F.timestamp_seconds(F.lit(last * 86400)))
+    accepted = I.classify_lines(log.distinct()).where(F.col("outcome") == I.ACCEPTED)
+    temperatures = R.temperature_values(accepted, extra=("ingested_at",))
+    new = TP.arrived_sums(temperatures).select("day", "added", F.col("total").cast("decimal(38,6)").alias("total"), "arrived_on")
+    sinks.write_results(new, "parquet", folder, partition_by=("arrived_on",), keep_partitions=True)
+    return TP.report_revisions(spark.read.schema(sums).parquet(folder))
+
+
+def ingest_mapped_table(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of both feeds, each read as a plain table whose columns are named."""
+    tables = Tables(spark, root)
+    records = (I.mapped_records(tables.temperature_feed(), "sensor_id", "sensor_time", "value", feed="temperature_feed")
+               .unionByName(I.mapped_records(tables.oil_feed(), "sensor_id", "sensor_time", "payload", feed="oil_feed")))
+    return I.ingest_feeds(records)

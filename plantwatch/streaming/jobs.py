@@ -31,7 +31,7 @@ from plantwatch.operators.alerts import ALERT_COLUMNS
 from plantwatch.operators.blocks import sensor_number
 from plantwatch.operators.temperature import mean_of
 from plantwatch.plans.context import FeedsContext, LogContext
-from plantwatch.streaming import keyed, sinks, sources
+from plantwatch.streaming import carried, keyed, sinks, sources
 from plantwatch.streaming import state as S
 
 DEFAULT_DELAY_SECONDS = 600
@@ -186,59 +186,79 @@ def bounded_alerts(spark: SparkSession, job: str, readings: DataFrame,
     return spark.read.parquet(run.out).select(*ALERT_COLUMNS)
 
 
-def _kind(readings: DataFrame, kind: str) -> DataFrame:
-    return readings.filter(F.col("kind") == kind)
+def log_monitor(spark: SparkSession, root: str, monitor: carried.Monitor, checkpoint: str,
+                max_files: int | None = sources.MAX_FILES, once: bool = True) -> StreamingQuery:
+    """Run a monitor's rules over the streamed log; starting it again with its folders resumes it."""
+    lines = sources.stream_table(spark, root, "sensor_log", sources.LOG_SCHEMA, max_files)
+    return start_batches(lines.select("seq", "line", "ingested_at"), monitor, checkpoint, once=once)
 
 
-def _sensor_keys(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
-    readings = LogContext(spark, root).readings
-    return readings if kind is None else _kind(readings, kind)
+def watch_log(spark: SparkSession, root: str, job: str, rules: Sequence[carried.Rule], folder: str | None,
+              max_files: int | None, **how) -> DataFrame:
+    """Run rules over the log as far as it has come, and return all that they found.
 
+    Output and checkpoint are kept in ``folder``: a later run with it goes on
+    where this one stopped. By default each run has a new folder.
+    """
+    folder = folder or workspace.fresh_dir(spark, job)
+    monitor = carried.Monitor(f"{folder}/out", rules, **how)
+    run_to_end(log_monitor(spark, root, monitor, f"{folder}/checkpoint", max_files))
+    monitor.finish(spark)
+    return monitor.found(spark)
+
+
+def _sensor_keys(spark: SparkSession, root: str) -> DataFrame:
+    return LogContext(spark, root).readings
 
-def stream_block_temperature_alerts(spark: SparkSession, root: str, stall: bool = False,
-                                    size: int = 3, threshold: float = 3) -> DataFrame:
-    """Count-block temperature rule as a stream, readings taken in ``seq`` order."""
-    readings = _kind(sources.log_readings(spark, root), "temperature")
-    return bounded_alerts(spark, "stream_block_temperature_alerts", readings,
-                          lambda: S.BlockTemperature(size, threshold, stall), keys=None)
 
+def stream_block_temperature_alerts(spark: SparkSession, root: str, stall: bool = False, size: int = 3, threshold: float = 3,
+                                    folder: str | None = None, max_files: int | None = sources.MAX_FILES) -> DataFrame:
+    """Count-block temperature rule as a stream, readings taken in order of arrival."""
+    rule = carried.BlockTemperature(size, threshold, stall)
+    return watch_log(spark, root, "stream_block_temperature_alerts", [rule], folder, max_files,
+                     delay_seconds=None, kinds=["temperature"]).select(*ALERT_COLUMNS)
 
-def stream_block_rise_alerts(spark: SparkSession, root: str, size: int = 5,
-                             factor: float = 1.01) -> DataFrame:
+
+def stream_block_rise_alerts(spark: SparkSession, root: str, size: int = 5, factor: float = 1.01,
+                             folder: str | None = None, max_files: int | None = sources.MAX_FILES) -> DataFrame:
     """Count-block oil rule as a stream; each full block is judged when it fills."""
-    readings = _kind(sources.log_readings(spark, root), "oil")
-    return bounded_alerts(spark, "stream_block_rise_alerts", readings,
-                          lambda: S.BlockRise(size, factor), keys=None)
+    return watch_log(spark, root, "stream_block_rise_alerts", [carried.BlockRise(size, factor)], folder, max_files,
+                     delay_seconds=None, kinds=["oil"]).select(*ALERT_COLUMNS)
 
 
 def stream_temperature_deviation_alerts(spark: SparkSession, root: str, threshold: int = 5,
-                                        delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+                                        delay_seconds: int = DEFAULT_DELAY_SECONDS, folder: str | None = None,
+                                        max_files: int | None = sources.MAX_FILES) -> DataFrame:
     """Written temperature rule as a stream; readings late for their sensor are dropped."""
-    readings = _kind(sources.log_readings(spark, root), "temperature")
-    delay_us = delay_seconds * 1_000_000
-    return bounded_alerts(spark, "stream_temperature_deviation_alerts", readings,
-                          lambda: S.Deviation(threshold, delay_us),
-                          keys=_sensor_keys(spark, root, "temperature"))
+    return watch_log(spark, root, "stream_temperature_deviation_alerts", [carried.Deviation(threshold)], folder, max_files,
+                     delay_seconds=delay_seconds, kinds=["temperature"]).select(*ALERT_COLUMNS)
 
 
 def stream_rise_alerts(spark: SparkSession, root: str, factor: str = "1.10", run: int = 2,
-                       delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+                       delay_seconds: int = DEFAULT_DELAY_SECONDS, folder: str | None = None,
+                       max_files: int | None = sources.MAX_FILES) -> DataFrame:
     """Written oil rule as a stream; readings late for their sensor are dropped."""
-    readings = _kind(sources.log_readings(spark, root), "oil")
-    delay_us = delay_seconds * 1_000_000
-    return bounded_alerts(spark, "stream_rise_alerts", readings,
-                          lambda: S.Rise(factor, run, delay_us),
-                          keys=_sensor_keys(spark, root, "oil"))
+    return watch_log(spark, root, "stream_rise_alerts", [carried.Rise(factor, run)], folder, max_files,
+                     delay_seconds=delay_seconds, kinds=["oil"]).select(*ALERT_COLUMNS)
 
 
-def stream_spec_monitor(spark: SparkSession, root: str,
-                        delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Both written rules in one stream over the raw log, one state machine per sensor."""
-    delay_us = delay_seconds * 1_000_000
-    return bounded_alerts(spark, "stream_spec_monitor", sources.log_readings(spark, root),
-                          lambda: S.SpecMonitor(S.Deviation(5, delay_us),
-                                                S.Rise("1.10", 2, delay_us)),
-                          keys=_sensor_keys(spark, root))
+def stream_spec_monitor(spark: SparkSession, root: str, delay_seconds: int = DEFAULT_DELAY_SECONDS,
+                        folder: str | None = None, max_files: int | None = sources.MAX_FILES) -> DataFrame:
+    """Both written rules in one stream over the raw log."""
+    return watch_log(spark, root, "stream_spec_monitor", [carried.Deviation(), carried.Rise()], folder, max_files,
+                     delay_seconds=delay_seconds).select(*ALERT_COLUMNS)
+
+
+def stream_sensor_outages(spark: SparkSession, root: str, gap_seconds: int = 3600,
+                          delay_seconds: int = DEFAULT_DELAY_SECONDS, folder: str | None = None,
+                          max_files: int | None = sources.MAX_FILES) -> DataFrame:
+    """Sensors that fall silent, reported while they are; ``back_ts`` is null until they are back.
+
+    After each micro-batch, ``<folder>/out/ahead`` holds the outages that are
+    open or may still change, and ``<folder>/out/found`` the others.
+    """
+    return watch_log(spark, root, "stream_sensor_outages", [carried.Outages(gap_seconds)], folder, max_files,
+                     delay_seconds=delay_seconds, live=True).select("sensor_id", "last_ts", "back_ts")
 
 
 def stream_block_monitor_two_feeds(spark: SparkSession, root: str,
@@ -270,77 +290,23 @@ def stream_block_monitor_mixed_log(spark: SparkSession, root: str,
 # ---------------------------------------------------------------- daily means
 
 
-def partials_stream(readings: DataFrame, delay_us: int) -> DataFrame:
-    return keyed.daily_partials(readings, lambda: S.DailyPartials(delay_us))
-
-
-def stream_daily_mean_by_sensor(spark: SparkSession, root: str,
-                                delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
+def stream_daily_mean_by_sensor(spark: SparkSession, root: str, delay_seconds: int = DEFAULT_DELAY_SECONDS,
+                                folder: str | None = None, max_files: int | None = sources.MAX_FILES) -> DataFrame:
     """Per sensor and day, mean temperature appended once the sensor has passed the day."""
-    run = RunFolders.fresh(spark, "stream_daily_mean_by_sensor")
-    empty_markers(spark, run.markers)
-    readings = with_markers(spark, _kind(sources.log_readings(spark, root), "temperature"),
-                            run.markers)
-    rows = (partials_stream(readings, delay_seconds * 1_000_000)
-            .filter(F.col("event") == "close")
-            .select("day", "sensor_id", "n", mean_of(F.col("total"), F.col("n")).alias("mean")))
-    run_to_end(start_append(rows, run.out, run.checkpoint))
-    write_markers(_sensor_keys(spark, root, "temperature"), run.markers)
-    run_to_end(start_append(rows, run.out, run.checkpoint))
-    return spark.read.parquet(run.out).select("day", "sensor_id", "n", "mean")
-
-
-class DayCloser:
-    """``foreachBatch`` step that closes days once every sensor seen on them has.
-
-    Partial events of a batch are stored under ``events/batch=<id>``. For
-    the days a batch touches, the day's row is rewritten from all stored
-    events when every ``open`` has its ``close``; the day table is stored
-    partitioned by day and only those days are replaced.
-    """
+    return watch_log(spark, root, "stream_daily_mean_by_sensor", [carried.SensorDays()], folder, max_files,
+                     delay_seconds=delay_seconds, kinds=["temperature"]).select("day", "sensor_id", "n", "mean")
 
-    def __init__(self, out: str):
-        self.events = f"{out}/events"
-        self.days = f"{out}/days"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.events}/{sinks.BATCH}={batch_id}")
-        if batch.isEmpty():
-            return
-        touched = batch.select("day").distinct()
-        events = (spark.read.parquet(self.events).filter(F.col(sinks.BATCH) <= batch_id)
-                  .join(touched, "day", "left_semi"))
-        closed = (events.groupBy("day")
-                  .agg(F.sum(F.when(F.col("event") == "open", 1).otherwise(0)).alias("_opened"),
-                       F.sum(F.when(F.col("event") == "close", 1).otherwise(0)).alias("_closed"),
-                       F.sum("n").alias("n"), F.sum("total").alias("_sum"))
-                  .filter(F.col("_opened") == F.col("_closed"))
-                  .select("n", mean_of(F.col("_sum"), F.col("n")).alias("mean"), "day"))
-        (closed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(self.days))
-
-
-def stream_daily_mean(spark: SparkSession, root: str,
-                      delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Daily mean over all sensors, each day written when every sensor on it has passed it.
-
-    A day's set of sensors is small (one event per sensor and day), so the
-    per-batch close check reads little; days are touched one partition each.
+def stream_daily_mean(spark: SparkSession, root: str, delay_seconds: int = DEFAULT_DELAY_SECONDS,
+                      folder: str | None = None, max_files: int | None = sources.MAX_FILES) -> DataFrame:
+    """Daily mean over all sensors, each day appended once every sensor that still reports has passed it.
+
+    If a sensor unheard of until then reports on such a day, the day is
+    appended again; the result has each day's last row.
     """
-    run = RunFolders.fresh(spark, "stream_daily_mean")
-    empty_markers(spark, run.markers)
-    readings = with_markers(spark, _kind(sources.log_readings(spark, root), "temperature"),
-                            run.markers)
-    partials = partials_stream(readings, delay_seconds * 1_000_000)
-    closer = DayCloser(run.out)
-    run_to_end(start_batches(partials, closer, run.checkpoint))
-    write_markers(_sensor_keys(spark, root, "temperature"), run.markers)
-    run_to_end(start_batches(partials, closer, run.checkpoint))
-    days = sinks.read_table(spark, closer.days)
-    if days is None:
-        return spark.createDataFrame([], "day date, n bigint, mean double")
-    return days.select(F.col("day").cast("date").alias("day"), "n", "mean")
+    found = watch_log(spark, root, "stream_daily_mean", [carried.Days()], folder, max_files,
+                      delay_seconds=delay_seconds, kinds=["temperature"])
+    return carried.latest(found, ["day"]).select("day", "n", "mean")
 
 
 class ReplaceTable:

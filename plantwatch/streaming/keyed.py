@@ -1,7 +1,7 @@
 """Running a state machine of ``streaming.state`` per key with ``applyInPandasWithState``.
 
 Each key's state is one JSON string; the machines keep it small (a block
-buffer, day totals, the last readings of a metric). Rows reach the
+buffer, a day's sums, the last readings of a metric). Rows reach the
 function as Arrow batches, and the new rows of one key are handed to the
 machine together, sorted by it.
 
@@ -28,7 +28,6 @@ from plantwatch.streaming import state as S
 ALERT_STATE_OUTPUT = ("sensor_id string, ts_us bigint, seq bigint, rule string, metric string, "
                       "value double, value_text string, baseline double, direction string, "
                       "ordinal int, anchor_seq bigint, emit_seq bigint")
-PARTIAL_OUTPUT = "sensor_id string, day int, n bigint, total string, event string"
 STATE_SCHEMA = "blob string"
 
 cloudpickle.register_pickle_by_value(S)
@@ -85,10 +84,3 @@ def keyed_alerts(readings: DataFrame, key: Column, make: Callable[[], S.Processo
         value_text=F.col("value_text"), baseline=F.col("baseline"),
         direction=F.col("direction"), ordinal=F.col("ordinal"),
         anchor_seq=F.col("anchor_seq"), emit_seq=F.col("emit_seq")))
-
-
-def daily_partials(readings: DataFrame, make: Callable[[], S.Processor]) -> DataFrame:
-    """Per-sensor day partials (``open`` and ``close`` events) of on-time temperature readings."""
-    raw = keyed_state(readings, F.col("sensor_id"), make, PARTIAL_OUTPUT, S.PARTIAL_COLUMNS)
-    return raw.select("sensor_id", F.date_from_unix_date("day").alias("day"), "n",
-                      F.col("total").cast("decimal(38,6)").alias("total"), "event")

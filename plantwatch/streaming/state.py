@@ -425,51 +425,3 @@ class SpecMonitor(Processor):
             return []
         state["kind"] = kind
         return (self.deviation if kind == "temperature" else self.rise).step(state, rows)
-
-
-# ---------------------------------------------------------------- daily means
-
-PARTIAL_COLUMNS = ("sensor_id", "day", "n", "total", "event")
-
-
-class DailyPartials(Processor):
-    """Per-sensor day totals ``(n, exact sum)`` of on-time temperature readings.
-
-    Emits an ``open`` row when the sensor first reports on a day and a
-    ``close`` row with the day's totals once the sensor's own progress has
-    passed the day's end by the delay, so no later on-time reading can
-    fall on it; a flush closes every open day.
-    """
-
-    def __init__(self, delay_us: int = 600_000_000):
-        self.delay_us = delay_us
-
-    def step(self, state, rows):
-        sensor = next((r["sensor_id"] for r in rows if not r["flush"]), state.get("sensor_id"))
-        state["sensor_id"] = sensor
-        days = state.setdefault("days", {})
-        out = []
-        for row in new_rows(state, rows):
-            high = state.get("max_ts")
-            if high is not None and row["ts_us"] < high - self.delay_us:
-                continue
-            state["max_ts"] = row["ts_us"] if high is None else max(high, row["ts_us"])
-            day = str(row["ts_us"] // DAY_US)
-            if day not in days:
-                days[day] = [0, None]
-                out.append({"sensor_id": sensor, "day": int(day), "n": 0, "total": None,
-                            "event": "open"})
-            value = to_decimal(row["payload"])
-            n, total = days[day]
-            if value is not None:
-                total = str(EXACT.add(Decimal(total or "0"), value))
-            days[day] = [n + 1, total]
-        flush = has_flush(rows)
-        high = state.get("max_ts")
-        for day in sorted(days, key=int):
-            ends = (int(day) + 1) * DAY_US
-            if flush or (high is not None and high - self.delay_us >= ends):
-                n, total = days.pop(day)
-                out.append({"sensor_id": sensor, "day": int(day), "n": n, "total": total,
-                            "event": "close"})
-        return out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import write_log
+from builders import write_log
 from plantwatch.operators import alerts as A
 from plantwatch.plans import queries as Q
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import write_log
+from builders import write_log
 from plantwatch.functions.parsing import oil_payload_reason
 from plantwatch.functions.text import utc_time_text
 from plantwatch.plans import queries as Q

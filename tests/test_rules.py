@@ -6,7 +6,7 @@ import pytest
 
 from plantwatch.plans import queries as Q
 
-from conftest import series_lines
+from builders import series_lines
 
 
 def positions(alert_rows, seqs_by_position):
