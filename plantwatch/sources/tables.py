@@ -57,19 +57,28 @@ def read_sensor_log(log: DataFrame) -> DataFrame:
 
 
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:
-    """Scan plain-text log files into ``seq, source_file, line_no, line``.
+    """Scan plain-text log files into ``seq, source_file, line_no, line``, one row per line.
 
-    One row per line. ``line_no`` is the 1-based line number within its file
-    and ``seq`` numbers lines in (file, line) order. Each file split is
-    numbered locally from the scan's row ids, then offset by the row counts
-    of the splits before it, so no step gathers a whole file in one task.
     A missing path raises an error.
     """
-    raw = (spark.read.text(path)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("source_file"),
-                   F.col("_metadata.file_block_start").alias("_split"),
-                   F.monotonically_increasing_id().alias("_row_id")))
+    return number_lines(text_rows(spark.read.text(path))).select(*LOG_COLUMNS)
+
+
+def text_rows(scan: DataFrame) -> DataFrame:
+    """A scan of text files, batch or stream, with what tells its lines' places."""
+    return scan.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("source_file"),
+                       F.col("_metadata.file_block_start").alias("_split"),
+                       F.col("_metadata.file_modification_time").alias("ingested_at"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 within each file, and ``seq``, from 1 in (file, line) order, to ``text_rows``.
+
+    Each file split is numbered locally from the scan's row ids, then offset by
+    the row counts of the splits before it, so no step gathers a whole file in
+    one task.
+    """
+    raw = raw.withColumn("_row_id", F.monotonically_increasing_id())
     local = Window.partitionBy("source_file", "_split").orderBy("_row_id")
     staged = raw.withColumn("_in_split", F.row_number().over(local))
     splits = staged.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
@@ -85,7 +94,7 @@ def read_text_log(spark: SparkSession, path: str) -> DataFrame:
             .select((F.col("_all_before") + F.col("_in_split")).cast("long").alias("seq"),
                     "source_file",
                     (F.col("_file_before") + F.col("_in_split")).cast("long").alias("line_no"),
-                    "line"))
+                    "line", "ingested_at"))
 
 
 def merge_feeds(temperature_feed: DataFrame, oil_feed: DataFrame) -> DataFrame:

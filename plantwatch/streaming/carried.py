@@ -207,7 +207,7 @@ class Days(Rule):
         self.patience_seconds = patience_seconds
 
     def judge(self, complete, carried, chunk, now):
-        sums = _day_sums(complete, carried["days"], ["day"]).join(carried["given"], "day", "left")
+        sums = self.sums(complete, carried["days"]).join(carried["given"], "day", "left")
         active = now.progress.where(~now.silent_for(self.patience_seconds))
         slowest = active.agg(F.unix_micros(F.min("ts"))).first()[0]
         first_open = utc_day(F.timestamp_micros(F.lit(slowest - now.delay_seconds * 1_000_000))) if slowest is not None else F.lit(None)
@@ -217,11 +217,16 @@ class Days(Rule):
         return self._changed(over), {"days": sums, "given": given}
 
     def foresee(self, held, carried, chunk, now):
-        return self._changed(_day_sums(held, carried["days"], ["day"]).join(carried["given"], "day", "left"))
+        return self._changed(self.sums(held, carried["days"]).join(carried["given"], "day", "left"))
 
     def _changed(self, sums: DataFrame) -> DataFrame:
-        return (sums.where(F.col("given").isNull() | (F.col("given") != F.col("n")))
-                .select("day", "n", temperature.mean_of(F.col("total"), F.col("n")).alias("mean")))
+        return self.rows(sums.where(F.col("given").isNull() | (F.col("given") != F.col("n"))))
+
+    def sums(self, complete: DataFrame, days: DataFrame) -> DataFrame:
+        return _day_sums(complete, days, ["day"])
+
+    def rows(self, sums: DataFrame) -> DataFrame:
+        return sums.select("day", "n", temperature.mean_of(F.col("total"), F.col("n")).alias("mean"))
 
 
 class Monitor:
@@ -230,8 +235,7 @@ class Monitor:
     Found rows are appended to ``<out>/found``, a folder for each batch. With
     ``delay_seconds`` None, readings are taken in order of arrival and none is
     late. ``live`` stores after each batch what the readings held back would
-    give; otherwise ``finish`` does so at the end. ``write`` stores rows in a
-    folder; by default as Parquet.
+    give; otherwise ``finish`` does so at the end.
     """
 
     def __init__(self, out: str, rules: Sequence[Rule], delay_seconds: int | None = 600, live: bool = False,
