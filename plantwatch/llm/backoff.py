@@ -60,7 +60,7 @@ def _count_block(order: int, shards: int):
         filled = np.flatnonzero(ends[1:] > ends[:-1])
         return pa.table({
             "shard": pa.array(filled, pa.int64()), "block": pa.array([rows.column("block")[0].as_py()] * len(filled), pa.int64()),
-            "grams": pa.array([_pack(values[ends[k]:ends[k + 1]]) for k in filled], pa.binary()),
+            "grams": pa.array([_pack(np.diff(values[ends[k]:ends[k + 1]], prepend=np.uint64(0))) for k in filled], pa.binary()),
             "counts": pa.array([_pack(counts[ends[k]:ends[k + 1]]) for k in filled], pa.binary())})
 
     return count
@@ -68,7 +68,7 @@ def _count_block(order: int, shards: int):
 
 def _total_shard(rows: pa.Table) -> pa.Table:
     """Add up one count table and answer each block with the totals of its n-grams, in the order it sent them."""
-    sent = [_unpack(x) for x in rows.column("grams").to_pylist()]
+    sent = [np.cumsum(_unpack(x), dtype=np.uint64) for x in rows.column("grams").to_pylist()]  # sorted, so sent as steps
     values = np.concatenate(sent)
     table = distinct(values)
     counts = np.concatenate([_unpack(x) for x in rows.column("counts").to_pylist()])

@@ -27,6 +27,7 @@ ENTRIES = 32       # nodes of its own cell that a query starts from, and as many
 LANDMARKS = 128    # most sampled vectors that cut space into cells, per level
 CUTS = 4           # sets of landmarks, which rounds take in turn
 BLOCK = 512        # members a block aims at
+SCORES = 1 << 20   # products that a task holds at a time
 
 
 @dataclass(frozen=True)
@@ -129,19 +130,20 @@ def _keep_nearest(k: int, among_members: bool):
         near, worst, fresh = [], [], []
         former, known = members.column("worst").to_numpy(), members.column("near").to_pylist()
         # The same product can differ by rounding from one block to the next.
-        former = former + 1e-12 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(candidates[:1])
-        for a in range(0, len(own), 256):
-            scores = vectors[a:a + 256] @ candidates.T
+        former = former + 1e-6 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(candidates[:1])
+        run = max(1, SCORES // max(1, len(ids)))
+        for a in range(0, len(own), run):
+            scores = vectors[a:a + run] @ candidates.T
             if among_members:
-                scores[own[a:a + 256, None] == ids] = -np.inf
+                scores[own[a:a + run, None] == ids] = -np.inf
             best = _best(scores, k)
             kept = np.take_along_axis(scores, best, axis=1)
             near += [ids[b[np.isfinite(s)]] for s, b in zip(kept, best, strict=True)]
             worst.append(kept.min(axis=1, initial=np.inf) if kept.shape[1] == k else np.full(len(kept), -np.inf))
-            better = kept > former[a:a + 256, None]
-            fresh += [len(set(ids[b[x]].tolist()).difference(old)) for b, x, old in zip(best, better, known[a:a + 256], strict=True)]
+            better = kept > former[a:a + run, None]
+            fresh += [len(set(ids[b[x]].tolist()).difference(old)) for b, x, old in zip(best, better, known[a:a + run], strict=True)]
         return pa.table({"id": own, "near": pa.array(near, pa.list_(pa.int64())),
-                         "worst": np.concatenate(worst), "fresh": pa.array(fresh, pa.int64())})
+                         "worst": np.concatenate(worst).astype(np.float64), "fresh": pa.array(fresh, pa.int64())})
 
     return keep
 
@@ -178,7 +180,7 @@ def build(vectors: DataFrame, copies: int = 21) -> Index:
     sets = [[np.array(picked[k * levels + level::levels * CUTS] or picked[:1]) for level in range(levels)] for k in range(CUTS)]
     landmarks = spark.sparkContext.broadcast(sets)
 
-    bare = nodes.select("id", "vec")
+    bare = nodes.select("id", F.col("vec").cast("array<float>").alias("vec"))  # single precision will do to find candidates
     graph = nodes.select("id", F.array().cast("array<bigint>").alias("near"), F.lit(float("-inf")).alias("worst"))
     turn, fresh = 0, size * DEGREE
     while fresh > FEW * size * DEGREE:
@@ -222,7 +224,7 @@ def search(index: Index, queries: DataFrame, k: int = 20) -> DataFrame:
         return queries.limit(0).selectExpr("query_id", "1 as rank", "query_id as vec_id", "0D as score")
     # A few nodes of each cell, one from each part of the hashes, and some of all for queries in empty cells.
     grid, mark = _grid(index.size), F.xxhash64("id")
-    nodes = index.nodes.select("id", "vec")
+    nodes = index.nodes.select("id", F.col("vec").cast("array<float>").alias("vec"))
     entries = (_with_cells(nodes, index.landmarks, grid).groupBy("cell", F.pmod(mark, F.lit(ENTRIES)))
                .agg(F.min_by("id", mark).alias("id")).groupBy("cell").agg(F.collect_list("id").alias("own")))
     common = [r["id"] for r in nodes.orderBy(mark, "id").select("id").limit(ENTRIES).collect()]
