@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` at ``path``, replacing what is there, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def written(spark: SparkSession, path: str) -> DataFrame | None:
     table = read_table(spark, path)
     return None if table is None else table.drop(BATCH)

@@ -60,7 +60,9 @@ class TextMonitor(carried.Monitor):
             (OIL_ALERTS, render.render_oil_alerts(rises, keep=("emit_seq",)), F.struct("emit_seq", "metric", "anchor_seq", "ordinal")),
             (REPORT, render.render_daily_report(days), F.struct("day"))]
         for number, lines, place in sections:
-            lines.orderBy(place).select("line").write.mode("overwrite").text(f"{path}/section={number}")
+            # Stored first, as finding where to cut an ordered table would compute its rows twice.
+            stored = sinks.stored(lines.select("line", place.alias("place")), f"{self.out}/unordered/{number}")
+            stored.orderBy("place").select("line").write.mode("overwrite").text(f"{path}/section={number}")
 
     def found(self, spark: SparkSession) -> DataFrame:
         parts = [spark.read.schema(f"line string{more}, section int").text(f"{self.out}/{name}").select("section", "line")
