@@ -1,4 +1,4 @@
-"""Connected components of a graph too large for one machine."""
+"""Connected components of a graph too large for one machine, and what else keeps large tables in their place."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from plantwatch.workspace import fresh_dir
 
+REMAINDERS = 1 << 20
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: it is computed once and outlives lost executors."""
@@ -15,6 +17,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def sift(rows: DataFrame, keys: DataFrame, column: str, inside: bool) -> DataFrame:
+    """``rows`` whose ``column`` may be among ``keys``, or, unless ``inside``, those for which that is ruled out.
+
+    Only remainders of the keys' hashes are compared, at most REMAINDERS of
+    them, which are broadcast. So large rows that a join doesn't concern need
+    not be moved for it.
+    """
+    remainder = F.pmod(F.xxhash64(column), F.lit(REMAINDERS)).alias("_remainder")
+    found = F.broadcast(keys.select(remainder).distinct())
+    return rows.select("*", remainder).join(found, "_remainder", "left_semi" if inside else "left_anti").drop("_remainder")
+
+
 def _renamed(node: Column) -> Column:
     """A one-to-one map of 64-bit integers that changes their order."""
     for shift in (lambda x: F.shiftleft(x, 13), lambda x: F.shiftrightunsigned(x, 7), lambda x: F.shiftleft(x, 17)):

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.llm.graph import connected_components, stored
+from plantwatch.llm.graph import connected_components, sift, stored
 from plantwatch.llm.textvec import NON_SPACE, chunks, distinct, mix, ngrams, words
 
 SHINGLE_WORDS = 4
@@ -291,8 +291,8 @@ def join_similar(documents: DataFrame, percent: int = PERCENT, shingle_words: in
                   .groupBy("a", "b").agg(F.count("*").alias("shared")), "ties")
     clusters = connected_components(ties).withColumnsRenamed({"node": "sig", "root": "cluster"})
     shared = ties.groupBy(F.col("a").alias("sig")).agg(F.sum("shared").alias("shared"))
-    involved = clusters.join(shared, "sig").join(first, "sig")
-    members = stored(documents.join(involved, "doc_id").select("text", "sig", "cluster", "shared").mapInArrow(
+    involved = stored(clusters.join(shared, "sig").join(first, "sig"), "involved")
+    members = stored(sift(documents, involved, "doc_id", inside=True).join(involved, "doc_id").select("text", "sig", "cluster", "shared").mapInArrow(
         _sets(shingle_words, percent), "sig long, cluster long, shared long, band int, shingles array<long>"), "members")
 
     typical, members = _settle_typical(members, percent)
