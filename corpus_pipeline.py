@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.llm import decontaminate, packing, quality, secrets, similarity_join
-from plantwatch.llm.graph import stored
+from plantwatch.llm.graph import sift, stored
 from plantwatch.llm.queries import KEEP_QUALITY, default_tokenizer, table
 
 NEAR_COPY_PERCENT = 80
@@ -30,8 +30,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     named = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     groups = similarity_join.join_similar(named.select(F.col("row_key").alias("doc_id"), "text"), NEAR_COPY_PERCENT, NEAR_COPY_WORDS)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("row_key"))
-    return named.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
+    rows = stored(groups.groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.count("*").alias("times"), F.bool_or(F.col("doc_id") != F.col("component_id")).alias("is_copy")).where("times > 1 or is_copy"), "copies")
+    doubtful = sift(named, rows, "row_key", inside=True).join(rows.where("is_copy"), "row_key", "left_anti").dropDuplicates(["row_key"])
+    return sift(named, rows, "row_key", inside=False).unionByName(doubtful).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
