@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 
 from plantwatch.workspace import fresh_dir
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 REMAINDERS = 1 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: it is computed once and outlives lost executors."""
-    folder = fresh_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Write ``df`` to the shared folder and read it back: it is computed once and outlives lost executors.
+
+    What was shuffled for it isn't needed again, so Spark drops those files with the write.
+    """
+    spark, folder = df.sparkSession, fresh_dir(df.sparkSession, name)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def sift(rows: DataFrame, keys: DataFrame, column: str, inside: bool) -> DataFrame:
