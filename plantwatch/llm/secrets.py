@@ -3,7 +3,7 @@
 Assigned secrets, access identifiers and long hexadecimal strings are reported
 wherever they stand. Other strings look like part of a credential but mostly
 are not: a bare key, a login name, an endpoint. Those are reported only where a
-part that completes them stands near, within the same block of text. That may be
+part that completes them stands within the same block of text. That may be
 another weak part: a bare key completes a login name or an endpoint, and they it.
 """
 
@@ -30,7 +30,7 @@ STRONG = ("assign", "access", "hex")
 
 @dataclass(frozen=True)
 class WeakPart:
-    """A pattern whose matches count only near one of the strong kinds (``needs``) or weak ones (``joins``) that complete it."""
+    """A pattern whose matches count only in one block with one of the strong kinds (``needs``) or weak ones (``joins``) that complete it."""
 
     kind: str
     pattern: re.Pattern
@@ -45,7 +45,6 @@ WEAK = (
     WeakPart("endpoint", re.compile(r"[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+"), ("assign", "access"), ("key",)),
 )
 KINDS = (*STRONG, *(part.kind for part in WEAK))
-REACH = 200  # characters between parts of one credential
 _BLOCK_END = re.compile(r"\n[ \t\r]*\n")
 
 Span = tuple[int, int, str]
@@ -75,8 +74,8 @@ class _Places:
         return int(np.searchsorted(self.starts, b)) > int(np.searchsorted(self.ends, a, side="right"))
 
 
-def linked_spans(text: str, strong: dict[str, list[Span]], reach: int = REACH) -> list[Span]:
-    """Weak parts within ``reach`` characters of a part that completes them, with no blank line between.
+def linked_spans(text: str, strong: dict[str, list[Span]]) -> list[Span]:
+    """Weak parts with a part that completes them in the same block of text, however far from it; blank lines part blocks.
 
     An interval join: both sides are in order, so each weak part's nearest
     neighbours are found by search and the work grows with the parts, not with
@@ -101,7 +100,7 @@ def linked_spans(text: str, strong: dict[str, list[Span]], reach: int = REACH) -
         for span in weak[part.kind]:
             a, b, _ = span
             block = int(np.searchsorted(breaks, a, side="right"))
-            low, high = max(a - reach, breaks[block - 1]), min(b + reach, breaks[block])
+            low, high = breaks[block - 1], breaks[block]
             if whole.beside(a, b, low, high) or (span in free and others.beside(a, b, low, high)):
                 found.append(span)
     return found

@@ -84,7 +84,7 @@ def test_strong_credentials_stand_alone_and_weak_ones_need_a_partner():
     assert [k for *_, k in secrets.find_spans("ab12" * 10 + " https://host.example")] == ["hex"]
     assert [k for *_, k in secrets.find_spans("user: bob, password = 'hunter22' on ssh://host.example")] == ["login", "assign", "endpoint"]
     assert [k for *_, k in secrets.find_spans("user: bob\n\npassword = 'hunter22'")] == ["assign"]
-    assert [k for *_, k in secrets.find_spans("user: bob" + " " * 300 + "password = 'hunter22'")] == ["assign"]
+    assert [k for *_, k in secrets.find_spans("user: bob" + " " * 5000 + "password = 'hunter22'")] == ["login", "assign"]
     assert secrets.find_spans("token: abc, secret=short AKIA123 " + "a" * 23 + "g") == []
     assert secrets.find_spans("é token=abcdef\U0001F642") == [(2, 14, "assign")]
 
