@@ -2,8 +2,10 @@
 
 1. Sets are banded by size: two similar sets lie in one band or in neighbours.
    Each band splits the space of shingles into more parts than two similar
-   sets can have differences, so they agree on a whole part. Sets that agree on
-   none can't be linked, and nearly all documents drop out here.
+   sets can have differences, so they agree on a whole part. Larger sets need
+   fewer and larger parts, drawn several times: sets that merely share a passage
+   rarely agree on one, and similar sets miss each other with a chance below
+   MISS. Sets that agree on no part are done, and most documents drop out here.
 2. Sets tied through equal parts form groups. A large group is first compared
    with its most typical member alone, which settles groups of close copies.
 3. What is left is compared in tiles of a bounded number of sets: bit counts of
@@ -28,6 +30,7 @@ from plantwatch.llm.textvec import NON_SPACE, chunks, distinct, mix, ngrams, wor
 
 SHINGLE_WORDS = 4
 PERCENT = 85      # least intersection per union of linked sets
+MISS = 1e-10      # greatest chance that two linked sets of many shingles agree on no part
 TILE_SETS = 1024  # sets of a group that one tile takes from either side, or fewer ...
 TILE_SHINGLES = 1 << 20  # ... where they hold more shingles than this
 
@@ -59,6 +62,8 @@ class Band:
     low: int
     differences: int
     borders: np.ndarray  # where each part of the space of shingles begins
+    draws: int = 0       # how often shingles are dealt into ``parts`` at random instead
+    parts: int = 0
 
 
 def _chance_of_empty(parts: int, empty: int, size: int) -> float:
@@ -69,6 +74,18 @@ def _chance_of_empty(parts: int, empty: int, size: int) -> float:
     return exp(min(ways + size * log(1 - empty / parts), 0.0))
 
 
+def _random_parts(differences: int) -> tuple[int, int]:
+    """The most draws, and the parts of each, that keep the chance of a miss and give little more keys than borders do."""
+    best = 0, 0
+    for draws in range(1, 5):
+        parts = 2
+        while draws * parts * (1 - 1 / parts) ** differences < -log(MISS):  # parts without a difference to expect
+            parts += 1
+        if draws * parts <= 1.5 * differences:
+            best = draws, parts
+    return best
+
+
 @cache
 def bands(percent: int, largest: int) -> tuple[Band, ...]:
     """Bands for sets of up to ``largest`` shingles, and one more."""
@@ -80,7 +97,7 @@ def bands(percent: int, largest: int) -> tuple[Band, ...]:
         while _chance_of_empty(parts, parts - differences, low) > 0.001:  # empty parts prove nothing, so have spare ones
             parts += 1
         borders = np.array([(k << 64) // parts for k in range(1, parts)], dtype=np.uint64)
-        found.append(Band(low, differences, borders))
+        found.append(Band(low, differences, borders, *_random_parts(differences)))
         low = after
     return tuple(found)
 
@@ -89,6 +106,19 @@ def band_of(size: int, percent: int) -> int:
     return int(np.searchsorted([b.low for b in bands(percent, 1 << max(size, 1).bit_length())], size, side="right")) - 1
 
 
+def _drawn_keys(values: np.ndarray, band: Band, level: int) -> np.ndarray:
+    """A key for each part of each draw that holds shingles, made from all of them."""
+    keys = []
+    for draw in range(band.draws):
+        dealt = mix(values + np.uint64((level << 8) + draw + 1))
+        part = ((dealt >> np.uint64(32)) * np.uint64(band.parts) >> np.uint64(32)).astype(np.intp)
+        sums = np.zeros(band.parts, dtype=np.uint64)
+        np.add.at(sums, part, mix(dealt))
+        filled = np.flatnonzero(np.bincount(part, minlength=band.parts))
+        keys.append(mix(sums[filled] + mix(filled.astype(np.uint64) + np.uint64((level << 40) + (draw << 32)))))
+    return np.concatenate(keys)
+
+
 def part_keys(values: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of which two linked sets share at least one: its own band's parts and those of the band below."""
     levels = bands(percent, 1 << max(len(values), 1).bit_length())
@@ -97,6 +127,9 @@ def part_keys(values: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     keys = []
     for level in {own, max(own - 1, 0)}:
         band = levels[level]
+        if band.draws:
+            keys.append(_drawn_keys(values, band, level))
+            continue
         ends = np.concatenate([[0], np.searchsorted(values, band.borders), [len(values)]])
         filled = ends[1:] > ends[:-1]
         if (~filled).sum() >= len(filled) - band.differences:  # all equal parts might be empty ones
