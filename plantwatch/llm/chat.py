@@ -167,5 +167,12 @@ def read_turns(formatted: Column) -> Column:
 
 def loss_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, as it was before formatting."""
-    return F.array_join(F.transform(
-        spans, lambda s: unescaped(F.substr(formatted, (s["start"] + 1).cast("int"), (s["stop"] - s["start"]).cast("int")))), "")
+    # With four bytes for each character, a span is found without counting characters from the start.
+    mark = F.lit(b"\x00\x00\xfe\xff")  # taken off by decode, which would take a text's own mark otherwise
+
+    def text(wide: Column, span: Column) -> Column:
+        cut = F.substr(wide, (4 * span["start"] + 1).cast("int"), (4 * (span["stop"] - span["start"])).cast("int"))
+        return unescaped(F.decode(F.concat(mark, cut), "UTF-32"))
+
+    once = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(once, lambda wide: F.array_join(F.transform(spans, lambda span: text(wide, span)), ""))[0]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.llm.arrow import append_columns
-from plantwatch.llm.textvec import ALNUM, chunks, ngrams, per_text, words
+from plantwatch.llm.textvec import ALNUM, chunks, distinct, ngrams, per_text, words
 
 WINDOW = 10  # words
 SHINGLE = 3  # words
@@ -30,7 +30,8 @@ class Windows:
     """The distinct windows of one length: their words, their items, and the shingles that lead to them."""
 
     hashes: np.ndarray       # one row of word hashes per window
-    items: list[np.ndarray]  # per window, the numbers of the items that have it
+    items: np.ndarray        # the numbers of the items that have each window, window after window
+    item_at: np.ndarray      # where each window's items begin, and where the last one's end
     width: int               # words in a shingle
     shingles: np.ndarray     # one row of shingle hashes per window
     keys: np.ndarray = None  # the rarest shingle of each window, ascending
@@ -64,22 +65,20 @@ def _all_runs(values: np.ndarray, n: int) -> np.ndarray:
 def cut_items(texts: pa.Array, window: int = WINDOW) -> list[Windows]:
     """The distinct windows of all items, by window length; an item shorter than a window is one itself."""
     hashes, at = words(texts, ALNUM)
-    starts: dict[int, list[tuple[int, int]]] = {}
-    for item, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-        length = min(window, b - a)
-        if length:
-            starts.setdefault(int(length), []).extend((s, item) for s in range(a, b - length + 1))
+    lengths = np.minimum(np.diff(at), window)
     found = []
-    for length, pairs in sorted(starts.items()):
-        first, item = np.array(pairs).T
-        rows = hashes[first[:, None] + np.arange(length)]
-        rows, which = np.unique(rows, axis=0, return_inverse=True)
-        which = which.ravel()
+    for length in distinct(lengths[lengths > 0]).tolist():
+        items = np.flatnonzero(lengths == length)
+        many = at[items + 1] - at[items] - length + 1
+        item = np.repeat(items, many)
+        first = np.repeat(at[items] - np.cumsum(many) + many, many) + np.arange(len(item))
+        _, sample, which = np.unique(_all_runs(hashes, length)[first], return_index=True, return_inverse=True)
         order = np.argsort(which, kind="stable")
-        items = np.split(item[order], np.flatnonzero(np.diff(which[order])) + 1)
         width = min(SHINGLE, length)
-        shingles = np.stack([_all_runs(row, width) for row in rows])
-        found.append(Windows(rows, items, width, shingles))
+        starts = first[sample][:, None]
+        found.append(Windows(hashes[starts + np.arange(length)], item[order],
+                             np.concatenate([[0], np.cumsum(np.bincount(which))]), width,
+                             _all_runs(hashes, width)[starts + np.arange(length - width + 1)]))
     return found
 
 
@@ -194,8 +193,8 @@ def _marker(documents: DataFrame, windows: list[Windows], names: list[str | None
             np.add.at(edges, start + w.hashes.shape[1], -1)
             both = np.unique(np.stack([np.searchsorted(at, start, side="right") - 1, window], axis=1), axis=0)
             for text, window in both:
-                item.append(w.items[window])
-                owner.append(np.full(len(w.items[window]), text))
+                item.append(w.items[w.item_at[window]:w.item_at[window + 1]])
+                owner.append(np.full(len(item[-1]), text))
         return [batch.column("n_words"), _runs(np.cumsum(edges)[:-1] > 0, at),
                 _names(batch.column("items"), owner, item, names)]
 

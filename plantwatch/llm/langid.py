@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,15 +75,25 @@ def train(documents: DataFrame, docs_per_language: int = 2000) -> LanguageModel:
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, docs_per_language / n)])
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
-    def count(group: pa.Table) -> pa.Table:
-        total = np.zeros(BUCKETS, dtype=np.int64)
-        for batch in group.to_batches():
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
             for part in chunks(batch):
-                total += _counts(part.column("text"))
-        return pa.table({"lang": [group.column("lang")[0].as_py()], "counts": [total.tobytes()]})
-
-    counted = {r["lang"]: np.frombuffer(r["counts"], dtype=np.int64)
-               for r in sample.groupBy("lang").applyInArrow(count, "lang string, counts binary").collect()}
+                for lang in part.column("lang").unique():
+                    own = part.filter(pc.equal(part.column("lang"), lang)).column("text")
+                    totals[lang.as_py()] = totals.get(lang.as_py(), 0) + _counts(own)
+        for lang, total in totals.items():
+            seen = np.flatnonzero(total)
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(seen), "gram": seen, "n": total[seen]})
+
+    # Each task adds up its own texts, and only the counts are shuffled and collected.
+    grams = (sample.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
+    counted = {}
+    for lang in grams.column("lang").unique().to_pylist():
+        own = grams.filter(pc.equal(grams.column("lang"), lang))
+        counted[lang] = np.zeros(BUCKETS, dtype=np.int64)
+        counted[lang][own.column("gram").to_numpy()] = own.column("n").to_numpy()
     languages = sorted(counted)
     counts = np.stack([counted[x] for x in languages], axis=1) + 0.5
     logs = np.log(counts / counts.sum(axis=0))
