@@ -9,7 +9,7 @@ bad_pair, bad_number, repeated_metric for oil.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions import parsing as P
@@ -115,6 +115,23 @@ def _fail_if_any(rejects: DataFrame) -> None:
                               f"{example.reason}")
 
 
+def recover_readings(rejects: DataFrame) -> DataFrame:
+    """Readings from rejected lines that only hold several records, or full-width characters.
+
+    Such characters are replaced by their ASCII forms, and the line is cut at
+    each ``;``. A line is recovered only if all its pieces but blank ones are
+    accepted; ``part`` numbers them from 1.
+    """
+    full_width = range(0xFF01, 0xFF5F)
+    plain = F.translate("line", "".join(map(chr, full_width)), "".join(chr(c - 0xFEE0) for c in full_width))
+    pieces = rejects.select("seq", F.posexplode(F.split(plain, ";", -1)).alias("part", "line"))
+    judged = classify_lines(pieces).filter(F.col("outcome") != BLANK)
+    line = Window.partitionBy("seq")
+    return (judged.withColumns({"failed": F.count_if(F.col("outcome") != ACCEPTED).over(line),
+                                "part": F.row_number().over(line.orderBy("part"))})
+            .filter(F.col("failed") == 0).select("seq", "part", "sensor_id", "kind", "ts", "payload"))
+
+
 def outcome_counts(lines: DataFrame) -> DataFrame:
     """Lines per ``source_file`` and outcome: ``source_file, outcome, n``.
 

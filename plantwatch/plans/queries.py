@@ -20,6 +20,7 @@ from plantwatch import workspace
 from plantwatch.functions.text import utc_day
 from plantwatch.operators import alerts as A
 from plantwatch.operators import blocks as B
+from plantwatch.operators import health as H
 from plantwatch.operators import ingest as I
 from plantwatch.operators import oil as O
 from plantwatch.operators import readings as R
@@ -515,3 +516,45 @@ def ingest_mapped_table(spark: SparkSession, root: str) -> DataFrame:
     records = (I.mapped_records(tables.temperature_feed(), "sensor_id", "sensor_time", "value", feed="temperature_feed")
                .unionByName(I.mapped_records(tables.oil_feed(), "sensor_id", "sensor_time", "payload", feed="oil_feed")))
     return I.ingest_feeds(records)
+
+
+def recover_rejected_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings recovered from the quarantine: glued records and full-width characters.
+
+    Writes the recovered ``readings`` and, as ``rejects``, the lines that stay
+    in quarantine with their reason; returns the readings.
+    """
+    out = J.Outputs.of(spark, "recover_rejected_readings", root)
+    rejects = J.store(rejected_lines(spark, root), workspace.fresh_dir(spark, "rejects"))
+    recovered = J.store(I.recover_readings(rejects), out("readings"))
+    J.store(rejects.join(recovered, "seq", "left_anti").select(*rejects.columns), out("rejects"))
+    return recovered
+
+
+def stuck_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """The longest stretch in which each sensor repeats one value, to find frozen ones that keep reporting."""
+    ctx = J.parsed_log(spark, root)
+    return H.longest_repeats(ctx.temperatures, ctx.oil_metrics, ctx.chunking.time())
+
+
+def oil_rise_temperatures(spark: SparkSession, root: str) -> DataFrame:
+    """The temperature at the same spot before and after each sustained oil rise, to tell whether heat explains it."""
+    ctx = J.parsed_log(spark, root)
+    rises = O.sustained_rises(ctx.oil_metrics, ctx.chunking.time())
+    return H.temperatures_around(rises, ctx.oil_metrics, ctx.temperatures, ctx.chunking.time())
+
+
+def temperature_sensor_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each temperature sensor reads from its plant's others and how fast that grows, to plan calibration."""
+    ctx = LogContext(spark, root)
+    return H.sensor_drift(ctx.temperatures, ctx.tables.sensors())
+
+
+def gateway_scorecard(spark: SparkSession, root: str, delay_seconds: int = 600) -> DataFrame:
+    """Daily delivery quality of each gateway: rejected, resent and late records and transmission delays."""
+    log = LogContext(spark, root)
+    classified = I.classify_lines(log.raw.select("seq", "source_file", "line", "ingested_at").distinct())
+    lines = J.store(H.with_gateway(classified).drop("line", "source_file"), workspace.fresh_dir(spark, "gateway_lines"))
+    accepted = lines.where(F.col("outcome") == I.ACCEPTED)
+    marked = R.with_sensor_watermark(accepted, J.StoredContext(log, accepted).chunking.seq(), delay_seconds)
+    return H.gateway_days(lines, marked.where(F.col("ts") < F.col("watermark")))
