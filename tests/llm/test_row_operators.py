@@ -137,6 +137,13 @@ def test_chats_read_back_as_they_were(spark):
         assert rows[conv]["loss"] == "".join(t[3] or "" for t in own if t[2] == "assistant")
 
 
+def test_loss_text_keeps_byte_order_marks(spark):
+    said = ["\ufeffa", "🙂\ufeff", "\ufeff"]  # made up: decoders like to drop such a mark at the start
+    table = spark.createDataFrame([(1, i, "assistant", t) for i, t in enumerate(said)], "conv_id long, turn long, role string, text string")
+    found = chat.format_chats(table).select(chat.loss_text(F.col("formatted"), F.col("loss_spans")))
+    assert found.first()[0] == "".join(said)
+
+
 def test_chat_layouts_give_the_same_text(spark):
     expected = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyo<|im_end|>\n"
     for schema, row in (

@@ -88,3 +88,14 @@ def test_repeated_ids_keep_their_texts_apart(spark):
     rows = [(5, one), (5, two), (1, one + " end"), (2, two + " end")]
     found = similarity_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, found.collect())) == [(1, 38, 1), (2, 38, 2), (5, 37, 1), (5, 37, 2)]
+
+
+def test_sets_that_share_a_passage_rarely_share_a_key():
+    rng = np.random.default_rng(4)
+    passage = rng.integers(0, 2**64, 60, dtype=np.uint64)
+    seen, ties = set(), 0
+    for _ in range(300):
+        keys = set(similarity_join.part_keys(np.unique(np.concatenate([passage, rng.integers(0, 2**64, 900, dtype=np.uint64)])), 80).tolist())
+        ties += not seen.isdisjoint(keys)
+        seen |= keys
+    assert ties < 10
