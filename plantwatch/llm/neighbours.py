@@ -2,7 +2,9 @@
 
 Vectors are dealt into blocks of near ones. A round joins each block with the
 graph twice, which brings it the neighbours of its members' neighbours, and
-every member keeps the best of them, until few members find better ones.
+every member keeps the best of them, until few members find better ones. Only
+the nearest of each node's neighbours are followed; the members of a block
+share what they bring.
 Queries start from nodes of their own cell and take the same step, to look at
 the neighbours of the best nodes so far, until that finds none better.
 """
@@ -10,6 +12,7 @@ the neighbours of the best nodes so far, until that finds none better.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 from plantwatch.llm.graph import stored
 
 DEGREE = 24        # neighbours that a node keeps
-FEW = 0.01         # share of new neighbours in a round that ends NN-descent
+FOLLOWED = 6       # nearest neighbours that a round follows, at either step
+FEW = 0.05         # share of new neighbours in a round that ends NN-descent
 BEAM = 48          # best nodes that a query keeps
 ENTRIES = 32       # nodes of its own cell that a query starts from, and as many of all
 LANDMARKS = 128    # most sampled vectors that cut space into cells, per level
@@ -48,13 +52,10 @@ def _usable(vector: Column) -> Column:
 def usable_vectors(table: DataFrame) -> DataFrame:
     """``id, vec`` of the rows of ``(vec_id, embedding)`` that take part.
 
-    Left out are null and zero vectors, those with a null or non-finite
-    component and those whose length isn't the most frequent one.
+    Left out are null and zero vectors and those with a null or non-finite component.
     """
-    rows = (table.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vec"))
+    return (table.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vec"))
             .where(_usable(F.col("vec")) & F.col("id").isNotNull()))
-    length = rows.groupBy(F.size("vec").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vec") == (length["n"] if length else 0))
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -107,60 +108,83 @@ def _plus(df: DataFrame, more: str) -> str:
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
-    """Columns of the k largest scores of each row, in no order."""
-    return np.argpartition(-scores, k - 1, axis=1)[:, :k] if k < scores.shape[1] else np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+    """Columns of the k largest scores of each row, largest first."""
+    best = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k < scores.shape[1] else np.tile(np.arange(scores.shape[1]), (len(scores), 1))
+    return np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1), axis=1)
+
+
+def _padded(lists: pa.ChunkedArray, k: int, missing: float) -> np.ndarray:
+    """A column of lists of at most k numbers as a matrix with k columns."""
+    arrays = lists.combine_chunks()
+    lengths, values = arrays.value_lengths().to_numpy(), arrays.flatten().to_numpy()
+    filled = np.full((len(lengths), k), missing, dtype=values.dtype)
+    filled[np.arange(k) < lengths[:, None]] = values
+    return filled
+
+
+def _lists(values: np.ndarray, there: np.ndarray) -> pa.Array:
+    """The values of each row that are there, as a column of lists."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], there.sum(axis=1).cumsum()]).astype(np.int32), values[there])
 
 
 def _keep_nearest(k: int, among_members: bool):
-    """Each member's k best nodes among the block's guests and, while building, among the members themselves.
+    """Each member's k best nodes among those it holds, the block's guests and, while building, the members themselves.
 
-    ``worst`` is the score of the last of them, and ``fresh`` counts the new ones that beat the former ``worst``.
+    ``scores`` are their products with the member, and ``fresh`` names those it did not hold before.
     """
     def keep(members: pa.Table, guests: pa.Table) -> pa.Table:
-        if not len(members):
-            return pa.table({"id": pa.array([], pa.int64()), "near": pa.array([], pa.list_(pa.int64())),
-                             "worst": pa.array([], pa.float64()), "fresh": pa.array([], pa.int64())})
-        own, vectors = members.column("id").to_numpy(), _matrix(members.column("vec"))
+        own = members.column("id").to_numpy()
+        vectors = _matrix(members.column("vec")) if len(own) else np.zeros((0, 1), np.float32)
         ids, candidates = own[:0], vectors[:0]
-        if len(guests):
+        if len(guests) and len(own):
             ids, candidates = guests.column("node").to_numpy(), _matrix(guests.column("node_vec"))
         if among_members:
             new = ~np.isin(own, ids)
             ids, candidates = np.concatenate([ids, own[new]]), np.vstack([candidates, vectors[new]])
-        near, worst, fresh = [], [], []
-        former, known = members.column("worst").to_numpy(), members.column("near").to_pylist()
+        held, former = _padded(members.column("near"), k, 0), _padded(members.column("scores"), k, -np.inf)
         # The same product can differ by rounding from one block to the next.
-        former = former + 1e-6 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(candidates[:1])
+        margin = 1e-6 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(candidates[:1])
+        near, kept, fresh = held.copy(), former.copy(), np.zeros(held.shape, dtype=bool)
         run = max(1, SCORES // max(1, len(ids)))
-        for a in range(0, len(own), run):
-            scores = vectors[a:a + run] @ candidates.T
+        for a in range(0, len(own) if len(ids) else 0, run):
+            part = slice(a, a + run)
+            scores = vectors[part] @ candidates.T
             if among_members:
-                scores[own[a:a + run, None] == ids] = -np.inf
+                scores[own[part, None] == ids] = -np.inf
             best = _best(scores, k)
-            kept = np.take_along_axis(scores, best, axis=1)
-            near += [ids[b[np.isfinite(s)]] for s, b in zip(kept, best, strict=True)]
-            worst.append(kept.min(axis=1, initial=np.inf) if kept.shape[1] == k else np.full(len(kept), -np.inf))
-            better = kept > former[a:a + run, None]
-            fresh += [len(set(ids[b[x]].tolist()).difference(old)) for b, x, old in zip(best, better, known[a:a + run], strict=True)]
-        return pa.table({"id": own, "near": pa.array(near, pa.list_(pa.int64())),
-                         "worst": np.concatenate(worst).astype(np.float64), "fresh": pa.array(fresh, pa.int64())})
+            found, products = ids[best], np.take_along_axis(scores, best, axis=1)
+            known = ((found[:, :, None] == held[part, None, :]) & np.isfinite(former[part, None, :])).any(axis=2)
+            products[known | (products <= former[part, -1:] + margin[part, None])] = -np.inf
+            both, names = np.hstack([former[part], products]), np.hstack([held[part], found])
+            order = np.argsort(-both, axis=1, kind="stable")[:, :k]
+            near[part], kept[part] = np.take_along_axis(names, order, axis=1), np.take_along_axis(both, order, axis=1)
+            fresh[part] = (order >= k) & np.isfinite(kept[part])
+        there = np.isfinite(kept)
+        return pa.table({"id": own, "near": _lists(near, there), "scores": _lists(kept, there), "fresh": _lists(near, fresh)})
 
     return keep
 
 
-NEAR = "id long, near array<long>, worst double, fresh long"
+NEAR = "id long, near array<long>, scores array<float>, fresh array<long>"
+
+
+def _held(members: DataFrame, followed: int) -> DataFrame:
+    """For each block, as ``home``, the ``followed`` nearest nodes that its members hold, once each."""
+    return members.select(F.col("block").alias("home"), F.explode(F.slice("near", 1, followed)).alias("node")).distinct()
 
 
-def _guests(members: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each block, as ``home``, the nodes its members hold as near and those nodes' neighbours, once each."""
-    held = members.select(F.col("block").alias("home"), F.explode("near").alias("id")).distinct()
-    around = held.join(graph.select("id", F.col("near").alias("next")), "id").select(
-        "home", F.explode(F.array_union(F.array("id"), "next")).alias("node")).distinct()
-    return around.join(nodes.withColumnsRenamed({"id": "node", "vec": "node_vec"}), "node")
+def _with_vectors(held: DataFrame, nodes: DataFrame) -> DataFrame:
+    return held.join(nodes.withColumnsRenamed({"id": "node", "vec": "node_vec"}), "node")
+
+
+def _guests(members: DataFrame, graph: DataFrame, nodes: DataFrame, followed: int) -> DataFrame:
+    """For each block the ``followed`` nearest nodes its members hold and as many neighbours of those, once each."""
+    around = _held(members, followed).join(graph.select(F.col("id").alias("node"), F.slice("near", 1, followed).alias("next")), "node")
+    return _with_vectors(around.select("home", F.explode(F.array_union(F.array("node"), "next")).alias("node")).distinct(), nodes)
 
 
 def build(vectors: DataFrame, copies: int = 21) -> Index:
-    """Index every row of ``vectors(id, vec)``.
+    """Index every row of ``vectors(id, vec)``, which have one length.
 
     Equal vectors are one node that names its ``copies`` smallest ids; a search
     for fewer than ``copies`` neighbours needs no more. Inner products are
@@ -181,13 +205,13 @@ def build(vectors: DataFrame, copies: int = 21) -> Index:
     landmarks = spark.sparkContext.broadcast(sets)
 
     bare = nodes.select("id", F.col("vec").cast("array<float>").alias("vec"))  # single precision will do to find candidates
-    graph = nodes.select("id", F.array().cast("array<bigint>").alias("near"), F.lit(float("-inf")).alias("worst"))
+    graph = nodes.select("id", F.array().cast("array<bigint>").alias("near"), F.array().cast("array<float>").alias("scores"))
     turn, fresh = 0, size * DEGREE
     while fresh > FEW * size * DEGREE:
-        members = _with_blocks(bare.join(graph.select("id", "near", "worst"), "id"), landmarks, size, turn)
-        guests = _guests(members, graph, bare)
+        members = _with_blocks(bare.join(graph.select("id", "near", "scores"), "id"), landmarks, size, turn)
+        guests = _guests(members, graph, bare, FOLLOWED)
         graph = stored(members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(_keep_nearest(DEGREE, True), NEAR), "graph")
-        turn, fresh = turn + 1, graph.agg(F.sum("fresh")).first()[0]
+        turn, fresh = turn + 1, graph.agg(F.sum(F.size("fresh"))).first()[0]
     return Index(nodes, graph.select("id", "near"), landmarks, size)
 
 
@@ -231,15 +255,28 @@ def search(index: Index, queries: DataFrame, k: int = 20) -> DataFrame:
     size = queries.count()
     placed = stored(_with_blocks(_with_cells(queries, index.landmarks, grid).withColumnRenamed("cell", "entry"),
                                  index.landmarks, size), "queries")
-    members = placed.join(entries.withColumnRenamed("cell", "entry"), "entry", "left").select(
-        "id", "query_id", "vec", "block", F.concat(F.coalesce("own", F.array().cast("array<bigint>")), F.lit(common)).alias("near"),
-        F.lit(float("-inf")).alias("worst"))
-    placed, fresh = placed.drop("entry"), size
+    starts = placed.join(entries.withColumnRenamed("cell", "entry"), "entry", "left").select(
+        "block", F.concat(F.coalesce("own", F.array().cast("array<bigint>")), F.lit(common)).alias("near"))
+    placed = placed.drop("entry")
+    members = placed.select("*", F.array().cast("array<bigint>").alias("near"), F.array().cast("array<float>").alias("scores"))
+    guests, fresh = _guests(starts, index.graph, nodes, 2 * ENTRIES), size
     while fresh:
-        guests = _guests(members, index.graph, nodes)
         better = stored(members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(_keep_nearest(BEAM, False), NEAR), "beam")
-        fresh = better.agg(F.sum("fresh")).first()[0]
-        members = placed.join(better.drop("fresh"), "id")
-    guests = _guests(members, index.graph, index.nodes)
+        fresh = better.agg(F.sum(F.size("fresh"))).first()[0]
+        members = placed.join(better, "id")
+        guests = _guests(members.select("block", F.col("fresh").alias("near")), index.graph, nodes, BEAM)
+        members = members.drop("fresh")
+    guests = _with_vectors(_held(members, BEAM), index.nodes)
     return members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(
         _answer(k), "query_id long, rank int, vec_id long, score double")
+
+
+def search_table(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """As ``search`` over an index of ``vectors(id, vec)``, whatever their lengths.
+
+    Vectors of different lengths have no inner product, so each length, as one
+    embedding model gives it, has an index of its own.
+    """
+    lengths = [r[0] for r in vectors.select(F.size("vec")).distinct().collect()] or [0]
+    found = [search(build(vectors.where(F.size("vec") == n)), queries.where(F.size("vec") == n), k) for n in sorted(lengths)]
+    return reduce(DataFrame.unionByName, found)

@@ -111,7 +111,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every 20th vector, by inner product."""
     vectors = neighbours.usable_vectors(table(spark, folder, "embeddings"))
-    return neighbours.search(neighbours.build(vectors), vectors.where("id % 20 = 0"), 20)
+    return neighbours.search_table(vectors, vectors.where("id % 20 = 0"), 20)
 
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:

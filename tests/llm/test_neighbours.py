@@ -31,16 +31,18 @@ def test_recall_and_exact_scores(spark, data_dir):
 
 def test_odd_rows(spark):
     good = [(i, [1.0, float(i % 3)]) for i in range(40)]
-    odd = [(50, None), (51, [0.0, 0.0]), (52, [None, 1.0]), (53, [float("nan"), 1.0]), (54, [float("inf"), 1.0]), (55, [1.0]), (3, [1.0, 0.0])]
+    odd = [(50, None), (51, [0.0, 0.0]), (52, [None, 1.0]), (53, [float("nan"), 1.0]), (54, [float("inf"), 1.0]), (55, [1.0]), (56, [2.0]), (3, [1.0, 0.0])]
     table = spark.createDataFrame(good + odd, "vec_id long, embedding array<double>")
     vectors = neighbours.usable_vectors(table)
-    assert {r["id"] for r in vectors.collect()} == set(range(40))
-    found = neighbours.search(neighbours.build(vectors), vectors.where("id in (0, 20)"), 20).collect()
+    assert {r["id"] for r in vectors.collect()} == {*range(40), 55, 56}
+    found = neighbours.search_table(vectors, vectors.where("id in (0, 20, 55)"), 20).collect()
+    assert [tuple(r) for r in found if r["query_id"] == 55] == [(55, 1, 56, 2.0)]
     expected = brute(good, [good[0], good[20]], 20)
     for query in (0, 20):
         rows = sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == query)
         assert rows == [(n, i, -s) for n, (s, i) in enumerate(expected[query], start=1)]
     few = vectors.where("id < 3")
+    assert neighbours.search_table(vectors.where("id < 0"), few, 20).count() == 0
     assert neighbours.search(neighbours.build(few), few, 20).count() == 6
     none = vectors.where("id < 0")
     assert neighbours.search(neighbours.build(none), few, 20).count() == 0
