@@ -7,7 +7,9 @@
    rarely agree on one, and similar sets miss each other with a chance below
    MISS. Sets that agree on no part are done, and most documents drop out here.
 2. Sets tied through equal parts form groups. A large group is first compared
-   with its most typical member alone, which settles groups of close copies.
+   with its most typical member alone, which settles groups of close copies. What
+   stays large is tied anew through the rarest shingles of its sets, so that
+   common passages don't hold it together.
 3. What is left is compared in tiles of a bounded number of sets: bit counts of
    hashed bitmaps bound each overlap from above, and only pairs that could
    reach the threshold have their sorted shingles intersected.
@@ -22,7 +24,7 @@ from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.llm.graph import connected_components, sift, stored
@@ -234,6 +236,28 @@ def _settle_typical(members: DataFrame, percent: int) -> tuple[DataFrame, DataFr
     return links, rest
 
 
+def _untie_common(members: DataFrame, percent: int) -> DataFrame:
+    """Split large groups into those that rare shingles tie; sets without such a tie are linked with nothing.
+
+    Two linked sets differ in so few shingles that, with the shingles of all
+    sets in one order, the first ones of both share one. In order of rarity,
+    sets that only have a common passage between them rarely do.
+    """
+    large = members.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > TILE_SETS).select("cluster")
+    size = F.size("shingles")
+    held = stored(members.join(large, "cluster", "left_semi").select(
+        "sig", (size - F.ceil(size * percent / 100) + 1).alias("first"), size.alias("size"), F.explode("shingles").alias("key")), "held")
+    common = held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    own = Window.partitionBy("sig")
+    # A set's other shingles are its own alone and come before these.
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "key"))
+    rare = held.join(common, "key").withColumn("place", place).where("place <= first").select("key", "sig")
+    ties = rare.repartition("key").sortWithinPartitions("key", "sig").mapInArrow(_ties, "a long, b long").distinct()
+    groups = connected_components(ties).toDF("sig", "group")
+    split = members.join(large, "cluster", "left_semi").join(groups, "sig").withColumn("cluster", F.col("group"))
+    return members.join(large, "cluster", "left_anti").unionByName(split.select(members.columns))
+
+
 def _compare_tile(percent: int):
     """Links that connect a tile's sets: between its two halves, or within it where there is one."""
     def compare(rows: pa.Table) -> pa.Table:
@@ -329,7 +353,7 @@ def join_similar(documents: DataFrame, percent: int = PERCENT, shingle_words: in
         _sets(shingle_words, percent), "sig long, cluster long, shared long, band int, shingles array<long>"), "members")
 
     typical, members = _settle_typical(members, percent)
-    edges = stored(typical.union(_tile_links(members, percent)), "links")
+    edges = stored(typical.union(_tile_links(_untie_common(members, percent), percent)), "links")
     roots = connected_components(edges).withColumnRenamed("node", "sig")
     named = first.join(roots, "sig", "left").withColumn("root", F.coalesce("root", "sig"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

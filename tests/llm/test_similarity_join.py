@@ -99,3 +99,14 @@ def test_sets_that_share_a_passage_rarely_share_a_key():
         ties += not seen.isdisjoint(keys)
         seen |= keys
     assert ties < 10
+
+
+def test_a_common_passage_does_not_hold_a_large_group_together(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "TILE_SETS", 16)
+    passage = list(range(8))
+    sets = [passage + [100 * k + n for n in range(1, 15)] for k in range(1, 41)]
+    sets.append(sets[0][:-1] + [9000])  # nearly equal to the first
+    rows = [(k, 7, 1, 3, values, False) for k, values in enumerate(sets)]
+    members = spark.createDataFrame(rows, "sig long, cluster long, shared long, band int, shingles array<long>, settled boolean")
+    left = similarity_join._untie_common(members, 85).select("sig", "cluster").collect()
+    assert sorted(map(tuple, left)) == [(0, 0), (40, 0)]
