@@ -1,17 +1,13 @@
-"""Per-key state machines of the continuous rules.
-
-Each processor consumes one key's new rows of a micro-batch and its saved
-state, and returns the new state and the rows to emit. State is a small
-JSON-ready dict; rows come as a pandas frame with columns ``sensor_id,
-kind, ts_us, seq, payload, flush`` (``ts_us`` is the reading time in
-microseconds since the epoch, UTC). A row with ``flush`` true carries no
-reading: it marks the end of a bounded input and releases whatever the
-key still holds.
-
-The processors are plain Python so they can be tested without Spark; the
-``spark`` module wraps them in ``applyInPandasWithState``. Values keep the
-batch operators' arithmetic: exact decimals where the batch rule uses
-``decimal(18,6)``, doubles read from the text where it uses doubles.
+"""The count-block rules reading by reading, in plain Python.
+
+Each processor consumes one key's new rows and its saved state, and returns
+the rows to emit. State is a small JSON-ready dict; rows are dicts with
+``sensor_id, kind, ts_us, seq, payload, flush`` (``ts_us`` is the reading
+time in microseconds since the epoch, UTC). A row with ``flush`` true carries
+no reading: it marks the end of the input and releases whatever is held.
+
+They suit a single sensor's readings outside Spark, and state what the
+continuous jobs, which split a sensor's readings over tasks, have to find.
 """
 
 from __future__ import annotations
@@ -25,12 +21,8 @@ from decimal import Decimal
 EXACT = decimal.Context(prec=80)
 SIX_PLACES = Decimal("0.000001")
 DECIMAL_LIMIT = Decimal(10) ** 12
-DAY_US = 86_400_000_000
 ANALYSED_METRICS = ("AB", "AE", "CE")
 
-OUTPUT_COLUMNS = ("sensor_id", "ts_us", "seq", "rule", "metric", "value", "value_text",
-                  "baseline", "direction", "ordinal", "anchor_seq", "emit_seq")
-
 
 def to_decimal(text: str | None) -> Decimal | None:
     """The text as ``decimal(18,6)``: rounded half-up to six places, None if it does not fit."""
@@ -54,10 +46,6 @@ def to_double(text: str | None) -> float | None:
         return None
 
 
-def decimal_to_double(value: Decimal | None) -> float | None:
-    return None if value is None else float(value)
-
-
 def alert(sensor_id, ts_us, seq, rule, *, metric=None, value=None, value_text=None,
           baseline=None, direction=None, ordinal=None, anchor_seq=None, emit_seq=None) -> dict:
     return {"sensor_id": sensor_id, "ts_us": ts_us, "seq": seq, "rule": rule, "metric": metric,
@@ -243,185 +231,5 @@ class OrderedMonitor(Processor):
         return self.monitor.step(state, [r for r in held if r["seq"] <= bound])
 
 
-# ---------------------------------------------------------------- written rules
-
-
-class SensorClock:
-    """A sensor's own event-time progress: readings behind it by more than the delay are late.
-
-    Rows taken are held until no later reading can sort before them in
-    ``(ts, seq)`` order, then released in that order.
-    """
-
-    def __init__(self, delay_us: int):
-        self.delay_us = delay_us
-
-    def admit(self, state: dict, rows: list[dict]) -> None:
-        pending = state.setdefault("pending", [])
-        for row in rows:
-            high = state.get("max_ts")
-            if high is not None and row["ts_us"] < high - self.delay_us:
-                continue
-            pending.append([row["ts_us"], row["seq"], row["payload"]])
-            state["max_ts"] = row["ts_us"] if high is None else max(high, row["ts_us"])
-
-    def release(self, state: dict, everything: bool) -> list[list]:
-        pending = sorted(state.get("pending", []), key=lambda r: (r[0], r[1]))
-        if everything:
-            state["pending"] = []
-            return pending
-        bound = state["max_ts"] - self.delay_us if state.get("max_ts") is not None else None
-        ready = [r for r in pending if bound is not None and r[0] <= bound]
-        state["pending"] = pending[len(ready):]
-        return ready
-
-
-class SharedClock(SensorClock):
-    """Lateness by the query's one event-time watermark, shared by all sensors.
-
-    Rows behind the watermark are dropped; rows at or before it are released,
-    since every later row the query takes is at or after it.
-    """
-
-    def __init__(self, delay_us: int):
-        super().__init__(delay_us)
-        self.watermark_us: int | None = None
-
-    def admit(self, state: dict, rows: list[dict]) -> None:
-        pending = state.setdefault("pending", [])
-        for row in rows:
-            if self.watermark_us is not None and row["ts_us"] < self.watermark_us:
-                continue
-            pending.append([row["ts_us"], row["seq"], row["payload"]])
-            high = state.get("max_ts")
-            state["max_ts"] = row["ts_us"] if high is None else max(high, row["ts_us"])
-
-    def release(self, state: dict, everything: bool) -> list[list]:
-        pending = sorted(state.get("pending", []), key=lambda r: (r[0], r[1]))
-        if everything:
-            state["pending"] = []
-            return pending
-        bound = self.watermark_us
-        ready = [r for r in pending if bound is not None and r[0] <= bound]
-        state["pending"] = pending[len(ready):]
-        return ready
-
-
-def make_clock(delay_us: int, shared_clock: bool) -> SensorClock:
-    return SharedClock(delay_us) if shared_clock else SensorClock(delay_us)
-
-
-class ClockedProcessor(Processor):
-    clock: SensorClock
-
-    @property
-    def wants_watermark(self) -> bool:
-        return isinstance(self.clock, SharedClock)
-
-    def set_watermark(self, watermark_us: int) -> None:
-        if isinstance(self.clock, SharedClock) and watermark_us > 0:
-            self.clock.watermark_us = watermark_us
-
-
 def has_flush(rows: list[dict]) -> bool:
     return any(r["flush"] for r in rows)
-
-
-class Deviation(ClockedProcessor):
-    """Alerts on readings more than ``threshold`` from the mean of the sensor's earlier readings that day."""
-
-    def __init__(self, threshold: str | int = 5, delay_us: int = 600_000_000,
-                 shared_clock: bool = False):
-        self.threshold = Decimal(str(threshold))
-        self.clock = make_clock(delay_us, shared_clock)
-
-    def step(self, state, rows):
-        sensor = next((r["sensor_id"] for r in rows if not r["flush"]), state.get("sensor_id"))
-        state["sensor_id"] = sensor
-        self.clock.admit(state, new_rows(state, rows))
-        days = state.setdefault("days", {})
-        out = []
-        for ts_us, seq, text in self.clock.release(state, has_flush(rows)):
-            value = to_decimal(text)
-            if value is None:
-                continue
-            day = str(ts_us // DAY_US)
-            n, total = days.get(day, [0, "0"])
-            total = Decimal(total)
-            if n > 0:
-                gap = EXACT.subtract(EXACT.multiply(value, Decimal(n)), total)
-                if abs(gap) > EXACT.multiply(self.threshold, Decimal(n)):
-                    out.append(alert(sensor, ts_us, seq, "deviation", value=float(value),
-                                     value_text=text, baseline=float(total) / float(n),
-                                     direction="high" if gap > 0 else "low", emit_seq=seq))
-            days[day] = [n + 1, str(EXACT.add(total, value))]
-        self._forget_closed_days(state)
-        return out
-
-    def _forget_closed_days(self, state: dict) -> None:
-        high = state.get("max_ts")
-        if high is None:
-            return
-        open_from = (high - self.clock.delay_us) // DAY_US
-        state["days"] = {d: v for d, v in state["days"].items() if int(d) >= open_from}
-
-
-class Rise(ClockedProcessor):
-    """Sustained rises: a value followed by ``run`` values all above it times ``factor``, per metric."""
-
-    def __init__(self, factor: str = "1.10", run: int = 2, delay_us: int = 600_000_000,
-                 metrics: Sequence[str] = ANALYSED_METRICS, shared_clock: bool = False):
-        self.factor, self.run, self.metrics = Decimal(factor), run, tuple(metrics)
-        self.clock = make_clock(delay_us, shared_clock)
-
-    def step(self, state, rows):
-        sensor = next((r["sensor_id"] for r in rows if not r["flush"]), state.get("sensor_id"))
-        state["sensor_id"] = sensor
-        self.clock.admit(state, new_rows(state, rows))
-        tails = state.setdefault("tails", {})
-        out = []
-        for ts_us, seq, payload in self.clock.release(state, has_flush(rows)):
-            for metric, text in metric_values(payload, self.metrics).items():
-                window = tails.get(metric, []) + [[ts_us, seq, text]]
-                if len(window) == self.run + 1:
-                    out.extend(self._match(sensor, metric, window))
-                tails[metric] = window[-self.run:]
-        return out
-
-    def _match(self, sensor: str, metric: str, window: list[list]) -> list[dict]:
-        (_, anchor_seq, anchor_text), raised = window[0], window[1:]
-        anchor = to_decimal(anchor_text)
-        if anchor is None:
-            return []
-        bar = EXACT.multiply(anchor, self.factor)
-        values = [to_decimal(text) for _, _, text in raised]
-        if not all(v is not None and v > bar for v in values):
-            return []
-        emit_seq = raised[-1][1]
-        return [alert(sensor, ts_us, seq, "rise", metric=metric, value=float(v), value_text=text,
-                      baseline=float(anchor), direction="high", ordinal=k, anchor_seq=anchor_seq,
-                      emit_seq=emit_seq)
-                for k, ((ts_us, seq, text), v) in enumerate(zip(raised, values), start=1)]
-
-
-class SpecMonitor(Processor):
-    """Both written rules in one state machine, chosen by the sensor's kind."""
-
-    def __init__(self, deviation: Deviation | None = None, rise: Rise | None = None):
-        self.deviation = deviation or Deviation()
-        self.rise = rise or Rise()
-
-    @property
-    def wants_watermark(self) -> bool:
-        return self.deviation.wants_watermark or self.rise.wants_watermark
-
-    def set_watermark(self, watermark_us: int) -> None:
-        self.deviation.set_watermark(watermark_us)
-        self.rise.set_watermark(watermark_us)
-
-    def step(self, state, rows):
-        kind = next((r["kind"] for r in rows if not r["flush"]), state.get("kind"))
-        if kind is None:
-            return []
-        state["kind"] = kind
-        return (self.deviation if kind == "temperature" else self.rise).step(state, rows)
