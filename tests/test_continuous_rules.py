@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from builders import series_lines, write_log
 from plantwatch.operators import temperature as TP
+from plantwatch.operators.alerts import alert_rows
+from plantwatch.plans import jobs as J
 from plantwatch.plans import queries as Q
 from plantwatch.plans.context import OnTimeLogContext
 from plantwatch.streaming import jobs as S
@@ -32,7 +34,16 @@ def daily(context, *by):
     return TP.daily_mean_temperature(context.temperatures, by=by)
 
 
+def with_report(ctx, group=None):
+    """Both count-block rules' alerts, and the block report in the alert shape."""
+    report = Q.block_report_of(ctx, group).select(*alert_rows(
+        **{c: F.col(c) for c in ("sensor_id", "ts", "seq")}, rule=F.lit("block_report"), baseline=F.col("mean"), emit_seq=F.col("seq")))
+    return Q.block_alerts(ctx).unionByName(report)
+
+
 RULES = {
+    "listed sensors with a report": (S.stream_block_monitor_mixed_log, lambda spark, root, on_time: with_report(
+        J.restricted(J.parsed_log(spark, root), ("T1", "Q1")), F.lit(""))),
     "block temperatures": (S.stream_block_temperature_alerts, lambda spark, root, on_time: Q.block_temperature_alerts(spark, root)),
     "block rises": (S.stream_block_rise_alerts, lambda spark, root, on_time: Q.block_rise_alerts(spark, root)),
     "deviations": (S.stream_temperature_deviation_alerts, lambda spark, root, on_time: Q.spec_alerts(on_time).where("rule = 'deviation'")),
@@ -140,3 +151,18 @@ def test_a_day_is_given_again_for_a_sensor_unheard_of(spark, tmp_path):
         assert found["2020-01-30"] == [(2, 21.0), (3, 23.0)][number]
     appended = spark.read.parquet(f"{folder}/out/found").where("day = '2020-01-30'")
     assert sorted((r["batch"], r["n"]) for r in appended.collect()) == [(0, 2), (1, 3)]
+
+
+def test_a_shared_clock_drops_what_lags_behind_the_leading_sensor(spark, tmp_path):
+    def part(number, lines, first):
+        (tmp_path / "one").mkdir(exist_ok=True)
+        write_log(tmp_path / "one", lines, seqs=list(range(first, first + len(lines))))
+        add_part(tmp_path, pq.read_table(tmp_path / "one" / "sensor_log.parquet"), number)
+
+    part(0, series_lines("T1", [20, 20]) + series_lines("T2", [20, 20], start_second=3600), 1)
+    part(1, series_lines("T1", [40], start_second=60) + series_lines("T2", [40], start_second=3601), 5)
+    part(2, series_lines("T1", [40], start_second=3660), 7)
+    found = S.stream_alerts_global_watermark(spark, str(tmp_path), max_files=1)
+    assert sorted((r["sensor_id"], r["seq"]) for r in found.collect()) == [("T1", 7), ("T2", 6)]
+    apart = S.stream_spec_monitor(spark, str(tmp_path), max_files=1)
+    assert sorted((r["sensor_id"], r["seq"]) for r in apart.collect()) == [("T1", 5), ("T1", 7), ("T2", 6)]
