@@ -51,3 +51,11 @@ def test_text_log_ingests_like_a_table(spark):
     rejects = {r.line: r.reason for r in ingest.rejected_lines(lines).collect()}
     assert readings.count() == 3001
     assert rejects == {"X1,2020-01-31 00:00:01,25;": "unknown_kind", "Q1,oops": "too_few_fields"}
+
+
+def test_numbering_sorts_splits_but_not_lines(spark):
+    folder = tempfile.mkdtemp(prefix="text-log-")
+    write_files(folder)
+    plan = read_text_log(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not [line for line in windows if "_row_id" in line]
