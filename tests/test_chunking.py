@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from plantwatch.operators import ordered
 from plantwatch.plans import queries as Q
 from plantwatch.plans.context import FeedsContext, LogContext
 
@@ -39,3 +40,12 @@ def test_chunk_width_changes_nothing(spark, small, name, context):
 def test_rules_start_from_stored_readings(spark, small, query):
     """The raw log isn't read again by the branches of a rule's plan."""
     assert not [file for file in query(spark, small).inputFiles() if "sensor_log" in file]
+
+
+@pytest.mark.parametrize("query", [Q.all_alerts_block])
+def test_block_rules_get_more_tasks_for_more_readings(spark, small, monkeypatch, query):
+    few = query(spark, small)
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 150)
+    many = query(spark, small)
+    assert many.rdd.getNumPartitions() >= 20 > few.rdd.getNumPartitions()
+    assert sorted(map(repr, many.collect())) == sorted(map(repr, few.collect()))
