@@ -42,7 +42,7 @@ def test_rules_start_from_stored_readings(spark, small, query):
     assert not [file for file in query(spark, small).inputFiles() if "sensor_log" in file]
 
 
-@pytest.mark.parametrize("query", [Q.all_alerts_block, Q.block_rise_alerts])
+@pytest.mark.parametrize("query", [Q.all_alerts_block, Q.block_rise_alerts, Q.block_sustained_rises])
 def test_block_rules_get_more_tasks_for_more_readings(spark, small, monkeypatch, query):
     few = query(spark, small)
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 150)
