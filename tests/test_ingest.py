@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from plantwatch.functions import parsing as P
+from plantwatch.operators import ingest
 from plantwatch.plans import queries as Q
 
 T = "2020-01-30 19:00:00"
@@ -162,3 +167,25 @@ def test_strict_queries_fail_only_when_something_is_rejected(spark, tables, irre
     clean = tables([f"T1,{T},25;"], temperature=[(1, "T1", T, "25")])
     assert Q.rejected_lines(spark, clean, strict=True).count() == 0
     assert Q.feed_rejected_records(spark, clean, strict=True).count() == 0
+
+
+def test_lines_are_parsed_in_generated_code(spark):
+    lines = spark.createDataFrame([(1, f"Q1,{T},AB:1;")], "seq long, line string")
+    assert "lambda" not in ingest.classify_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_real_times_are_parsed(spark):
+    texts = [f"{day} {clock}" for day in ("2020-02-29", "2021-02-29", "1900-02-29", "2000-13-01", "2000-00-10", "2000-04-31", "0001-01-01", "9999-12-31")
+             for clock in ("00:00:00", "23:59:59", "24:00:00", "12:60:00", "12:00:60")]
+    texts += ["2020-1-01 00:00:00", "2020-01-01T00:00:00", "2020-01-01 00:00:00Z", " 2020-01-01 00:00:00", "2020-01-01 00:00", ""]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_seconds(P.parse_utc_time(F.col("t")))).collect()
+
+    def seconds(text):
+        try:
+            time = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+        real = time.strftime("%S") == text[-2:] and len(text) == 19
+        return (time - dt.datetime(1970, 1, 1)) // dt.timedelta(seconds=1) if real else None
+
+    assert {t: s for t, s in found} == {t: seconds(t) for t in texts}
