@@ -97,3 +97,8 @@ def test_chunk_width():
     assert ordered.chunk_width(1, 100, 100, rows_per_chunk=10) == 10
     assert ordered.chunk_width(None, None, 0) == 1
     assert ordered.chunk_width(5, 5, 1, rows_per_chunk=1 << 20) >= 1
+
+
+def test_next_rows_hold_no_whole_chunk(series):
+    found = ordered.next_rows(series, ["key"], ["seq"], chunk_of(40), 2, F.col("seq"))
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString()
