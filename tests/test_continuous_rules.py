@@ -15,6 +15,7 @@ from plantwatch.operators.alerts import alert_rows
 from plantwatch.plans import jobs as J
 from plantwatch.plans import queries as Q
 from plantwatch.plans.context import OnTimeLogContext
+from plantwatch.streaming import carried
 from plantwatch.streaming import jobs as S
 
 
@@ -166,3 +167,20 @@ def test_a_shared_clock_drops_what_lags_behind_the_leading_sensor(spark, tmp_pat
     assert sorted((r["sensor_id"], r["seq"]) for r in found.collect()) == [("T1", 7), ("T2", 6)]
     apart = S.stream_spec_monitor(spark, str(tmp_path), max_files=1)
     assert sorted((r["sensor_id"], r["seq"]) for r in apart.collect()) == [("T1", 5), ("T1", 7), ("T2", 6)]
+
+
+def test_late_readings_are_sought_once_a_batch(spark, tables, monkeypatch):
+    judged, find = spark.sparkContext.accumulator(0), carried.readings.on_time_readings
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                judged.add(len(batch))
+                yield batch
+        found = find(*args)
+        return found.mapInArrow(count, found.schema)
+
+    monkeypatch.setattr(carried.readings, "on_time_readings", counted)
+    lines = [f"T1,2020-01-30 {hour:02}:00:00,20" for hour in range(12)]
+    S.stream_temperature_deviation_alerts(spark, tables(lines)).count()
+    assert judged.value == len(lines)
