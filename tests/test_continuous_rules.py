@@ -15,7 +15,7 @@ from plantwatch.operators.alerts import alert_rows
 from plantwatch.plans import jobs as J
 from plantwatch.plans import queries as Q
 from plantwatch.plans.context import OnTimeLogContext
-from plantwatch.streaming import carried
+from plantwatch.streaming import carried, sinks
 from plantwatch.streaming import jobs as S
 
 
@@ -184,3 +184,10 @@ def test_late_readings_are_sought_once_a_batch(spark, tables, monkeypatch):
     lines = [f"T1,2020-01-30 {hour:02}:00:00,20" for hour in range(12)]
     S.stream_temperature_deviation_alerts(spark, tables(lines)).count()
     assert judged.value == len(lines)
+
+
+def test_rows_for_one_table_are_not_cached(spark, tmp_path, monkeypatch):
+    batch = spark.range(3).withColumnRenamed("id", "seq")
+    monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("cached"))
+    sinks.KeyedAppend({str(tmp_path / "rows"): lambda rows: rows})(batch, 0)
+    assert sinks.written(spark, str(tmp_path / "rows")).count() == 3
