@@ -1,12 +1,14 @@
-"""Approximate nearest neighbours by inner product: a neighbour graph built by NN-descent, and greedy search on it.
-
-Vectors are dealt into blocks of near ones. A round joins each block with the
-graph twice, which brings it the neighbours of its members' neighbours, and
-every member keeps the best of them, until few members find better ones. Only
-the nearest of each node's neighbours are followed; the members of a block
-share what they bring.
-Queries start from nodes of their own cell and take the same step, to look at
-the neighbours of the best nodes so far, until that finds none better.
+"""Approximate nearest neighbours by inner product: neighbour graphs built by NN-descent, and greedy search on them.
+
+Vectors are dealt at random into shards of a bounded size, each with a graph of
+its own, so neighbours are looked up within a task and nothing is joined for it.
+A round deals a shard into blocks of near vectors and compares each block with
+the neighbours of its members' neighbours, of which every member keeps the best,
+until few members find better ones.
+A query searches the graph of every shard: from the best of a sample of its
+nodes it goes on to the neighbours of each node that is among the best so far,
+until none is new. The best of all shards are its answer. The members of a block
+share what they come by, while building as well as while searching.
 """
 
 from __future__ import annotations
@@ -17,31 +19,31 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.llm.graph import stored
 
+SHARD = 8192       # nodes that a shard aims at
 DEGREE = 24        # neighbours that a node keeps
 FOLLOWED = 6       # nearest neighbours that a round follows, at either step
 FEW = 0.05         # share of new neighbours in a round that ends NN-descent
-BEAM = 48          # best nodes that a query keeps
-ENTRIES = 32       # nodes of its own cell that a query starts from, and as many of all
-LANDMARKS = 128    # most sampled vectors that cut space into cells, per level
-CUTS = 4           # sets of landmarks, which rounds take in turn
+BEAM = 48          # best nodes that a query keeps in each shard
+SAMPLE = 8         # a query starts from one node in so many
+LANDMARKS = 128    # most vectors that cut a shard into cells, per level
 BLOCK = 512        # members a block aims at
-SCORES = 1 << 20   # products that a task holds at a time
+LOT = 1 << 16      # queries that a task aims at
 
 
 @dataclass(frozen=True)
 class Index:
-    """Nodes are distinct vectors, named by a hash, with their smallest ids; ``graph`` holds each node's neighbours."""
+    """Nodes are distinct vectors with their smallest ids.
+
+    ``near`` holds the places of a node's neighbours among its shard's nodes, in order of ``place``.
+    """
 
     nodes: DataFrame
-    graph: DataFrame
-    landmarks: Broadcast
-    size: int
+    shards: int
 
 
 def _usable(vector: Column) -> Column:
@@ -74,37 +76,14 @@ def _grid(size: int) -> tuple[int, int]:
     return levels, width
 
 
-def _with_cells(rows: DataFrame, landmarks: Broadcast, grid: tuple[int, int], turn: int = 0) -> DataFrame:
-    """Add ``cell``: the nearest landmark of each level, as one number."""
-    levels, width = grid
-
-    def place(batches):
-        for batch in batches:
-            vectors = _matrix(pa.chunked_array([batch.column("vec")])) if len(batch) else np.zeros((0, 1))
-            cell = np.zeros(len(batch), dtype=np.int64)
-            for level in range(levels if len(batch) else 0):
-                cell = cell * width + (vectors @ landmarks.value[turn % CUTS][level][:width].T).argmax(axis=1)
-            yield batch.append_column("cell", pa.array(cell))
-
-    return rows.mapInArrow(place, _plus(rows, "cell long"))
-
-
-def _with_blocks(rows: DataFrame, landmarks: Broadcast, size: int, turn: int = 0) -> DataFrame:
-    """Add ``block``: a cell, a part of one that is too large, or several small ones that share all levels but the last."""
-    grid = _grid(size)
-    placed = _with_cells(rows, landmarks, grid, turn)
-    small = F.col("n") < BLOCK // 2
-    before = Window.partitionBy("above").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (placed.groupBy("cell").agg(F.count("*").alias("n")).withColumn("above", F.floor(F.col("cell") / grid[1]))
-             .withColumn("place", F.floor(F.coalesce(F.sum(F.when(small, F.col("n"))).over(before), F.lit(0)) / BLOCK))
-             .select("cell", F.when(small, F.xxhash64("above", "place")).otherwise(F.xxhash64("cell")).alias("home"),
-                     F.ceil(F.col("n") / (2 * BLOCK)).alias("splits")))
-    return (placed.join(cells, "cell").withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("id"), "splits")))
-            .drop("cell", "home", "splits"))
-
-
-def _plus(df: DataFrame, more: str) -> str:
-    return ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields), more])
+def _blocks(rows: np.ndarray, nodes: np.ndarray, turn: int = 0) -> list[np.ndarray]:
+    """Places of near rows, in even blocks; each turn takes other nodes as landmarks."""
+    levels, width = _grid(len(rows))
+    cell = np.zeros(len(rows), dtype=np.int64)
+    for level in range(levels):
+        landmarks = np.arange(width) + (turn * levels + level) * width
+        cell = cell * width + (rows @ nodes[landmarks % len(nodes)].T).argmax(axis=1)
+    return np.array_split(np.argsort(cell, kind="stable"), ceil(len(rows) / BLOCK))
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -113,74 +92,36 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1), axis=1)
 
 
-def _padded(lists: pa.ChunkedArray, k: int, missing: float) -> np.ndarray:
-    """A column of lists of at most k numbers as a matrix with k columns."""
-    arrays = lists.combine_chunks()
-    lengths, values = arrays.value_lengths().to_numpy(), arrays.flatten().to_numpy()
-    filled = np.full((len(lengths), k), missing, dtype=values.dtype)
-    filled[np.arange(k) < lengths[:, None]] = values
-    return filled
-
-
-def _lists(values: np.ndarray, there: np.ndarray) -> pa.Array:
-    """The values of each row that are there, as a column of lists."""
-    return pa.ListArray.from_arrays(np.concatenate([[0], there.sum(axis=1).cumsum()]).astype(np.int32), values[there])
-
-
-def _keep_nearest(k: int, among_members: bool):
-    """Each member's k best nodes among those it holds, the block's guests and, while building, the members themselves.
-
-    ``scores`` are their products with the member, and ``fresh`` names those it did not hold before.
-    """
-    def keep(members: pa.Table, guests: pa.Table) -> pa.Table:
-        own = members.column("id").to_numpy()
-        vectors = _matrix(members.column("vec")) if len(own) else np.zeros((0, 1), np.float32)
-        ids, candidates = own[:0], vectors[:0]
-        if len(guests) and len(own):
-            ids, candidates = guests.column("node").to_numpy(), _matrix(guests.column("node_vec"))
-        if among_members:
-            new = ~np.isin(own, ids)
-            ids, candidates = np.concatenate([ids, own[new]]), np.vstack([candidates, vectors[new]])
-        held, former = _padded(members.column("near"), k, 0), _padded(members.column("scores"), k, -np.inf)
-        # The same product can differ by rounding from one block to the next.
-        margin = 1e-6 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(candidates[:1])
-        near, kept, fresh = held.copy(), former.copy(), np.zeros(held.shape, dtype=bool)
-        run = max(1, SCORES // max(1, len(ids)))
-        for a in range(0, len(own) if len(ids) else 0, run):
-            part = slice(a, a + run)
-            scores = vectors[part] @ candidates.T
-            if among_members:
-                scores[own[part, None] == ids] = -np.inf
-            best = _best(scores, k)
-            found, products = ids[best], np.take_along_axis(scores, best, axis=1)
-            known = ((found[:, :, None] == held[part, None, :]) & np.isfinite(former[part, None, :])).any(axis=2)
-            products[known | (products <= former[part, -1:] + margin[part, None])] = -np.inf
-            both, names = np.hstack([former[part], products]), np.hstack([held[part], found])
-            order = np.argsort(-both, axis=1, kind="stable")[:, :k]
-            near[part], kept[part] = np.take_along_axis(names, order, axis=1), np.take_along_axis(both, order, axis=1)
-            fresh[part] = (order >= k) & np.isfinite(kept[part])
-        there = np.isfinite(kept)
-        return pa.table({"id": own, "near": _lists(near, there), "scores": _lists(kept, there), "fresh": _lists(near, fresh)})
-
-    return keep
-
-
-NEAR = "id long, near array<long>, scores array<float>, fresh array<long>"
-
-
-def _held(members: DataFrame, followed: int) -> DataFrame:
-    """For each block, as ``home``, the ``followed`` nearest nodes that its members hold, once each."""
-    return members.select(F.col("block").alias("home"), F.explode(F.slice("near", 1, followed)).alias("node")).distinct()
-
-
-def _with_vectors(held: DataFrame, nodes: DataFrame) -> DataFrame:
-    return held.join(nodes.withColumnsRenamed({"id": "node", "vec": "node_vec"}), "node")
-
-
-def _guests(members: DataFrame, graph: DataFrame, nodes: DataFrame, followed: int) -> DataFrame:
-    """For each block the ``followed`` nearest nodes its members hold and as many neighbours of those, once each."""
-    around = _held(members, followed).join(graph.select(F.col("id").alias("node"), F.slice("near", 1, followed).alias("next")), "node")
-    return _with_vectors(around.select("home", F.explode(F.array_union(F.array("node"), "next")).alias("node")).distinct(), nodes)
+def neighbour_graph(vectors: np.ndarray) -> np.ndarray:
+    """The places of each vector's nearest others that NN-descent finds, nearest first. All lengths are equal."""
+    size = len(vectors)
+    degree = min(DEGREE, size - 1)
+    near, worst = np.zeros((size, 0), dtype=np.int32), np.full(size, -np.inf, dtype=np.float32)
+    margin = 1e-6 * float(vectors[0] @ vectors[0])  # the same product can differ by rounding from one block to the next
+    turn, fresh = 0, size * degree
+    while fresh > FEW * size * degree:
+        found, fresh = np.empty((size, degree), dtype=np.int32), 0
+        for block in _blocks(vectors, vectors, turn):
+            held = near[block]
+            others = np.unique(np.concatenate([block, held.ravel(), near[held[:, :FOLLOWED], :FOLLOWED].ravel()]))
+            scores = vectors[block] @ vectors[others].T
+            scores[block[:, None] == others] = -np.inf
+            best = _best(scores, degree)
+            found[block], scores = others[best], np.take_along_axis(scores, best, axis=1)
+            known = (found[block][:, :, None] == held[:, None, :]).any(axis=2)
+            fresh += int((~known & (scores > worst[block, None] + margin)).sum())
+            worst[block] = scores.min(axis=1, initial=np.inf)
+        near, turn = found, turn + 1
+    return near
+
+
+def _connect(rows: pa.Table) -> pa.Table:
+    """A shard's nodes with their places and neighbours."""
+    rows = rows.sort_by("id")
+    near = neighbour_graph(_matrix(rows.column("vec")).astype(np.float32))
+    lists = pa.ListArray.from_arrays(np.arange(len(near) + 1, dtype=np.int32) * near.shape[1], near.ravel())
+    return pa.table({"shard": rows.column("shard"), "place": pa.array(np.arange(len(near)), pa.int32()),
+                     "ids": rows.column("ids"), "vec": rows.column("vec"), "near": lists})
 
 
 def build(vectors: DataFrame, copies: int = 21) -> Index:
@@ -190,7 +131,6 @@ def build(vectors: DataFrame, copies: int = 21) -> Index:
     for fewer than ``copies`` neighbours needs no more. Inner products are
     turned into distances by one more component that makes all lengths equal.
     """
-    spark = vectors.sparkSession
     norm = F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x)
     longest = vectors.agg(F.max(norm)).first()[0] or 0.0
     rank = F.row_number().over(Window.partitionBy("vec").orderBy("id"))
@@ -198,39 +138,57 @@ def build(vectors: DataFrame, copies: int = 21) -> Index:
              .groupBy("vec").agg(F.array_sort(F.collect_list("id")).alias("ids"))
              .select(F.xxhash64("vec").alias("id"), "ids", F.concat("vec", F.array(F.sqrt(F.greatest(F.lit(longest) - norm, F.lit(0.0))))).alias("vec")))
     nodes = stored(nodes, "nodes")
-    size = nodes.count()
-    levels, width = _grid(size)
-    picked = [np.array(r["vec"]) for r in nodes.orderBy(F.xxhash64("id"), "id").select("vec").limit(width * levels * CUTS).collect()]
-    sets = [[np.array(picked[k * levels + level::levels * CUTS] or picked[:1]) for level in range(levels)] for k in range(CUTS)]
-    landmarks = spark.sparkContext.broadcast(sets)
-
-    bare = nodes.select("id", F.col("vec").cast("array<float>").alias("vec"))  # single precision will do to find candidates
-    graph = nodes.select("id", F.array().cast("array<bigint>").alias("near"), F.array().cast("array<float>").alias("scores"))
-    turn, fresh = 0, size * DEGREE
-    while fresh > FEW * size * DEGREE:
-        members = _with_blocks(bare.join(graph.select("id", "near", "scores"), "id"), landmarks, size, turn)
-        guests = _guests(members, graph, bare, FOLLOWED)
-        graph = stored(members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(_keep_nearest(DEGREE, True), NEAR), "graph")
-        turn, fresh = turn + 1, graph.agg(F.sum(F.size("fresh"))).first()[0]
-    return Index(nodes, graph.select("id", "near"), landmarks, size)
+    shards = ceil(nodes.count() / SHARD)
+    dealt = nodes.withColumn("shard", F.pmod("id", F.lit(max(1, shards))).cast("int"))
+    return Index(stored(dealt.groupBy("shard").applyInArrow(
+        _connect, "shard int, place int, ids array<long>, vec array<double>, near array<int>"), "graph"), shards)
+
+
+def walk(vectors: np.ndarray, near: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """For each of a block of queries, the places of the best nodes that greedy search finds."""
+    seen = np.zeros(len(vectors), dtype=bool)
+    best, scores = np.zeros((len(queries), 0), dtype=np.int64), np.zeros((len(queries), 0), dtype=np.float32)
+    new = np.arange(0, len(vectors), SAMPLE)
+    while len(new):
+        seen[new] = True
+        both = np.hstack([scores, queries @ vectors[new].T])
+        kept = _best(both, BEAM)
+        entered = np.unique(kept[kept >= best.shape[1]]) - best.shape[1]
+        names = np.hstack([best, np.broadcast_to(new, (len(queries), len(new)))])
+        best, scores = np.take_along_axis(names, kept, axis=1), np.take_along_axis(both, kept, axis=1)
+        around = np.unique(near[new[entered]])
+        new = around[~seen[around]]
+    return best
+
+
+def _ranked(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Where each row's k largest scores are, largest first, ties in order of ``ids``."""
+    order = np.lexsort((ids, -scores, rows))
+    rows = rows[order]
+    return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
 
 
 def _answer(k: int):
-    """The exact k best rows for each query, but for the row of the query's own id."""
-    def answer(queries: pa.Table, guests: pa.Table) -> pa.Table:
-        found = {"query_id": [], "rank": [], "vec_id": [], "score": []}
-        if len(queries) and len(guests):
-            candidates, ids = _matrix(guests.column("node_vec")), guests.column("ids").to_pylist()
-            for query, vector in zip(queries.column("query_id").to_pylist(), _matrix(queries.column("vec")), strict=True):
-                scores = candidates @ vector
-                worst = np.partition(scores, -(k + 1))[-(k + 1)] if len(scores) > k + 1 else -np.inf
-                best = sorted((-scores[c], i) for c in np.flatnonzero(scores >= worst) for i in ids[c] if i != query)[:k]
-                found["query_id"] += [query] * len(best)
-                found["rank"] += range(1, len(best) + 1)
-                found["vec_id"] += [i for _, i in best]
-                found["score"] += [-s for s, _ in best]
-        return pa.table({name: pa.array(values, kind) for (name, values), kind in
-                         zip(found.items(), (pa.int64(), pa.int32(), pa.int64(), pa.float64()), strict=True)})
+    """For each query the k best rows found in a shard, with exact scores, but for the row of the query's own id."""
+    def answer(queries: pa.Table, nodes: pa.Table) -> pa.Table:
+        keys, own = queries.column("id").to_numpy(), queries.column("query_id").to_numpy()
+        found = [(keys[:0], own[:0], own[:0], np.zeros(0))]
+        if len(queries) and len(nodes):
+            nodes, wanted = nodes.sort_by("place"), _matrix(queries.column("vec"))
+            vectors, near, lists = _matrix(nodes.column("vec")), _matrix(nodes.column("near")), nodes.column("ids").combine_chunks()
+            ids, copies = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            first, single = np.cumsum(copies) - copies, vectors.astype(np.float32)  # single precision will do to find candidates
+            for block in _blocks(wanted, vectors):
+                best = walk(single, near, wanted[block].astype(np.float32))
+                scores = np.einsum("qnd,qd->qn", vectors[best], wanted[block]).ravel()
+                times = copies[best.ravel()]
+                copy = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                rows, vec_ids = np.repeat(np.repeat(block, best.shape[1]), times), ids[np.repeat(first[best.ravel()], times) + copy]
+                scores = np.where(vec_ids == own[rows], -np.inf, np.repeat(scores, times))
+                kept = _ranked(rows, vec_ids, scores, k)
+                kept = kept[scores[kept] > -np.inf]
+                found.append((keys[rows[kept]], own[rows[kept]], vec_ids[kept], scores[kept]))
+        return pa.table(dict(zip(("id", "query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     return answer
 
@@ -240,35 +198,20 @@ def search(index: Index, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Nearest first, ties to the smaller id, and never the row with the query's
     own id. ``k`` must be below the index's ``copies``. With fewer rows than k
-    all of them are returned, with an empty index none.
+    all of them are returned, with an empty index none. Every query visits
+    every shard, where it meets the nodes that the graph leads it to.
     """
-    queries = queries.dropDuplicates(["id", "vec"]).select(
+    lots = max(1, ceil(queries.count() / LOT))
+    asked = queries.dropDuplicates(["id", "vec"]).select(
         F.xxhash64("id", "vec").alias("id"), F.col("id").alias("query_id"), F.concat("vec", F.array(F.lit(0.0))).alias("vec"))
-    if not index.size:
-        return queries.limit(0).selectExpr("query_id", "1 as rank", "query_id as vec_id", "0D as score")
-    # A few nodes of each cell, one from each part of the hashes, and some of all for queries in empty cells.
-    grid, mark = _grid(index.size), F.xxhash64("id")
-    nodes = index.nodes.select("id", F.col("vec").cast("array<float>").alias("vec"))
-    entries = (_with_cells(nodes, index.landmarks, grid).groupBy("cell", F.pmod(mark, F.lit(ENTRIES)))
-               .agg(F.min_by("id", mark).alias("id")).groupBy("cell").agg(F.collect_list("id").alias("own")))
-    common = [r["id"] for r in nodes.orderBy(mark, "id").select("id").limit(ENTRIES).collect()]
-    size = queries.count()
-    placed = stored(_with_blocks(_with_cells(queries, index.landmarks, grid).withColumnRenamed("cell", "entry"),
-                                 index.landmarks, size), "queries")
-    starts = placed.join(entries.withColumnRenamed("cell", "entry"), "entry", "left").select(
-        "block", F.concat(F.coalesce("own", F.array().cast("array<bigint>")), F.lit(common)).alias("near"))
-    placed = placed.drop("entry")
-    members = placed.select("*", F.array().cast("array<bigint>").alias("near"), F.array().cast("array<float>").alias("scores"))
-    guests, fresh = _guests(starts, index.graph, nodes, 2 * ENTRIES), size
-    while fresh:
-        better = stored(members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(_keep_nearest(BEAM, False), NEAR), "beam")
-        fresh = better.agg(F.sum(F.size("fresh"))).first()[0]
-        members = placed.join(better, "id")
-        guests = _guests(members.select("block", F.col("fresh").alias("near")), index.graph, nodes, BEAM)
-        members = members.drop("fresh")
-    guests = _with_vectors(_held(members, BEAM), index.nodes)
-    return members.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(
-        _answer(k), "query_id long, rank int, vec_id long, score double")
+    sent = (asked.withColumn("lot", F.pmod("id", F.lit(lots)).cast("int"))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(1, index.shards) - 1)))))
+    nodes = index.nodes.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    found = sent.groupBy("shard", "lot").cogroup(nodes.groupBy("shard", "lot")).applyInArrow(
+        _answer(k), "id long, query_id long, vec_id long, score double")
+    order = Window.partitionBy("id").orderBy(F.desc("score"), "vec_id")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
 
 
 def search_table(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:

@@ -54,3 +54,24 @@ def test_cells_hold_about_a_block_at_every_size():
         levels, width = neighbours._grid(size)
         assert width <= neighbours.LANDMARKS
         assert neighbours.BLOCK / 2 <= size / width ** levels <= neighbours.BLOCK
+
+
+def test_many_shards_are_searched_without_joins(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 300)
+    monkeypatch.setattr(neighbours, "LOT", 40)
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(60, 16))
+    rows = [(i, (centres[i % 60] + 0.3 * random.normal(size=16)).tolist()) for i in range(2000)]
+    rows += [(2000 + i, rows[7][1]) for i in range(30)]  # more copies than a node names
+    vectors = spark.createDataFrame(rows, "id long, vec array<double>")
+    index = neighbours.build(vectors)
+    assert index.shards == 7
+    result = neighbours.search(index, vectors.where("id % 20 = 7"), 20)
+    assert "Join" not in result._jdf.queryExecution().toString()
+    expected = brute(rows, [r for r in rows if r[0] % 20 == 7], 20)
+    found = result.toPandas()
+    assert found.groupby("query_id").size().to_dict() == dict.fromkeys(expected, 20)
+    right = sum(i in {j for _, j in expected[q]} for q, i in zip(found["query_id"], found["vec_id"], strict=True))
+    assert right >= 0.95 * 20 * len(expected)
+    copies = found[found["query_id"] == 7].sort_values("rank")
+    assert list(copies["vec_id"]) == list(range(2000, 2020))
