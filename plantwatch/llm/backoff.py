@@ -22,6 +22,7 @@ from plantwatch.llm.textvec import NON_SPACE, chunks, distinct, mix, per_text, t
 ORDER = 3
 DISCOUNT = 0.4      # factor for each step back to a shorter n-gram
 BLOCK_BYTES = 8 << 20
+HASH_BITS = 56      # an n-gram among ten billion others shares its hash with a chance of about 1e-7
 
 
 def _grams(column: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
@@ -35,22 +36,24 @@ def _grams(column: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.nda
         if n > 1:
             joined = mix(joined[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[n - 1:]) if len(joined) else joined
         starts.append(np.flatnonzero(left[:len(joined)] >= n))
-        grams.append(joined[starts[-1]] + np.uint64(n))
+        grams.append((joined[starts[-1]] + np.uint64(n << HASH_BITS)) >> np.uint64(64 - HASH_BITS))
     return at, grams, starts
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit integers byte plane by byte plane, which compresses well for sorted or small ones."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit integers, compressed byte plane by byte plane, which suits sorted or small ones. Their number comes first."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _count_block(order: int, shards: int):
     """A block's distinct n-grams and their counts, one row per count table that they go to."""
-    borders = np.array([(k << 64) // shards for k in range(1, shards)], dtype=np.uint64)
+    borders = np.array([(k << HASH_BITS) // shards for k in range(1, shards)], dtype=np.uint64)
 
     def count(rows: pa.Table) -> pa.Table:
         values = np.sort(np.concatenate(_grams(rows.column("text"), order)[1]))
@@ -77,9 +80,17 @@ def _total_shard(rows: pa.Table) -> pa.Table:
                      "totals": pa.array([_pack(totals[np.searchsorted(table, x)]) for x in sent], pa.binary())})
 
 
-def _others(grams: np.ndarray, text: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in all other documents."""
-    place = np.searchsorted(known, grams)
+def _places(values: np.ndarray) -> np.ndarray:
+    """For each value its place among the sorted distinct ones."""
+    order = np.argsort(values)
+    ordered = values[order]
+    place = np.zeros(len(values), dtype=np.int64)
+    place[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return place
+
+
+def _others(place: np.ndarray, text: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often each n-gram, given by its place in ``totals``, occurs in all other documents."""
     both = (text << 32) | place
     order = np.argsort(both, kind="stable")
     fresh = np.concatenate([[True], both[order][1:] != both[order][:-1]])
@@ -95,15 +106,15 @@ def _score_block(order: int, all_words: int):
         size, owner = np.diff(at), per_text(at)
         sums = np.zeros(len(size))
         if len(owner):
-            known = distinct(np.concatenate(grams))
+            places = np.split(_places(np.concatenate(grams)), np.cumsum([len(g) for g in grams])[:-1])
             by_shard = np.argsort(answers.column("shard").to_numpy())
             totals = np.concatenate([_unpack(answers.column("totals")[int(k)].as_py()) for k in by_shard]).astype(np.int64)
             place = np.arange(len(owner)) - at[owner]
-            counts = _others(grams[0], owner, known, totals)
+            counts = _others(places[0], owner, totals)
             # At word level a word that no other document has counts half.
             logs = np.log(np.maximum(counts, 0.5) / max(all_words, 1)) + np.minimum(place, order - 1) * np.log(DISCOUNT)
             for n in range(2, order + 1):
-                longer = _others(grams[n - 1], owner[starts[n - 1]], known, totals)
+                longer = _others(places[n - 1], owner[starts[n - 1]], totals)
                 before = counts[np.searchsorted(starts[n - 2], starts[n - 1])]
                 seen = longer > 0
                 last = starts[n - 1][seen] + n - 1

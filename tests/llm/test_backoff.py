@@ -7,8 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from plantwatch.llm import backoff
 from plantwatch.llm.backoff import DISCOUNT, score_documents
 
 
@@ -50,3 +52,12 @@ def test_known_pairs_in_a_new_order_score_lower(documents):
     texts = ["a b c"] * 3 + ["x b d"] * 3 + ["a b d"]
     scores = {r["doc_id"]: r["log_score"] for r in score_documents(documents(texts)).collect()}
     assert scores[6] < scores[0]
+
+
+def test_ngrams_are_sent_in_few_bytes():
+    text = " ".join(map(str, range(60_000)))
+    sent = backoff._count_block(3, 4)(pa.table({"text": [text], "block": [0]}))
+    steps = [backoff._unpack(x) for x in sent["grams"].to_pylist()]
+    grams = np.concatenate([np.cumsum(x) for x in steps])
+    assert len(grams) == 3 * 60_000 - 3 and (grams[1:] > grams[:-1]).all()
+    assert sum(len(x) for name in ("grams", "counts") for x in sent[name].to_pylist()) < 5.5 * len(grams)
