@@ -49,3 +49,14 @@ def test_block_rules_get_more_tasks_for_more_readings(spark, small, monkeypatch,
     many = query(spark, small)
     assert many.rdd.getNumPartitions() >= 20 > few.rdd.getNumPartitions()
     assert sorted(map(repr, many.collect())) == sorted(map(repr, few.collect()))
+
+
+def test_spark_does_not_merge_the_tasks_of_many_readings(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64")
+    try:
+        counted = ordered.spread(spark.range(10_000), 40, "id").groupBy("id").count()
+        assert counted.rdd.getNumPartitions() == 40
+    finally:
+        spark.conf.set(setting, before)
