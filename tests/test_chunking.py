@@ -60,3 +60,14 @@ def test_spark_does_not_merge_the_tasks_of_many_readings(spark):
         assert counted.rdd.getNumPartitions() == 40
     finally:
         spark.conf.set(setting, before)
+
+
+def test_block_rises_keep_their_tasks_under_many_partitions(spark, small, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64")
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 150)
+    try:
+        assert Q.block_sustained_rises(spark, small).rdd.getNumPartitions() >= 20
+    finally:
+        spark.conf.set(setting, before)
