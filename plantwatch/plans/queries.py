@@ -481,6 +481,7 @@ def reconcile_live_alerts(spark: SparkSession, root: str, delay_seconds: int = 6
     ctx = J.parsed_log(spark, root)
     on_time = R.on_time_readings(ctx.readings, ctx.chunking.seq(), delay_seconds)
     live = J.StoredContext(ctx, J.store(on_time, workspace.fresh_dir(spark, "readings")))
+    live.chunking = ctx.chunking  # cut for more readings than these, so it suits them
     return A.found_in_one(spec_alerts(ctx), spec_alerts(live), ["sensor_id", "ts", "seq", "rule", "metric"], "missed", "false")
 
 

@@ -102,3 +102,8 @@ def test_chunk_width():
 def test_next_rows_hold_no_whole_chunk(series):
     found = ordered.next_rows(series, ["key"], ["seq"], chunk_of(40), 2, F.col("seq"))
     assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_next_rows_go_over_each_chunk_once_and_its_ends_once(series):
+    found = ordered.next_rows(series, ["key"], ["seq"], chunk_of(40), 2, F.col("seq"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 3  # the ends also need the whole key's order
