@@ -24,7 +24,7 @@ from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.llm.graph import connected_components, sift, stored
@@ -35,6 +35,7 @@ PERCENT = 85      # least intersection per union of linked sets
 MISS = 1e-10      # greatest chance that two linked sets of many shingles agree on no part
 TILE_SETS = 1024  # sets of a group that one tile takes from either side, or fewer ...
 TILE_SHINGLES = 1 << 20  # ... where they hold more shingles than this
+REMAINDERS = 1 << 22     # by which the shingles of large groups are told apart when they are ordered by rarity
 
 
 def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -236,25 +237,52 @@ def _settle_typical(members: DataFrame, percent: int) -> tuple[DataFrame, DataFr
     return links, rest
 
 
+def _common_levels(members: DataFrame) -> np.ndarray:
+    """For each remainder of a shingle, how common the commonest of its shingles is: 0 if only single sets hold them.
+
+    Holders are given in powers of two, so the table has one size for any input.
+    """
+    holders = members.select(F.explode("shingles").alias("key")).groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    found = (holders.groupBy(F.col("key").bitwiseAND(REMAINDERS - 1).cast("int").alias("remainder"))
+             .agg(F.floor(F.log2(F.max("holders"))).cast("byte").alias("level")).toArrow())
+    levels = np.zeros(REMAINDERS, dtype=np.int8)
+    levels[found.column("remainder").to_numpy()] = found.column("level").to_numpy()
+    return levels
+
+
+def _first_shingles(members: DataFrame, percent: int) -> DataFrame:
+    """``key, sig``: of each set, the shingles that come first in order of rarity, save those known to be in no other set."""
+    levels = members.sparkSession.sparkContext.broadcast(_common_levels(members))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, counts = [np.zeros(0, np.int64)], []
+            for held in batch.column("shingles"):
+                values = held.values.to_numpy()
+                level = levels.value[values & (REMAINDERS - 1)]
+                first = np.lexsort((values, level))[:len(values) * (100 - percent) // 100 + 1]
+                keys.append(values[first[level[first] > 0]])
+                counts.append(len(keys[-1]))
+            sigs = np.repeat(batch.column("sig").to_numpy(), np.array(counts, np.intp))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(sigs)], names=["key", "sig"])
+
+    return members.select("sig", "shingles").mapInArrow(run, "key long, sig long")
+
+
 def _untie_common(members: DataFrame, percent: int) -> DataFrame:
     """Split large groups into those that rare shingles tie; sets without such a tie are linked with nothing.
 
     Two linked sets differ in so few shingles that, with the shingles of all
     sets in one order, the first ones of both share one. In order of rarity,
-    sets that only have a common passage between them rarely do.
+    sets that only have a common passage between them rarely do. Any one order
+    is right, so rarity may be rough: only first shingles have to be moved.
     """
     large = members.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > TILE_SETS).select("cluster")
-    size = F.size("shingles")
-    held = stored(members.join(large, "cluster", "left_semi").select(
-        "sig", (size - F.ceil(size * percent / 100) + 1).alias("first"), size.alias("size"), F.explode("shingles").alias("key")), "held")
-    common = held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    own = Window.partitionBy("sig")
-    # A set's other shingles are its own alone and come before these.
-    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "key"))
-    rare = held.join(common, "key").withColumn("place", place).where("place <= first").select("key", "sig")
-    ties = rare.repartition("key").sortWithinPartitions("key", "sig").mapInArrow(_ties, "a long, b long").distinct()
+    tied = stored(members.join(large, "cluster", "left_semi"), "large")
+    ties = (_first_shingles(tied, percent).repartition("key")
+            .sortWithinPartitions("key", "sig").mapInArrow(_ties, "a long, b long").distinct())
     groups = connected_components(ties).toDF("sig", "group")
-    split = members.join(large, "cluster", "left_semi").join(groups, "sig").withColumn("cluster", F.col("group"))
+    split = tied.join(groups, "sig").withColumn("cluster", F.col("group"))
     return members.join(large, "cluster", "left_anti").unionByName(split.select(members.columns))
 
 

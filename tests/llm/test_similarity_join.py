@@ -110,3 +110,13 @@ def test_a_common_passage_does_not_hold_a_large_group_together(spark, monkeypatc
     members = spark.createDataFrame(rows, "sig long, cluster long, shared long, band int, shingles array<long>, settled boolean")
     left = similarity_join._untie_common(members, 85).select("sig", "cluster").collect()
     assert sorted(map(tuple, left)) == [(0, 0), (40, 0)]
+
+
+def test_large_groups_move_only_the_first_shingles_of_each_set(spark):
+    passages = [list(range(start, start + 40)) for start in (0, 1000)]
+    sets = [passages[k % 2] + [10_000 + k // 2 * 4 + n for n in range(4)] for k in range(60)]  # two sets share the last four
+    rows = [(k, values) for k, values in enumerate(sets)]
+    members = spark.createDataFrame(rows, "sig long, shingles array<long>").repartition(4)
+    found = similarity_join._first_shingles(members, 85).collect()
+    for k, values in enumerate(sets):  # 15 per cent of 44 and one more: the rare ones, then some of the passage
+        assert sorted(r["key"] for r in found if r["sig"] == k) == sorted(values[-4:] + values[:3])
