@@ -71,3 +71,11 @@ def test_block_rises_keep_their_tasks_under_many_partitions(spark, small, monkey
         assert Q.block_sustained_rises(spark, small).rdd.getNumPartitions() >= 20
     finally:
         spark.conf.set(setting, before)
+
+
+def test_a_longer_log_is_searched_for_copies_by_more_tasks(spark, small, monkeypatch):
+    few = LogContext(spark, small).readings
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 150)
+    many = LogContext(spark, small).readings
+    assert many.rdd.getNumPartitions() >= 20 > few.rdd.getNumPartitions()
+    assert sorted(map(repr, many.collect())) == sorted(map(repr, few.collect()))
